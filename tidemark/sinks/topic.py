@@ -21,7 +21,7 @@ def as_messages(df: DataFrame, value: Column, key: Column | None = None, topic:
     return df.select(
         k.alias("key"), F.encode(value, "UTF-8").alias("value"), F.lit(topic).alias("topic"),
         F.shiftright(rid, _ROW_BITS).cast("int").alias("partition"),
-        F.bitwise_and(rid, F.lit((1 << _ROW_BITS) - 1)).alias("offset"),
+        rid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
