@@ -330,3 +330,19 @@ def error_spike_detection(spark: SparkSession, data_dir: str, history: int = 20,
     spike = (F.coalesce(F.col("client_errors_score") >= threshold, F.lit(False))
              | F.coalesce(F.col("server_errors_score") >= threshold, F.lit(False)))
     return out.withColumn("is_spike", spike)
+
+
+def http_metrics_from_messages(msgs: DataFrame) -> DataFrame:
+    """Topic frame -> metric rows (decode, event time, watermark, counts, running total)."""
+    events = ev.decode_log_events(msgs, fields=("response", "timestamp"), geo=False)
+    return http_metrics_of(ev.log_event_time(events))
+
+
+def alerts_from_messages(msgs: DataFrame) -> DataFrame:
+    """Topic frame -> alerts."""
+    return bad_clients_of(ev.decode_log_events(msgs, fields=ALERT_FIELDS, geo=True))
+
+
+def metric_index_rows(metrics: DataFrame) -> DataFrame:
+    """Metric rows in the stored index shape, keyed by (window_start, metric_name)."""
+    return metrics.select("window_start", "window_end", "metric_name", "metric_value")
