@@ -254,3 +254,127 @@ def http_metrics_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = timed(parsed(spark, data_dir))
     counts = running_total(status_counts(rows, "event_ts", "30 seconds"))
     return metric_rows(counts, ["client_errors", "server_errors", "total_requests"])
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB)
+# The same reports written as plain SQL over the ``access_lines`` and
+# ``geo_ranges`` tables.  The tests compare each job with its statement.
+
+# The combined-format pattern in RE2 syntax: ASCII classes spelled out as in
+# Java's defaults, and the quoted fields matched greedily (their alternatives
+# never overlap, so greedy and possessive matching agree).
+_NS = r"[^ \t\n\x0B\f\r]"
+ACCESS_LOG_PATTERN_RE2 = (
+    rf'^({_NS}+) ({_NS}+) ({_NS}+) \[([^\]]+)\] "(?:([A-Za-z0-9_]+) ({_NS}+)(?: HTTP/([0-9.]+))?|[^"]*)" '
+    r'([0-9]+) (?:([0-9]+)|-) ("(?:[^"\\]|\\.)*") ("(?:[^"\\]|\\.)*")'
+)
+
+
+def log_time_sql(col: str) -> str:
+    """SQL for the UTC instant of an access-log time text (null unless the whole text has the form)."""
+    shape = r"[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
+    return (f"CASE WHEN regexp_full_match({col}, '{shape}') "
+            f"THEN timezone('UTC', try_strptime({col}, '%d/%b/%Y:%H:%M:%S %z')) END")
+
+
+def window_start_sql(ts: str, size_us: int) -> str:
+    return f"make_timestamp((epoch_us({ts}) // {size_us}) * {size_us})"
+
+
+_FIELD_LIST = "[" + ", ".join(f"'{name}'" for name in ACCESS_LOG_FIELDS) + "]"
+PARSED_LINES_SQL = (
+    "SELECT message, path, host, "
+    + ", ".join(f"nullif(g.{name}, '') AS {name}" for name in ACCESS_LOG_FIELDS)
+    + f" FROM (SELECT *, regexp_extract(message, '{ACCESS_LOG_PATTERN_RE2}', {_FIELD_LIST}) AS g"
+    + f" FROM access_lines WHERE regexp_matches(message, '{ACCESS_LOG_PATTERN_RE2}'))"
+)
+
+TIMED_LINES_SQL = (f"SELECT * FROM (SELECT *, {log_time_sql('timestamp')} AS event_ts FROM ({PARSED_LINES_SQL})) "
+                   "WHERE event_ts IS NOT NULL")
+
+IPV4_NUMBER_SQL = (
+    "CASE WHEN regexp_full_match(clientip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}') "
+    "AND list_max(list_transform(string_split(clientip, '.'), lambda x: CAST(x AS BIGINT))) <= 255 "
+    "THEN list_reduce(list_transform(string_split(clientip, '.'), lambda x: CAST(x AS BIGINT)), "
+    "lambda a, b: a * 256 + b) END"
+)
+
+PARSE_ACCESS_LOGS_SQL = PARSED_LINES_SQL
+
+ACCESS_LOG_REJECTS_SQL = (f"SELECT message, path, host FROM access_lines "
+                          f"WHERE NOT coalesce(regexp_matches(message, '{ACCESS_LOG_PATTERN_RE2}'), false)")
+
+STATUS_CODE_HISTOGRAM_SQL = f"""
+SELECT {window_start_sql('event_ts', 60_000_000)} AS window_start, response, count(*) AS requests
+FROM ({TIMED_LINES_SQL}) GROUP BY ALL
+"""
+
+BYTES_PER_WINDOW_SQL = f"""
+SELECT {window_start_sql('event_ts', 60_000_000)} AS window_start, count(*) AS requests,
+       sum(TRY_CAST(bytes AS BIGINT)) AS bytes_total, count(*) FILTER (WHERE bytes IS NULL) AS bytes_missing
+FROM ({TIMED_LINES_SQL}) GROUP BY ALL
+"""
+
+PATH_ERROR_RATES_SQL = f"""
+SELECT path, requests, client_errors, server_errors,
+       CAST(client_errors + server_errors AS DOUBLE) / requests AS error_share
+FROM (SELECT split_part(request, '?', 1) AS path, count(*) AS requests,
+             count(*) FILTER (WHERE starts_with(response, '4')) AS client_errors,
+             count(*) FILTER (WHERE starts_with(response, '5')) AS server_errors
+      FROM ({PARSED_LINES_SQL}) WHERE request IS NOT NULL GROUP BY 1)
+"""
+
+DUPLICATE_LINE_REPORT_SQL = """
+SELECT path, message, count(*) AS copies FROM access_lines GROUP BY path, message HAVING count(*) >= 2
+"""
+
+INGEST_AUDIT_SQL = f"""
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE ok) AS parsed, count(*) FILTER (WHERE NOT ok) AS rejected,
+       count(*) - count(DISTINCT message) AS repeated,
+       count(*) FILTER (WHERE ok AND ts IS NULL) AS bad_time, min(ts) AS first_event_ts, max(ts) AS last_event_ts
+FROM (SELECT path, message, ok,
+             CASE WHEN ok THEN {log_time_sql(f"regexp_extract(message, '{ACCESS_LOG_PATTERN_RE2}', 4)")} END AS ts
+      FROM (SELECT *, coalesce(regexp_matches(message, '{ACCESS_LOG_PATTERN_RE2}'), false) AS ok
+            FROM access_lines))
+GROUP BY path
+"""
+
+TOP_ERROR_CLIENTS_SQL = f"""
+SELECT window_start, CAST(rank AS INTEGER) AS rank, clientip, client_errors FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY client_errors DESC, clientip ASC) AS rank
+  FROM (SELECT {window_start_sql('event_ts', 3_600_000_000)} AS window_start, clientip, count(*) AS client_errors
+        FROM ({TIMED_LINES_SQL}) WHERE starts_with(response, '4') GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+HTTP_METRICS_FROM_FILES_SQL = f"""
+WITH counts AS (
+  SELECT {window_start_sql('event_ts', 30_000_000)} AS window_start,
+         count(*) FILTER (WHERE starts_with(response, '4')) AS client_errors,
+         count(*) FILTER (WHERE starts_with(response, '5')) AS server_errors,
+         count(*) AS requests
+  FROM ({TIMED_LINES_SQL}) GROUP BY 1),
+totals AS (
+  SELECT *, window_start + INTERVAL 30 SECOND AS window_end,
+         sum(requests) OVER (ORDER BY window_start) AS total_requests FROM counts)
+SELECT window_start, window_end, 'client_errors' AS metric_name, client_errors AS metric_value FROM totals
+UNION ALL SELECT window_start, window_end, 'server_errors', server_errors FROM totals
+UNION ALL SELECT window_start, window_end, 'total_requests', CAST(total_requests AS BIGINT) FROM totals
+"""
+
+_PLACED_SQL = f"""
+SELECT p.*, g.country_code2, g.ip_lo AS matched FROM (SELECT *, {IPV4_NUMBER_SQL} AS ipnum FROM (%s)) p
+LEFT JOIN geo_ranges g ON p.ipnum BETWEEN g.ip_lo AND g.ip_hi
+"""
+
+STATUS_COUNTS_BY_COUNTRY_SQL = f"""
+SELECT {window_start_sql('event_ts', 3_600_000_000)} AS window_start, country_code2, count(*) AS requests,
+       count(*) FILTER (WHERE starts_with(response, '4')) AS client_errors,
+       count(*) FILTER (WHERE starts_with(response, '5')) AS server_errors
+FROM ({_PLACED_SQL % TIMED_LINES_SQL}) GROUP BY ALL
+"""
+
+UNMATCHED_CLIENT_REPORT_SQL = f"""
+SELECT clientip, CASE WHEN ipnum IS NULL THEN 'other' ELSE 'ipv4' END AS kind, count(*) AS requests
+FROM ({_PLACED_SQL % PARSED_LINES_SQL}) WHERE matched IS NULL GROUP BY ALL
+"""
