@@ -10,6 +10,7 @@ LINES = [
     'not a log line',
     '',
     '9.9.9.9 - - [01/Jan/2024:00:00:11 +0000] "GET /x HTTP/1.1" 200 5 "-" "a" trailing text',
+    '7.7.7.7 - - [01/Jan/2024:00:00:12 +0000] "GET /y HTTP/1.1" 200 6 "r\u0001s" "b\u0001\u0001c"',
 ]
 
 
@@ -26,6 +27,8 @@ def test_golden_lines(spark):
     dash = rows[LINES[2]]
     assert (dash.verb, dash.request, dash.httpversion, dash.bytes, dash.response) == (None, None, None, None, "408")
     assert rows[LINES[5]].agent == '"a"'
+    control = rows[LINES[6]]
+    assert (control.referrer, control.agent, control.bytes) == ('"r\u0001s"', '"b\u0001\u0001c"', "6")
     rejected = [r.message for r in access_log_rejects(df).collect()]
     assert sorted(rejected) == ["", "not a log line"]
     assert len(rows) + len(rejected) == len(LINES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.common import with_columns_once
 from tidemark.schemas import ACCESS_LOG_FIELDS
 
 # Combined log format, matched from the start of the line (Java regular expression):
@@ -20,18 +21,32 @@ def _matches(message: str = "message"):
     return F.coalesce(F.col(message).rlike(ACCESS_LOG_PATTERN), F.lit(False))
 
 
+# Joins the eleven groups in one regexp_replace pass.  A field that itself
+# contains the separator is detected by the part count and re-extracted.
+_SEP = "\u0001"
+_JOINED = _SEP.join(f"${i + 1}" for i in range(len(ACCESS_LOG_FIELDS)))
+
+
 def parse_access_logs(lines: DataFrame, message: str = "message") -> DataFrame:
     """Rows whose line is in combined format, with the eleven fields appended.
 
     An unmatched or empty group gives null: a '-' byte count is null, and a
     request of '-' or junk gives null verb, request and httpversion.  Referrer
     and agent keep their quotes and escapes.  Input columns are kept.
+
+    The pattern runs twice per line (match, then one replacement that joins
+    all groups) instead of once per field.
     """
-    fields = [
-        F.nullif(F.regexp_extract(F.col(message), ACCESS_LOG_PATTERN, i + 1), F.lit("")).alias(name)
+    msg = F.col(message)
+    parts = F.split(F.regexp_replace(msg, ACCESS_LOG_PATTERN + "(?s:.*)", _JOINED), _SEP, -1)
+    whole = F.size(F.col("_parts")) == len(ACCESS_LOG_FIELDS)
+    fields = {
+        name: F.nullif(F.when(whole, F.col("_parts")[i])
+                       .otherwise(F.regexp_extract(msg, ACCESS_LOG_PATTERN, i + 1)), F.lit(""))
         for i, name in enumerate(ACCESS_LOG_FIELDS)
-    ]
-    return lines.filter(_matches(message)).select(*lines.columns, *fields)
+    }
+    matched = with_columns_once(lines.filter(_matches(message)), {"_parts": parts})
+    return with_columns_once(matched, fields).drop("_parts")
 
 
 def access_log_rejects(lines: DataFrame, message: str = "message") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import parse_log_time, utf8_is_valid, utf8_text
+from tidemark.operators.common import with_columns_once
 from tidemark.schemas import LOG_EVENT_TEXT_FIELDS
 
 _CORRUPT = "_corrupt"
@@ -74,12 +75,11 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] = tuple(LOG_EVE
     Output: ``keep`` columns, ``text`` (decoded, invalid bytes as U+FFFD),
     ``status``, the requested fields and ``geoip``.
     """
-    text = utf8_text(F.col(value))
-    parsed = F.from_json(text, _raw_schema(fields, geo),
+    decoded = with_columns_once(messages.select(*keep, value), {
+        "text": utf8_text(F.col(value)), "_valid": utf8_is_valid(F.col(value))})
+    parsed = F.from_json(F.col("text"), _raw_schema(fields, geo),
                          {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    staged = messages.select(*keep, text.alias("text"),
-                             utf8_is_valid(F.col(value)).alias("_valid"),
-                             parsed.alias("_j"))
+    staged = with_columns_once(decoded.drop(value), {"_j": parsed})
     is_object = (F.col("_j").isNotNull() & F.col("_j")[_CORRUPT].isNull()
                  & F.coalesce(F.col("text").rlike(_OBJECT_END), F.lit(False)))
     status = (F.when(F.col("text").isNull(), F.lit("null_value"))
