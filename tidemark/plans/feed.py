@@ -158,10 +158,10 @@ def feed_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = decoded(feed(spark, data_dir)).filter(F.col("key").isNotNull())
     is_counter = F.coalesce(F.col("value").rlike(r"^\[[0-9]+\]\z"), F.lit(False))
     n = F.when(is_counter, F.regexp_extract("value", r"^\[([0-9]+)\]", 1).try_cast("bigint"))
-    staged = rows.select("key", n.alias("n"), (~is_counter).alias("_other"))
+    staged = rows.select("key", n.alias("n"), is_counter.alias("_counter"))
     agg = staged.groupBy("key").agg(
-        F.count("n").alias("records"), F.count_distinct("n").alias("distinct_n"),
-        F.min("n").alias("first_n"), F.max("n").alias("last_n"), F.count_if("_other").alias("other_values"))
+        F.count_if("_counter").alias("records"), F.count_distinct("n").alias("distinct_n"),
+        F.min("n").alias("first_n"), F.max("n").alias("last_n"), F.count_if(~F.col("_counter")).alias("other_values"))
     return agg.select(
         "key", "records", "distinct_n", (F.col("records") - F.col("distinct_n")).alias("repeated"),
         "first_n", "last_n", (F.col("last_n") - F.col("first_n") + 1 - F.col("distinct_n")).alias("missing"),
