@@ -378,3 +378,59 @@ UNMATCHED_CLIENT_REPORT_SQL = f"""
 SELECT clientip, CASE WHEN ipnum IS NULL THEN 'other' ELSE 'ipv4' END AS kind, count(*) AS requests
 FROM ({_PLACED_SQL % PARSED_LINES_SQL}) WHERE matched IS NULL GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------- further reports
+
+SESSION_GAP_US = 30 * 60 * 1_000_000
+
+
+def client_sessions(spark: SparkSession, data_dir: str, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Per client address, request sessions split by gaps of more than 30 minutes between requests.
+
+    Rows are first reduced to one row per client and minute (first and last
+    time, counts), so even a client sending a third of all requests becomes at
+    most one row per minute.  Because every gap inside a minute is under the
+    session gap, session breaks fall between minute rows and are found
+    exactly from consecutive minutes' last and first times.
+    """
+    rows = timed(parsed(spark, data_dir))
+    per_minute = (rows.groupBy("clientip", F.window("event_ts", "1 minute").start.alias("_m"))
+                  .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"),
+                       F.count(F.lit(1)).alias("_n"), F.count_if(starts_with("response", "4")).alias("_c4"),
+                       F.count_if(starts_with("response", "5")).alias("_c5")))
+    by_time = Window.partitionBy("clientip").orderBy("_m")
+    gap = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(by_time))
+    marked = per_minute.withColumn("_new", F.when(gap.isNull() | (gap > gap_us), 1).otherwise(0))
+    numbered = marked.withColumn("session", F.sum("_new").over(
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    return (numbered.groupBy("clientip", "session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_n").alias("requests"), F.sum("_c4").alias("client_errors"),
+                 F.sum("_c5").alias("server_errors"))
+            .withColumn("duration_seconds",
+                        (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)))
+
+
+def geo_traffic_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and client continent: requests, distinct clients and the 4xx and 5xx shares."""
+    rows = timed(parsed(spark, data_dir)).select("clientip", "response", "event_ts")
+    placed = attach_geo(rows, ranges(spark, data_dir)).withColumn("continent_code", F.col("geoip.continent_code"))
+    return (placed.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "continent_code")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("clientip").alias("distinct_clients"),
+                 F.count_if(starts_with("response", "4")).alias("_c4"),
+                 F.count_if(starts_with("response", "5")).alias("_c5"))
+            .select("window_start", "continent_code", "requests", "distinct_clients",
+                    (F.col("_c4") / F.col("requests")).alias("client_error_share"),
+                    (F.col("_c5") / F.col("requests")).alias("server_error_share")))
+
+
+GEO_TRAFFIC_BY_CONTINENT_SQL = f"""
+SELECT {window_start_sql('event_ts', 3_600_000_000)} AS window_start, continent_code, count(*) AS requests,
+       count(DISTINCT clientip) AS distinct_clients,
+       count(*) FILTER (WHERE starts_with(response, '4')) / count(*) AS client_error_share,
+       count(*) FILTER (WHERE starts_with(response, '5')) / count(*) AS server_error_share
+FROM (SELECT p.*, g.continent_code FROM (SELECT *, {IPV4_NUMBER_SQL} AS ipnum FROM ({TIMED_LINES_SQL})) p
+      LEFT JOIN geo_ranges g ON p.ipnum BETWEEN g.ip_lo AND g.ip_hi)
+GROUP BY ALL
+"""

@@ -53,7 +53,19 @@ def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str]) -> DataF
 
 
 def previous_value(spark: SparkSession, root: str, batch_id: int, column: str, default=0):
-    """``column`` as stored by the latest batch before ``batch_id`` (``default`` when none)."""
+    """``column`` as stored by the latest batch before ``batch_id`` (``default`` when none).
+
+    Micro-batch ids are consecutive and every batch stores its value, so the
+    previous batch's folder is read directly; only when it is missing (the
+    first batch, or a folder written by an older run) are all batches listed.
+    """
+    if batch_id == 0:
+        return default
+    previous = read_if_exists(spark, batch_path(root, batch_id - 1))
+    if previous is not None:
+        row = previous.select(column).limit(1).collect()
+        if row:
+            return row[0][0]
     df = batches(spark, root)
     if df is None:
         return default
