@@ -24,3 +24,16 @@ def test_running_total_includes_current_window(spark):
                                "window_start timestamp, requests bigint")
     got = [r.total_requests for r in running_total(df).orderBy("window_start").collect()]
     assert got == [3, 3, 7, 12]
+
+
+def test_running_total_across_blocks(spark):
+    import random
+    rng = random.Random(9)
+    rows = [(BASE + dt.timedelta(hours=7 * i), rng.randint(0, 9)) for i in range(40)]
+    df = spark.createDataFrame(rows, "window_start timestamp, requests bigint").repartition(5)
+    got = [r.total_requests for r in running_total(df).orderBy("window_start").collect()]
+    total, want = 0, []
+    for _, n in rows:
+        total += n
+        want.append(total)
+    assert got == want

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_small
+
 
 def tumbling(ts: str, size: str) -> Column:
     """Epoch-aligned tumbling window [start, start + size) on ``ts``."""
@@ -33,14 +35,22 @@ def status_counts(logs: DataFrame, ts: str = "event_ts", size: str = "30 seconds
 
 
 def running_total(counts: DataFrame, value: str = "requests", out: str = "total_requests",
-                  order: str = "window_start") -> DataFrame:
+                  order: str = "window_start", block: str = "day") -> DataFrame:
     """Append the sum of ``value`` over all rows whose ``order`` is at or before this row's.
 
-    Input is one row per window, so the ordered frame is small however large
-    the raw input is.
+    Two levels, so no task orders the whole history: rows are grouped into
+    calendar blocks (``block`` of ``date_trunc``, a day by default); each
+    block gets the total of all earlier blocks from a small per-block table,
+    and the running sum inside a block is ordered per block.
     """
-    upto = Window.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn(out, F.sum(value).over(upto).cast("bigint"))
+    blocked = counts.withColumn("_block", F.date_trunc(block, F.col(order)))
+    per_block = blocked.groupBy("_block").agg(F.sum(value).alias("_bsum"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select("_block", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_carry"))
+    joined = join_small(blocked, carry, on="_block", how="left")
+    upto = Window.partitionBy("_block").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (joined.withColumn(out, (F.col("_carry") + F.sum(value).over(upto)).cast("bigint"))
+            .drop("_block", "_carry"))
 
 
 def metric_rows(wide: DataFrame, names: Sequence[str], ids: Sequence[str] = ("window_start", "window_end"),
