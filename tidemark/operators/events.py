@@ -13,8 +13,6 @@ from tidemark.operators.common import with_columns_once
 from tidemark.schemas import LOG_EVENT_TEXT_FIELDS
 
 _CORRUPT = "_corrupt"
-# A decodable message ends its object with '}' and JSON white space only.
-_OBJECT_END = r"(?s)\}[ \t\n\r]*\z"
 
 # Numbers inside geoip are read as text first: JSON may carry them quoted,
 # and a quoted number in a double field would otherwise reject the message.
@@ -80,8 +78,9 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] = tuple(LOG_EVE
     parsed = F.from_json(F.col("text"), _raw_schema(fields, geo),
                          {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     staged = with_columns_once(decoded.drop(value), {"_j": parsed})
+    ends_object = F.rtrim(F.col("text"), F.lit(" \t\n\r")).endswith("}")
     is_object = (F.col("_j").isNotNull() & F.col("_j")[_CORRUPT].isNull()
-                 & F.coalesce(F.col("text").rlike(_OBJECT_END), F.lit(False)))
+                 & F.coalesce(ends_object, F.lit(False)))
     status = (F.when(F.col("text").isNull(), F.lit("null_value"))
               .when(~F.col("_valid"), F.lit("bad_encoding"))
               .when(is_object, F.lit("ok"))

@@ -15,7 +15,7 @@ from tidemark.operators import accesslog
 from tidemark.operators.geo import geo_enrich as attach_geo
 from tidemark.operators.metrics import metric_rows, running_total, starts_with, status_counts
 from tidemark.operators.topk import top_k_per_group
-from tidemark.plans.common import load, quarantine
+from tidemark.plans.common import load, quarantine, spread
 from tidemark.session import scratch_path
 from tidemark.sinks.topic import topic_json_sink as publish_json
 from tidemark.sources.topics import read_topic
@@ -27,7 +27,7 @@ HEAVY_HITTER_LIMIT = 20
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "access_lines")
+    return spread(load(spark, data_dir, "access_lines"), "path", "message")
 
 
 def ranges(spark: SparkSession, data_dir: str) -> DataFrame:

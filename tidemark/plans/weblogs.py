@@ -22,7 +22,7 @@ from tidemark.operators.lateness import ON_TIME, lateness_labels, prefix_max_bef
 from tidemark.operators.metrics import metric_rows, stamp_metrics
 from tidemark.operators.metrics import running_total as add_running_total
 from tidemark.operators.metrics import status_counts as window_status_counts
-from tidemark.plans.common import SECOND_US, load, quarantine
+from tidemark.plans.common import SECOND_US, load, quarantine, spread
 from tidemark.session import materialize, scratch_path
 from tidemark.sinks.index import BulkFolderStore, index_documents as to_index_requests
 from tidemark.sinks.index import position_id, window_metric_id
@@ -38,7 +38,7 @@ ALERT_FIELDS = ("clientip", "response", "timestamp")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "log_messages")
+    return spread(load(spark, data_dir, "log_messages"), "partition", "offset")
 
 
 # --------------------------------------------------------------- DataFrame jobs
