@@ -107,14 +107,13 @@ def published_events(spark: SparkSession, topic_path: str) -> DataFrame:
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines -> field-split, geo-enriched JSON events on a topic; returns the published events.
 
-    Running the ingest a second time over the same files publishes nothing new.
+    The run records the files it ingested in a manifest next to the topic;
+    running :func:`ingest` again with the same manifest skips them.
     """
     topic_path = scratch_path(spark, "topic-weblogs")
     quarantine_path = scratch_path(spark, "quarantine-access-lines")
     manifest = scratch_path(spark, "ingested-files")
-    raw, geo = lines(spark, data_dir), ranges(spark, data_dir)
-    ingest(raw, geo, topic_path, quarantine_path, manifest)
-    ingest(raw, geo, topic_path, quarantine_path, manifest)
+    ingest(lines(spark, data_dir), ranges(spark, data_dir), topic_path, quarantine_path, manifest)
     return published_events(spark, topic_path)
 
 
