@@ -37,3 +37,14 @@ def test_running_total_across_blocks(spark):
         total += n
         want.append(total)
     assert got == want
+
+
+def test_window_helpers(spark):
+    from pyspark.sql import functions as F
+    from tidemark.operators.windows import arrival_window, keyed_event_window, window_bounds
+    df = spark.createDataFrame([(BASE + dt.timedelta(seconds=s), k) for s, k in [(0, "a"), (4, "a"), (5, "b")]],
+                               "event_ts timestamp, k string")
+    got = sorted((r.window_start, r.k, r.n) for r in
+                 keyed_event_window(df, "k").agg(F.count("*").alias("n")).select(*window_bounds(), "k", "n").collect())
+    assert got == [(BASE, "a", 2), (BASE + dt.timedelta(seconds=5), "b", 1)]
+    assert arrival_window(df).count().count() == 1

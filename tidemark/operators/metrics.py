@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.filters import threshold_filter
 from tidemark.operators.joins import join_small
-
-
-def tumbling(ts: str, size: str) -> Column:
-    """Epoch-aligned tumbling window [start, start + size) on ``ts``."""
-    return F.window(F.col(ts), size)
+from tidemark.operators.windows import tumbling
 
 
 def starts_with(col: str, prefix: str) -> Column:
@@ -88,7 +85,7 @@ def severity_counts(samples: DataFrame, ts: str = "received_at", size: str = "1
     """
     low, mid, high = bounds
     v = F.col(value)
-    kept = samples.filter(F.col(name).isNotNull() & (v >= low))
+    kept = threshold_filter(samples, low, value=value, name=name)
     return (kept.groupBy(tumbling(ts, size).alias("w"), F.col(name).alias("metric_name"))
             .agg(F.count_if(v < mid).alias("minor"),
                  F.count_if((v >= mid) & (v < high)).alias("major"),
