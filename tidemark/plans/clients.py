@@ -3,8 +3,7 @@
 Per-client request features are computed with one grouped aggregation, then
 k-means (Spark ML, distributed and iterative) groups them.  Clusters are
 named from their centres: the one with the highest 4xx share is 'scanner',
-of the rest the one with the highest robot-agent share is 'crawler', and
-the others are 'browser'.
+named from their centres (see ``cluster_clients``).
 """
 
 from __future__ import annotations
@@ -21,8 +20,10 @@ from tidemark.plans.accesslogs import parsed
 # Agent text that marks automated clients.
 ROBOT_AGENT_PATTERN = r"(?i)bot|crawl|spider|slurp|curl|wget|python-requests|scan"
 
-FEATURES = ["log_requests", "client_error_share", "server_error_share", "distinct_path_share",
-            "robot_agent_share", "robots_txt_share", "head_share", "log_mean_bytes"]
+# Behaviour features used for clustering: shares of a client's requests, so
+# that request volume does not decide the cluster.
+FEATURES = ["client_error_share", "server_error_share", "distinct_path_share",
+            "robot_agent_share", "robots_txt_share", "head_share"]
 
 
 def client_features(rows: DataFrame) -> DataFrame:
@@ -53,31 +54,32 @@ def client_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def cluster_clients(features: DataFrame, k: int = 3, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """k-means over standardised features; adds ``cluster`` and a behaviour name."""
+# A cluster is named from its centre: 'scanner' when its clients' mean 4xx
+# share reaches SCANNER_ERROR_SHARE, else 'crawler' when their mean robot-agent
+# share reaches CRAWLER_AGENT_SHARE, else 'browser'.
+SCANNER_ERROR_SHARE = 0.25
+CRAWLER_AGENT_SHARE = 0.5
+
+
+def cluster_clients(features: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 40) -> DataFrame:
+    """Request-weighted k-means over standardised features; adds ``cluster`` and a behaviour name."""
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter),
+        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter,
+               weightCol="_weight"),
     ])
-    model = pipeline.fit(features)
-    scored = model.transform(features).drop("_raw", "_features")
+    # Clients weigh by their requests, so clusters describe traffic: a client
+    # sending a large share of all requests pulls a centre of its own.
+    weighted = features.withColumn("_weight", F.col("requests").cast("double"))
+    scored = pipeline.fit(weighted).transform(weighted).drop("_raw", "_features", "_weight")
     centres = (scored.groupBy("cluster")
-               .agg(F.avg("client_error_share").alias("c4"), F.avg("robot_agent_share").alias("robot"))
-               .collect())
-    names = {}
-    remaining = sorted(centres, key=lambda r: -r["c4"])
-    if remaining:
-        names[remaining[0]["cluster"]] = "scanner"
-        rest = sorted(remaining[1:], key=lambda r: -r["robot"])
-        if rest:
-            names[rest[0]["cluster"]] = "crawler"
-        for r in rest[1:]:
-            names[r["cluster"]] = "browser"
-    behaviour = F.lit("browser")
-    for cid, name in names.items():
-        behaviour = F.when(F.col("cluster") == cid, F.lit(name)).otherwise(behaviour)
-    return scored.withColumn("behaviour", behaviour)
+               .agg(F.avg("client_error_share").alias("_c4"), F.avg("robot_agent_share").alias("_robot")))
+    name = (F.when(F.col("_c4") >= SCANNER_ERROR_SHARE, F.lit("scanner"))
+            .when(F.col("_robot") >= CRAWLER_AGENT_SHARE, F.lit("crawler"))
+            .otherwise(F.lit("browser")))
+    named = centres.select("cluster", name.alias("behaviour"))
+    return scored.join(F.broadcast(named), "cluster")
 
 
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

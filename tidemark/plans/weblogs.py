@@ -308,30 +308,36 @@ def log_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
                          "event_ts", "event_hour")
 
 
-def error_spike_detection(spark: SparkSession, data_dir: str, history: int = 20,
-                          threshold: float = 4.0) -> DataFrame:
-    """Flag 30 s windows whose 4xx or 5xx count is far above the recent normal.
+def error_spikes_of(counts: DataFrame, history: int = 20, threshold: float = 4.0,
+                    min_history: int = 10) -> DataFrame:
+    """Per-window counts (window_start, client_errors, server_errors) -> baselines, scores and ``is_spike``.
 
     Normal behaviour is learned from the previous ``history`` windows that
     held events: their mean and standard deviation per counter.  A window's
     score per counter is its z-score against that baseline (null while fewer
-    than three windows of history exist or the history does not vary); the
+    than ``min_history`` windows of history exist or the history does not vary); the
     window is a spike when either score reaches ``threshold``.  The ordered
-    window runs over one row per 30 s, never over raw events.
+    frame runs over one row per window, never over raw events.
     """
-    counts = window_status_counts(_timed_events(spark, data_dir), "event_ts", METRIC_WINDOW)
     trailing = Window.orderBy("window_start").rowsBetween(-history, -1)
     out = counts
     for c in ("client_errors", "server_errors"):
         mean, std = F.avg(c).over(trailing), F.stddev_samp(c).over(trailing)
         depth = F.count(F.lit(1)).over(trailing)
         out = (out.withColumn(f"{c}_baseline", mean)
-               .withColumn(f"{c}_score", F.when((depth >= 3) & (std > 0), (F.col(c) - mean) / std)))
+               .withColumn(f"{c}_score", F.when((depth >= min_history) & (std > 0), (F.col(c) - mean) / std)))
     spike = (F.coalesce(F.col("client_errors_score") >= threshold, F.lit(False))
              | F.coalesce(F.col("server_errors_score") >= threshold, F.lit(False)))
     return out.withColumn("is_spike", spike)
 
 
+def error_spike_detection(spark: SparkSession, data_dir: str, history: int = 20,
+                          threshold: float = 4.0) -> DataFrame:
+    """Flag 30 s windows whose 4xx or 5xx count is far above the recent normal of the log stream."""
+    counts = window_status_counts(_timed_events(spark, data_dir), "event_ts", METRIC_WINDOW)
+    return error_spikes_of(counts, history, threshold)
+
+
 def http_metrics_from_messages(msgs: DataFrame) -> DataFrame:
     """Topic frame -> metric rows (decode, event time, watermark, counts, running total)."""
     events = ev.decode_log_events(msgs, fields=("response", "timestamp"), geo=False)
