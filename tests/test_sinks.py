@@ -70,3 +70,39 @@ def test_append_only_keeps_existing(spark):
     rows = spark.createDataFrame([(1, "changed"), (2, "b")], "k int, v string")
     t.add_new(rows)
     assert sorted(tuple(r) for r in t.add_new(rows).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_http_transport_chunks_and_raises():
+    from tidemark.sinks.index import post_partition
+    sent = []
+    n = post_partition(iter([f"a{i}\ns{i}" for i in range(7)]), "http://store/_bulk", 3, 1.0,
+                       send=lambda url, batch, timeout: sent.append(list(batch)))
+    assert n == 3 and [len(b) for b in sent] == [3, 3, 1]
+
+    def reject(url, batch, timeout):
+        raise RuntimeError("1 bulk actions rejected")
+
+    with pytest.raises(RuntimeError):
+        post_partition(iter(["a\ns"]), "http://store/_bulk", 3, 1.0, send=reject)
+
+
+def test_bulk_response_errors_are_raised(monkeypatch):
+    import io
+    import json as js
+    from tidemark.sinks import index as idx
+
+    class Reply(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    # A made-up store reply with one rejected item.
+    body = {"errors": True, "items": [{"index": {"_id": "1", "error": {"type": "mapper_parsing_exception"}}}]}
+    monkeypatch.setattr(idx.urllib.request, "urlopen", lambda req, timeout: Reply(js.dumps(body).encode()))
+    with pytest.raises(RuntimeError):
+        idx._post_bulk("http://store/_bulk", ['{"index":{}}\n{}'], 1.0)
+    ok = {"errors": False, "items": []}
+    monkeypatch.setattr(idx.urllib.request, "urlopen", lambda req, timeout: Reply(js.dumps(ok).encode()))
+    idx._post_bulk("http://store/_bulk", ['{"index":{}}\n{}'], 1.0)

@@ -94,11 +94,11 @@ def severity_counts(samples: DataFrame, ts: str = "received_at", size: str = "1
                     "metric_name", "minor", "major", "critical"))
 
 
-def stamp_metrics(df: DataFrame, clock: Column | None = None, out: str = "timestamp") -> DataFrame:
-    """Add the emission time as ISO text with milliseconds and no offset (UTC).
+def stamp_metrics(df: DataFrame, clock: Column | None = None, out: str = "timestamp", zone: str = "UTC") -> DataFrame:
+    """Add the emission time as ISO text with milliseconds and no offset, in ``zone``.
 
     ``clock`` defaults to the window end, which keeps re-runs identical; pass
-    ``F.current_timestamp()`` for wall-clock stamps.
+    ``F.current_timestamp()`` for wall-clock stamps.  The session must be UTC.
     """
     stamp = F.col("window_end") if clock is None else clock
-    return df.withColumn(out, F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ss.SSS"))
+    return df.withColumn(out, F.date_format(F.from_utc_timestamp(stamp, zone), "yyyy-MM-dd'T'HH:mm:ss.SSS"))
