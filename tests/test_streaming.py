@@ -53,7 +53,7 @@ def test_http_metrics_survive_restart(spark):
 
 
 def test_signature_revisions_follow_late_records(spark):
-    # One key; each list is one micro-batch of (ms, value), as in the reference job's lateness example.
+    # Made-up records of one key; each list is one micro-batch of (ms, value).
     batches = [[(1000, "a"), (4000, "bb")], [(5200, "ccc")], [(4500, "dddd")], [(5500, "eeeee")],
                [(4600, "ffffff")], [(4700, "ggggggg")], [(11000, "h")]]
     src, out, cp = scratch_path(spark, "g-src"), scratch_path(spark, "g-out"), scratch_path(spark, "g-cp")

@@ -12,7 +12,7 @@ from tidemark.sinks.topic import as_messages, write_topic
 from tidemark.streaming.common import latest_per_key, run_to_end, start, write_batch
 
 DIGEST_WINDOW = "5 seconds"
-# Allowed lateness of the reference job plus a skew allowance: Spark keeps one
+# The 500 ms allowed lateness plus a skew allowance: Spark keeps one
 # watermark for all partitions, so a partition that runs behind the others
 # still has its windows open.
 SIGNATURE_DELAY = "2 minutes"
