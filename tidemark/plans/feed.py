@@ -166,3 +166,77 @@ def feed_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", "records", "distinct_n", (F.col("records") - F.col("distinct_n")).alias("repeated"),
         "first_n", "last_n", (F.col("last_n") - F.col("first_n") + 1 - F.col("distinct_n")).alias("missing"),
         "other_values")
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB)
+# The same jobs as plain SQL over ``feed_records`` (keys and values decoded as
+# UTF-8); the tests compare each job with its statement.
+
+_DECODED_SQL = """
+SELECT try(decode(key)) AS key, try(decode(value)) AS value, partition, "offset",
+       epoch_us(timestamp) AS us, epoch_us(timestamp) - epoch_us(timestamp) % 5000000 AS w
+FROM feed_records
+"""
+
+_ORDER = 'us, partition, "offset"'
+_BOUNDS = "make_timestamp(w) AS window_start, make_timestamp(w + 5000000) AS window_end"
+_UTF16 = "length(value) + length(regexp_replace(value, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))"
+
+RECORD_DIGEST_SQL = f"""
+SELECT window_start, window_end, key, value, coalesce(key, 'null') || ':' || value AS line FROM (
+  SELECT {_BOUNDS}, first(key ORDER BY {_ORDER}) AS key, string_agg(value, '' ORDER BY {_ORDER}) AS value
+  FROM ({_DECODED_SQL}) WHERE value IS NOT NULL GROUP BY w)
+"""
+
+KEYED_RECORD_DIGEST_SQL = f"""
+SELECT window_start, window_end, key, value, key || ':' || value AS line FROM (
+  SELECT {_BOUNDS}, key, string_agg(value, '' ORDER BY {_ORDER}) AS value
+  FROM ({_DECODED_SQL}) WHERE value IS NOT NULL AND key IS NOT NULL GROUP BY w, key)
+"""
+
+VALUE_RELAY_SQL = f"""
+SELECT {_BOUNDS}, 'myKey' AS key, string_agg(value, '' ORDER BY {_ORDER}) AS value
+FROM ({_DECODED_SQL}) WHERE value IS NOT NULL GROUP BY w
+"""
+
+LENGTH_SIGNATURE_SQL = f"""
+SELECT {_BOUNDS}, key, string_agg(CAST({_UTF16} AS VARCHAR), '' ORDER BY {_ORDER}) AS signature
+FROM ({_DECODED_SQL}) WHERE key IS NOT NULL AND value IS NOT NULL AND value <> '' GROUP BY w, key
+"""
+
+_PRIOR_SQL = """
+SELECT *, w + 5000000 AS e,
+       max(us) OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+FROM ({rows})
+"""
+
+SIGNATURE_RELAY_SQL = f"""
+SELECT {_BOUNDS}, key, string_agg(CAST({_UTF16} AS VARCHAR), '' ORDER BY {_ORDER}) AS signature
+FROM ({_PRIOR_SQL.format(rows=f"SELECT * FROM ({_DECODED_SQL}) WHERE key IS NOT NULL")})
+WHERE (m IS NULL OR m < e + 500000) AND value IS NOT NULL AND value <> ''
+GROUP BY w, key
+"""
+
+ALLOWED_LATENESS_SQL = f"""
+SELECT partition, "offset", make_timestamp(e) AS window_end,
+       CASE WHEN m IS NULL OR m < e THEN 'on_time' WHEN m < e + 500000 THEN 'late' ELSE 'dropped' END AS label
+FROM ({_PRIOR_SQL.format(rows=_DECODED_SQL)})
+"""
+
+PARTITION_WATERMARK_SQL = f"""
+SELECT partition, "offset", make_timestamp(e) AS window_end,
+       CASE WHEN m IS NULL OR m < e THEN 'on_time' ELSE 'dropped' END AS label
+FROM ({_PRIOR_SQL.format(rows=_DECODED_SQL)})
+"""
+
+FEED_SEQUENCE_AUDIT_SQL = f"""
+SELECT key, records, distinct_n, records - distinct_n AS repeated, first_n, last_n,
+       last_n - first_n + 1 - distinct_n AS missing, other_values
+FROM (SELECT key, count(*) FILTER (WHERE counter) AS records, count(DISTINCT n) AS distinct_n,
+             min(n) AS first_n, max(n) AS last_n, count(*) FILTER (WHERE NOT counter) AS other_values
+      FROM (SELECT key, coalesce(regexp_full_match(value, '\\[[0-9]+\\]'), false) AS counter,
+                   CASE WHEN regexp_full_match(value, '\\[[0-9]+\\]')
+                        THEN TRY_CAST(substr(value, 2, length(value) - 2) AS BIGINT) END AS n
+            FROM ({_DECODED_SQL}) WHERE key IS NOT NULL)
+      GROUP BY key)
+"""

@@ -352,3 +352,108 @@ def alerts_from_messages(msgs: DataFrame) -> DataFrame:
 def metric_index_rows(metrics: DataFrame) -> DataFrame:
     """Metric rows in the stored index shape, keyed by (window_start, metric_name)."""
     return metrics.select("window_start", "window_end", "metric_name", "metric_value")
+
+
+# --------------------------------------------------------------- reference SQL (DuckDB)
+# The same jobs as plain SQL over the ``log_messages`` table; the tests compare
+# each job with its statement.  Decodable events are valid UTF-8 texts whose
+# JSON type is OBJECT; the per-partition watermark is a running maximum over
+# earlier offsets.
+
+def _log_time_sql(col: str) -> str:
+    from tidemark.plans.accesslogs import log_time_sql
+    return log_time_sql(col)
+
+
+def _window_sql(ts: str, size_us: int) -> str:
+    return f"make_timestamp((epoch_us({ts}) // {size_us}) * {size_us})"
+
+
+EVENTS_SQL = """
+SELECT partition, "offset", try(text ->> '$.response') AS response, try(text ->> '$.clientip') AS clientip,
+       try(text ->> '$.timestamp') AS timestamp, try(text ->> '$.geoip.country_code2') AS country_code2
+FROM (SELECT partition, "offset", try(decode(value)) AS text FROM log_messages)
+WHERE text IS NOT NULL AND try(json_type(text)) = 'OBJECT'
+"""
+
+TIMED_EVENTS_SQL = f"""
+SELECT *, {_window_sql('event_ts', METRIC_WINDOW_US)} AS window_start
+FROM (SELECT *, {_log_time_sql('timestamp')} AS event_ts FROM ({EVENTS_SQL})) WHERE event_ts IS NOT NULL
+"""
+
+_WATERMARKED_SQL = f"""
+SELECT *, window_start + INTERVAL 30 SECOND AS window_end,
+       max(event_ts) OVER (PARTITION BY partition ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+FROM ({TIMED_EVENTS_SQL})
+"""
+
+LOG_EVENT_TIME_SQL = f'SELECT partition, "offset", timestamp, event_ts FROM ({TIMED_EVENTS_SQL})'
+
+STATUS_COUNTS_SQL = f"""
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end,
+       count(*) FILTER (WHERE starts_with(response, '4')) AS client_errors,
+       count(*) FILTER (WHERE starts_with(response, '5')) AS server_errors, count(*) AS requests
+FROM ({TIMED_EVENTS_SQL}) GROUP BY window_start
+"""
+
+RUNNING_TOTAL_SQL = f"""
+SELECT window_start, window_end, requests, CAST(sum(requests) OVER (ORDER BY window_start) AS BIGINT) AS total_requests
+FROM ({STATUS_COUNTS_SQL})
+"""
+
+CLIENT_REQUEST_COUNTS_SQL = f"""
+SELECT window_start, clientip, count(*) AS requests,
+       count(*) FILTER (WHERE starts_with(response, '4')) AS client_errors,
+       count(*) FILTER (WHERE starts_with(response, '5')) AS server_errors
+FROM ({TIMED_EVENTS_SQL}) GROUP BY window_start, clientip
+"""
+
+HTTP_METRICS_SQL = f"""
+WITH kept AS (SELECT * FROM ({_WATERMARKED_SQL}) WHERE prior_max IS NULL OR prior_max < window_end),
+counts AS (
+  SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end,
+         count(*) FILTER (WHERE starts_with(response, '4')) AS client_errors,
+         count(*) FILTER (WHERE starts_with(response, '5')) AS server_errors, count(*) AS requests
+  FROM kept GROUP BY window_start),
+totals AS (SELECT *, CAST(sum(requests) OVER (ORDER BY window_start) AS BIGINT) AS total_requests FROM counts)
+SELECT window_start, window_end, 'client_errors' AS metric_name, client_errors AS metric_value FROM totals
+UNION ALL SELECT window_start, window_end, 'server_errors', server_errors FROM totals
+UNION ALL SELECT window_start, window_end, 'total_requests', total_requests FROM totals
+"""
+
+ASCENDING_WATERMARK_SQL = f"""
+SELECT partition, "offset", event_ts, window_end,
+       CASE WHEN prior_max IS NULL OR prior_max < window_end THEN 'on_time' ELSE 'dropped' END AS label
+FROM ({_WATERMARKED_SQL})
+"""
+
+LATE_DATA_REPORT_SQL = f"""
+SELECT partition,
+       count(*) FILTER (WHERE prior_max IS NULL OR prior_max < window_end) AS on_time,
+       count(*) FILTER (WHERE prior_max >= window_end AND prior_max < window_end + INTERVAL 60 SECOND) AS late_60s,
+       count(*) FILTER (WHERE prior_max >= window_end + INTERVAL 60 SECOND) AS dropped_60s,
+       greatest(coalesce(max(epoch_us(prior_max) - epoch_us(event_ts)), 0), 0) / 1e6 AS max_lag_seconds
+FROM ({_WATERMARKED_SQL}) GROUP BY partition
+"""
+
+_ALERT_EVENTS_SQL = f"""
+SELECT * FROM ({EVENTS_SQL})
+WHERE starts_with(response, '4') AND clientip IS NOT NULL AND regexp_full_match(clientip, '12.*')
+"""
+
+ALERTS_BY_COUNTRY_SQL = f"""
+SELECT country_code2, count(*) AS alerts, count(DISTINCT clientip) AS distinct_ips
+FROM ({_ALERT_EVENTS_SQL}) GROUP BY country_code2
+"""
+
+BLACKLISTED_CLIENT_ACTIVITY_SQL = f"""
+SELECT clientip AS ip, count(*) AS alerts, min(ts) AS first_seen, max(ts) AS last_seen
+FROM (SELECT *, {_log_time_sql('timestamp')} AS ts FROM ({_ALERT_EVENTS_SQL})) GROUP BY clientip
+"""
+
+REDELIVERY_DEDUPE_SQL = """
+SELECT first.p AS partition, first.o AS "offset", value, copies
+FROM (SELECT value, min({'p': partition, 'o': "offset"}) AS first, count(*) AS copies
+      FROM log_messages GROUP BY value)
+"""
