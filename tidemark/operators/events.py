@@ -14,28 +14,35 @@ from tidemark.schemas import LOG_EVENT_TEXT_FIELDS
 
 _CORRUPT = "_corrupt"
 
-# Numbers inside geoip are read as text first: JSON may carry them quoted,
-# and a quoted number in a double field would otherwise reject the message.
-_RAW_GEO = T.StructType([
+# Every field is first read as text: a text field accepts any JSON value, so
+# only malformed JSON or a non-object fills the corrupt-record column.  The
+# geoip object and its location arrive as JSON text and are parsed on their
+# own, so a wrongly typed nested value nulls just that value; numbers inside
+# them may be quoted and are cast after parsing.
+_GEO_TEXT = T.StructType([
     T.StructField("country_code2", T.StringType()),
     T.StructField("continent_code", T.StringType()),
     T.StructField("ip", T.StringType()),
     T.StructField("latitude", T.StringType()),
     T.StructField("country_code3", T.StringType()),
-    T.StructField("location", T.StructType([
-        T.StructField("lon", T.StringType()),
-        T.StructField("lat", T.StringType()),
-    ])),
+    T.StructField("location", T.StringType()),
     T.StructField("longitude", T.StringType()),
     T.StructField("country_name", T.StringType()),
     T.StructField("timezone", T.StringType()),
+    T.StructField(_CORRUPT, T.StringType()),
 ])
+_LOCATION_TEXT = T.StructType([
+    T.StructField("lon", T.StringType()),
+    T.StructField("lat", T.StringType()),
+    T.StructField(_CORRUPT, T.StringType()),
+])
+_PERMISSIVE = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
 
 
 def _raw_schema(fields: Sequence[str], geo: bool) -> T.StructType:
     cols = [T.StructField(f, T.StringType()) for f in fields]
     if geo:
-        cols.append(T.StructField("geoip", _RAW_GEO))
+        cols.append(T.StructField("geoip", T.StringType()))
     cols.append(T.StructField(_CORRUPT, T.StringType()))
     return T.StructType(cols)
 
@@ -44,22 +51,29 @@ def _num(c: Column) -> Column:
     return c.try_cast("double")
 
 
-def typed_geo(raw: Column) -> Column:
-    """Raw geoip (numbers as text) -> typed geo struct; null stays null."""
-    loc = raw["location"]
-    location = F.when(loc.isNotNull(), F.struct(_num(loc["lon"]).alias("lon"),
-                                                 _num(loc["lat"]).alias("lat")))
-    return F.when(raw.isNotNull(), F.struct(
-        raw["country_code2"].alias("country_code2"),
-        raw["continent_code"].alias("continent_code"),
-        raw["ip"].alias("ip"),
-        _num(raw["latitude"]).alias("latitude"),
-        raw["country_code3"].alias("country_code3"),
+def _object(parsed: Column) -> Column:
+    """True when a nested text parsed as a JSON object."""
+    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+
+
+def with_typed_geo(df: DataFrame, text: str = "_geo_text", out: str = "geoip") -> DataFrame:
+    """Parse a geoip JSON text column into the typed geo struct (null unless it is an object)."""
+    staged = with_columns_once(df, {"_g": F.from_json(F.col(text), _GEO_TEXT, _PERMISSIVE)})
+    staged = with_columns_once(staged, {"_l": F.from_json(F.col("_g.location"), _LOCATION_TEXT, _PERMISSIVE)})
+    g, loc = F.col("_g"), F.col("_l")
+    location = F.when(_object(loc), F.struct(_num(loc["lon"]).alias("lon"), _num(loc["lat"]).alias("lat")))
+    typed = F.when(_object(g), F.struct(
+        g["country_code2"].alias("country_code2"),
+        g["continent_code"].alias("continent_code"),
+        g["ip"].alias("ip"),
+        _num(g["latitude"]).alias("latitude"),
+        g["country_code3"].alias("country_code3"),
         location.alias("location"),
-        _num(raw["longitude"]).alias("longitude"),
-        raw["country_name"].alias("country_name"),
-        raw["timezone"].alias("timezone"),
+        _num(g["longitude"]).alias("longitude"),
+        g["country_name"].alias("country_name"),
+        g["timezone"].alias("timezone"),
     ))
+    return staged.withColumn(out, typed).drop("_g", "_l", text)
 
 
 def classify_messages(messages: DataFrame, fields: Sequence[str] = tuple(LOG_EVENT_TEXT_FIELDS),
@@ -75,8 +89,7 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] = tuple(LOG_EVE
     """
     decoded = with_columns_once(messages.select(*keep, value), {
         "text": utf8_text(F.col(value)), "_valid": utf8_is_valid(F.col(value))})
-    parsed = F.from_json(F.col("text"), _raw_schema(fields, geo),
-                         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col("text"), _raw_schema(fields, geo), _PERMISSIVE)
     staged = with_columns_once(decoded.drop(value), {"_j": parsed})
     ends_object = F.rtrim(F.col("text"), F.lit(" \t\n\r")).endswith("}")
     is_object = (F.col("_j").isNotNull() & F.col("_j")[_CORRUPT].isNull()
@@ -87,9 +100,9 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] = tuple(LOG_EVE
               .otherwise(F.lit("not_object")))
     out = [*keep, "text", status.alias("status")]
     out += [F.col("_j")[f].alias(f) for f in fields]
-    if geo:
-        out.append(typed_geo(F.col("_j")["geoip"]).alias("geoip"))
-    return staged.select(*out)
+    if not geo:
+        return staged.select(*out)
+    return with_typed_geo(staged.select(*out, F.col("_j")["geoip"].alias("_geo_text")))
 
 
 def decode_log_events(messages: DataFrame, fields: Sequence[str] = tuple(LOG_EVENT_TEXT_FIELDS),
