@@ -102,3 +102,20 @@ def test_topic_start_position(spark, data_root):
         want |= {(p, o) for o in g["offset"] if start is None or o > start}
     got = {(r.partition, r.offset) for r in weblogs.topic_start_position(spark, f"{data_root}/sf0.01").collect()}
     assert got == want
+
+
+def test_topic_scans(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    raw = pd.read_parquet(f"{d}/feed_records.parquet")
+    want = {}
+    for k, v, t, p, o in zip(raw["key"], raw["value"], raw["timestamp"], raw["partition"], raw["offset"]):
+        us = (t - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+        want[(p, o)] = (None if k is None else k.decode("utf-8", "replace"),
+                        None if v is None else v.decode("utf-8", "replace"), us // 1000)
+    got = {(r.partition, r.offset): (r.key, r.value, r.timestamp) for r in feed.topic_record_scan(spark, d).collect()}
+    assert got == want
+    msgs = pd.read_parquet(f"{d}/log_messages.parquet")
+    want_values = {(p, o): None if v is None else v.decode("utf-8", "replace")
+                   for p, o, v in zip(msgs["partition"], msgs["offset"], msgs["value"])}
+    got_values = {(r.partition, r.offset): r.value for r in weblogs.topic_value_scan(spark, d).collect()}
+    assert got_values == want_values

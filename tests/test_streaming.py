@@ -71,3 +71,32 @@ def test_signature_revisions_follow_late_records(spark):
     assert seen[0] == "12" and seen[-1] == "1246"
     final = {r.window_start: r.signature for r in sfeed.signature_relay_stream_result(spark, out).collect()}
     assert final[BASE] == "1246"
+
+
+def test_fan_out_decodes_once_and_branches_resume(spark):
+    from tidemark.plans.weblogs import alerts_from_messages
+    src, out, cp = scratch_path(spark, "f-src"), scratch_path(spark, "f-out"), scratch_path(spark, "f-cp")
+    reader = lambda: spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    first, second = log_rows(0, 50), log_rows(50, 50)
+    bad = [(None, bytearray(b"{oops"), "weblogs", 0, 100_000, BASE, 0)]
+    closing = log_rows(10_001, 1)[0][:5] + (BASE + dt.timedelta(days=1), 0)
+
+    def run_all():
+        for q in sweb.decode_stream(reader(), out, cp):
+            run_to_end(q)
+        for q in sweb.branch_streams(spark, out, cp, delay="1 minute"):
+            run_to_end(q)
+
+    write_file(spark, first + bad, f"{src}/a")
+    run_all()
+    write_file(spark, second, f"{src}/b")
+    write_file(spark, [closing], f"{src}/c")
+    run_all()
+    counts = {r.branch: r.row_count for r in sweb.fan_out_stream_counts(spark, out).collect()}
+    batch = spark.createDataFrame(first + second + bad, TOPIC)
+    want_metrics = http_metrics_of(ev.log_event_time(ev.decode_log_events(batch, fields=("response", "timestamp"),
+                                                                          geo=False)))
+    assert counts == {"metrics": want_metrics.count(), "alerts": alerts_from_messages(batch).count(), "rejects": 1}
+    got = {(r.window_start, r.metric_name): r.metric_value
+           for r in spark.read.parquet(f"{out}/metrics-branch/metrics").collect()}
+    assert got == {(r.window_start, r.metric_name): r.metric_value for r in want_metrics.collect()}

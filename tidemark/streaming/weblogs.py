@@ -37,6 +37,26 @@ def http_metrics_stream(topic: DataFrame, out_dir: str, checkpoint_dir: str, del
     """
     tagged = ev.classify_messages(topic, fields=("response", "timestamp"), geo=False)
     events = ev.with_event_time(ev.events_of(tagged, ("response", "timestamp"), geo=False))
+    return [metrics_from_events(events, out_dir, f"{checkpoint_dir}/metrics", delay, available_now),
+            start(_quarantined(tagged, events), f"{checkpoint_dir}/quarantine", "append",
+                  lambda batch, batch_id: write_batch(batch, f"{out_dir}/quarantine", batch_id), available_now)]
+
+
+def _quarantined(tagged: DataFrame, events: DataFrame) -> DataFrame:
+    bad = ev.rejects_of(tagged).withColumn("event_ts", F.lit(None).cast("timestamp"))
+    untimed = events.filter(F.col("event_ts").isNull()).select(
+        "partition", "offset", F.col("timestamp").alias("value"), F.lit("bad_time").alias("reason"), "event_ts")
+    return bad.unionByName(untimed)
+
+
+def metrics_from_events(events: DataFrame, out_dir: str, checkpoint: str, delay: str = METRIC_DELAY,
+                        available_now: bool = True):
+    """The metrics query over a stream of events with ``response`` and ``event_ts``.
+
+    Append mode emits each window once; ``foreachBatch`` adds the running
+    total carried from the previous batch and writes rows, carry and index
+    documents under the batch id.
+    """
     timed = events.filter(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
     counts = status_counts(timed, "event_ts", METRIC_WINDOW)
     store = BulkFolderStore(f"{out_dir}/index")
@@ -56,15 +76,58 @@ def http_metrics_stream(topic: DataFrame, out_dir: str, checkpoint_dir: str, del
         rows.unpersist()
         batch.unpersist()
 
-    def reject(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/quarantine", batch_id)
+    return start(counts, checkpoint, "append", emit, available_now)
 
-    bad = ev.rejects_of(tagged).withColumn("event_ts", F.lit(None).cast("timestamp"))
-    untimed = events.filter(F.col("event_ts").isNull()).select(
-        "partition", "offset", F.col("timestamp").alias("value"), F.lit("bad_time").alias("reason"),
-        "event_ts")
-    return [start(counts, f"{checkpoint_dir}/metrics", "append", emit, available_now),
-            start(bad.unionByName(untimed), f"{checkpoint_dir}/quarantine", "append", reject, available_now)]
+
+EVENT_SCHEMA = ("partition int, offset bigint, clientip string, response string, timestamp string, "
+                "geoip struct<country_code2:string,continent_code:string,ip:string,latitude:double,"
+                "country_code3:string,location:struct<lon:double,lat:double>,longitude:double,"
+                "country_name:string,timezone:string>, event_ts timestamp")
+
+
+def decode_stream(topic: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Decode the topic once: events to ``out_dir/events``, rejects and unreadable times to ``out_dir/quarantine``."""
+    fields = ("clientip", "response", "timestamp")
+    tagged = ev.classify_messages(topic, fields=fields, geo=True)
+    events = ev.with_event_time(ev.events_of(tagged, fields, geo=True))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/events", batch_id)
+
+    return [start(events, f"{checkpoint_dir}/decode", "append", emit, available_now),
+            start(_quarantined(tagged, events), f"{checkpoint_dir}/quarantine", "append",
+                  lambda batch, batch_id: write_batch(batch, f"{out_dir}/quarantine", batch_id), available_now)]
+
+
+def branch_streams(spark: SparkSession, out_dir: str, checkpoint_dir: str, delay: str = METRIC_DELAY,
+                   available_now: bool = True) -> list:
+    """The metrics and alert branches, each reading the decoded events as a stream with its own checkpoint."""
+    def events():
+        return spark.readStream.schema(EVENT_SCHEMA).parquet(f"{out_dir}/events").drop("batch")
+
+    alerts = bad_clients_of(events())
+    store = BulkFolderStore(f"{out_dir}/alerts-index")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        store.write(alert_documents(batch), batch_id)
+        write_batch(batch, f"{out_dir}/alerts", batch_id)
+
+    return [metrics_from_events(events(), f"{out_dir}/metrics-branch", f"{checkpoint_dir}/metrics", delay,
+                                available_now),
+            start(alerts, f"{checkpoint_dir}/alerts", "append", emit, available_now)]
+
+
+def fan_out_stream_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows written so far per branch: 'metrics', 'alerts' and 'rejects'."""
+    def count(path: str, label: str) -> DataFrame:
+        df = batches(spark, path)
+        n = F.count(F.lit(1)) if df is not None else F.lit(0).cast("bigint")
+        base = df if df is not None else spark.range(1)
+        return base.agg(n.alias("row_count")).select(F.lit(label).alias("branch"), "row_count")
+
+    return (count(f"{out_dir}/metrics-branch/metrics", "metrics")
+            .unionByName(count(f"{out_dir}/alerts", "alerts"))
+            .unionByName(count(f"{out_dir}/quarantine", "rejects")))
 
 
 def http_metrics_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
