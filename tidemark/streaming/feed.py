@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import utf16_length
 from tidemark.plans.feed import RELAY_KEY, decoded
 from tidemark.sinks.console import console_sink
-from tidemark.sinks.topic import as_messages, write_topic
-from tidemark.streaming.common import latest_per_key, run_to_end, start, write_batch
+from tidemark.sinks.topic import as_messages
+from tidemark.streaming.common import latest_per_key, start, write_batch
 
 DIGEST_WINDOW = "5 seconds"
 # The 500 ms allowed lateness plus a skew allowance: Spark keeps one
@@ -105,15 +105,3 @@ def record_digest_stream(topic: DataFrame, out_dir: str, checkpoint_dir: str, de
 def record_digest_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The last printed line per window."""
     return latest_per_key(spark, f"{out_dir}/prints", ["window_start"]).select("window_start", "window_end", "line")
-
-
-def topic_of(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/topic")
-
-
-def write_relay_topic(df: DataFrame, path: str) -> None:
-    write_topic(as_messages(df, F.col("value"), key=F.lit(RELAY_KEY)), path)
-
-
-def finish(query) -> None:
-    run_to_end(query)

@@ -19,8 +19,7 @@ from tidemark.plans.weblogs import (
     ALERT_FIELDS, METRIC_NAMES, METRIC_WINDOW, alert_documents, bad_clients_of, metric_documents,
 )
 from tidemark.sinks.index import BulkFolderStore
-from tidemark.sinks.tables import read_if_exists
-from tidemark.streaming.common import batches, previous_value, run_to_end, start, write_batch
+from tidemark.streaming.common import batches, previous_value, start, write_batch
 
 # Extra delay of the stream's watermark: Spark keeps one watermark for all
 # partitions, so windows stay open long enough for the slowest partition.
@@ -156,12 +155,3 @@ def bad_clients_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
     pos = F.split(F.col("doc_id"), "-")
     return parsed.select(pos[0].cast("int").alias("partition"), pos[1].cast("bigint").alias("offset"),
                          "s.ip", "s.location", "s.timestamp")
-
-
-def run_all(queries: list) -> None:
-    for q in queries:
-        run_to_end(q)
-
-
-def stored(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_if_exists(spark, path)
