@@ -75,9 +75,12 @@ def alert_documents(alerts: DataFrame) -> DataFrame:
                              ["ip", "location", "timestamp"], keep=["partition", "offset"])
 
 
-def _timed_events(spark: SparkSession, data_dir: str, fields=("response", "timestamp"), geo=False) -> DataFrame:
-    events = ev.decode_log_events(messages(spark, data_dir), fields=fields, geo=geo)
-    return ev.log_event_time(events)
+def _timed_events(spark: SparkSession, data_dir: str, fields=("response", "timestamp"), geo=False,
+                  stored: bool = False) -> DataFrame:
+    """Decoded events with a readable time.  ``stored`` writes the narrow result once for jobs that
+    read it twice (the lateness rules derive a small table from the rows and join it back)."""
+    events = ev.log_event_time(ev.decode_log_events(messages(spark, data_dir), fields=fields, geo=geo))
+    return materialize(events, "timed-events") if stored else events
 
 
 def _decoded_once(spark: SparkSession, data_dir: str, fields, geo: bool, label: str) -> DataFrame:
@@ -230,7 +233,7 @@ def log_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ascending_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each timed event on time or dropped under a zero-delay watermark per partition (30 s windows)."""
-    timed = _timed_events(spark, data_dir, fields=("timestamp",))
+    timed = _timed_events(spark, data_dir, fields=("timestamp",), stored=True)
     labelled = lateness_labels(timed, "partition", "offset", "event_ts", METRIC_WINDOW_US, 0)
     return labelled.select("partition", "offset", "event_ts", "window_end", "label")
 
@@ -241,7 +244,7 @@ def late_data_report(spark: SparkSession, data_dir: str, grace_us: int = 60 * SE
     Uses the exact running maximum of earlier event times per partition,
     computed in bounded position ranges so a hot partition spreads over tasks.
     """
-    timed = _timed_events(spark, data_dir, fields=("timestamp",))
+    timed = _timed_events(spark, data_dir, fields=("timestamp",), stored=True)
     withmax = prefix_max_before(timed, "partition", "offset", "event_ts", out="_m")
     m = F.unix_micros(F.col("_m"))
     us = F.unix_micros(F.col("event_ts"))
