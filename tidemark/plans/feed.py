@@ -14,7 +14,7 @@ from tidemark.operators.concat import ordered_concat
 from tidemark.operators.filters import non_empty_filter
 from tidemark.operators.lateness import DROPPED, lateness_labels
 from tidemark.plans.common import SECOND_US, load
-from tidemark.session import scratch_path
+from tidemark.session import materialize, scratch_path
 from tidemark.sinks.console import console_sink
 from tidemark.sinks.topic import topic_string_sink as publish_strings
 from tidemark.sources import topics
@@ -101,21 +101,21 @@ def topic_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 5 s window, ``key:value`` digest lines, also printed to the console."""
-    out = record_digest_of(feed(spark, data_dir))
+    out = materialize(record_digest_of(feed(spark, data_dir)), "record-digest")
     console_sink(out)
     return out
 
 
 def keyed_record_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device key and 5 s window, the values in arrival order, also printed to the console."""
-    out = keyed_record_digest_of(feed(spark, data_dir))
+    out = materialize(keyed_record_digest_of(feed(spark, data_dir)), "keyed-record-digest")
     console_sink(out)
     return out
 
 
 def value_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per 5 s window holding all values in arrival order, published under key myKey."""
-    out = value_relay_of(feed(spark, data_dir))
+    out = materialize(value_relay_of(feed(spark, data_dir)), "value-relay")
     publish_strings(out, scratch_path(spark, "topic-relay"), key=RELAY_KEY)
     return out
 
@@ -135,7 +135,7 @@ def length_signature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signature_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length signatures with 500 ms allowed lateness, published under key myKey."""
-    out = signature_relay_of(feed(spark, data_dir))
+    out = materialize(signature_relay_of(feed(spark, data_dir)), "signature-relay")
     publish_strings(out, scratch_path(spark, "topic-signatures"), key=RELAY_KEY, value="signature")
     return out
 
