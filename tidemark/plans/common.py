@@ -32,7 +32,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no RDD view (for example a Spark Connect session): leave the input as read
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)

@@ -47,8 +47,16 @@ def work_root(spark: SparkSession) -> str:
     ``setCheckpointDir``).  Only a local-mode session without either gets a
     fresh folder of its own; a cluster session must name a shared folder.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a Spark Connect session: only the configured folder is known
+    if sc is None:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured.rstrip("/")
+    root = sc.getCheckpointDir() or configured
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
