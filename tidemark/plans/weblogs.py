@@ -133,19 +133,23 @@ def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_running_total(counts).select("window_start", "window_end", "requests", "total_requests")
 
 
-def http_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def http_metrics(spark: SparkSession, data_dir: str, on_error: str = "quarantine") -> DataFrame:
     """The metrics branch as a job.
 
     Decodes the topic, quarantines undecodable messages (with partition and
     offset) and events without a readable time, computes the metrics, and
     writes them as documents of index 'metric', type 'data', whose ids come
     from window and metric name, so a re-run replaces rather than duplicates.
+    ``on_error`` decides what an unreadable event time does: 'quarantine'
+    (left out), 'now' (stamped with the current time, then usually dropped
+    as late) or 'fail'.
     """
     decoded = _decoded_once(spark, data_dir, ("response", "timestamp"), False, "decoded-metrics")
-    quarantine(ev.rejects_of(decoded), "log-messages")
     events = ev.events_of(decoded, ("response", "timestamp"), geo=False)
-    quarantine(ev.untimed_events(events), "event-time")
-    metrics = materialize(http_metrics_of(ev.log_event_time(events)), "http-metrics")
+    untimed = ev.untimed_events(events).select("partition", "offset", F.col("timestamp").alias("value"),
+                                               F.lit("bad_time").alias("reason"))
+    quarantine(ev.rejects_of(decoded).unionByName(untimed), "log-messages")
+    metrics = materialize(http_metrics_of(ev.log_event_time(events, on_error=on_error)), "http-metrics")
     BulkFolderStore(scratch_path(spark, "index-metric")).write(metric_documents(metrics), batch_id=0)
     return metrics
 
