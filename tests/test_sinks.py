@@ -106,3 +106,20 @@ def test_bulk_response_errors_are_raised(monkeypatch):
     ok = {"errors": False, "items": []}
     monkeypatch.setattr(idx.urllib.request, "urlopen", lambda req, timeout: Reply(js.dumps(ok).encode()))
     idx._post_bulk("http://store/_bulk", ['{"index":{}}\n{}'], 1.0)
+
+
+def test_landing_skips_stored_positions(spark):
+    import datetime as dt
+    from tidemark.plans.weblogs import land_log_events
+    # Made-up decoded events: one unreadable time lands in the null-hour partition.
+    rows = [(0, i, "12.0.0.1", "200", "/", t) for i, t in enumerate(
+        ["01/Jan/2024:00:00:05 +0000", "01/Jan/2024:01:00:05 +0000", "bad", "01/Jan/2024:01:30:00 +0000"])]
+    events = spark.createDataFrame(rows, "partition int, offset bigint, clientip string, response string, "
+                                         "request string, timestamp string")
+    path = scratch_path(spark, "t-landing")
+    land_log_events(events.filter("offset < 2"), path)
+    land_log_events(events, path)
+    landed = land_log_events(events, path)
+    got = sorted((r.offset, r.event_hour) for r in landed.collect())
+    assert got == [(0, dt.datetime(2024, 1, 1, 0)), (1, dt.datetime(2024, 1, 1, 1)), (2, None),
+                   (3, dt.datetime(2024, 1, 1, 1))]

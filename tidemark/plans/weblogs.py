@@ -298,7 +298,7 @@ def land_log_events(events: DataFrame, table_path: str) -> DataFrame:
     rows = events.select("partition", "offset", "clientip", "response", "request", "timestamp",
                          parse_log_time(F.col("timestamp")).alias("event_ts"))
     rows = rows.withColumn("event_hour", F.date_trunc("hour", F.col("event_ts")))
-    landed = store.add_new(rows, partition_by=["event_hour"])
+    landed = store.add_new(rows, partition_by=["event_hour"], prune_on="event_hour")
     return landed.withColumn("event_hour", F.col("event_hour").cast("timestamp"))
 
 

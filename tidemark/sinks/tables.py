@@ -71,10 +71,21 @@ class AppendOnlyKeyedTable:
     def read(self, spark: SparkSession) -> DataFrame | None:
         return read_if_exists(spark, self.path)
 
-    def add_new(self, incoming: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Append the rows whose key is not stored yet; returns the table afterwards."""
+    def add_new(self, incoming: DataFrame, partition_by: Sequence[str] = (), prune_on: str | None = None) -> DataFrame:
+        """Append the rows whose key is not stored yet; returns the table afterwards.
+
+        With ``prune_on`` (a partition column that a key always maps to the
+        same value of), only the stored partitions holding values present in
+        ``incoming`` are read for the key check.
+        """
         spark = incoming.sparkSession
         existing = self.read(spark)
+        if existing is not None and prune_on:
+            values = [r[0] for r in incoming.select(prune_on).distinct().collect()]
+            present = F.col(prune_on).isin([v for v in values if v is not None])
+            if any(v is None for v in values):
+                present = present | F.col(prune_on).isNull()
+            existing = existing.filter(present)
         new = incoming if existing is None else incoming.join(existing.select(*self.keys), self.keys, "left_anti")
         writer = new.write.mode("append")
         if partition_by:
