@@ -1,5 +1,8 @@
 """Physical plans stay JVM-side: no Python UDFs, nested-loop joins or cartesian products."""
 
+import contextlib
+import io
+
 import pytest
 
 from tidemark.operators import events as ev
@@ -10,7 +13,10 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "C
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()
 
 
 def frames(spark, d):
@@ -47,5 +53,4 @@ def test_geo_join_is_hash_join_and_scans_are_pruned(spark, small_dir):
     text = plan_text(accesslogs.geo_enrich(spark, small_dir))
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
     decode = plan_text(weblogs.http_metrics_from_messages(weblogs.messages(spark, small_dir)))
-    assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in decode.replace("\n", " ") or \
-        "value:binary" in decode
+    assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in decode
