@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Access-log time text: one- or two-digit day, English month abbreviation,
-# four-digit year, 24-hour time and a numeric offset, e.g. 03/Mar/2025:01:02:05 +0100.
-LOG_TIME_PATTERN = "d/MMM/yyyy:HH:mm:ss Z"
+from tidemark.defaults import LOG_TIME_PATTERN
 
 
 def parse_log_time(text: Column) -> Column:

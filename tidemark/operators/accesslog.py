@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.defaults import ACCESS_LOG_PATTERN
 from tidemark.operators.common import with_columns_once
 from tidemark.schemas import ACCESS_LOG_FIELDS
 
-# Combined log format, matched from the start of the line (Java regular expression):
-# ip ident auth [time] "verb request HTTP/version" status bytes "referrer" "agent".
-# Groups 1-11 are the fields of ACCESS_LOG_FIELDS; text after the match is ignored.
-ACCESS_LOG_PATTERN = (
-    r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(?:(\w+) (\S+)(?: HTTP/([\d.]+))?|[^"]*)" '
-    r'(\d+) (?:(\d+)|-) ("(?:[^"\\]|\\.)*+") ("(?:[^"\\]|\\.)*+")'
-)
+# Groups 1-11 of the combined-format pattern are the fields of ACCESS_LOG_FIELDS;
+# text after the match is ignored.
 
 
 def _matches(message: str = "message"):

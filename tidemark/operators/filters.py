@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default blacklist: a regular expression matched against the whole client
-# address.  The dot is a wildcard, so it covers 12.x and also 120.x-129.x.
-BLACKLIST_PATTERN = "12.*"
+from tidemark.defaults import BLACKLIST_PATTERN
+
+# The default blacklist's dot is a wildcard: it covers 12.x and also 120.x-129.x.
 
 
 def status_class_filter(logs: DataFrame, prefix: str = "4", response: str = "response") -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.defaults import SEVERITY_BOUNDS, SEVERITY_WINDOW
 from tidemark.operators.filters import threshold_filter
 from tidemark.operators.joins import join_small
 from tidemark.operators.windows import tumbling
@@ -72,11 +73,9 @@ def metric_rows(wide: DataFrame, names: Sequence[str], ids: Sequence[str] = ("wi
                        F.col("metric_value").cast("bigint").alias("metric_value"))
 
 
-# Severity bands for usage samples: [minimum, major) minor, [major, critical) major, critical and above.
-SEVERITY_BOUNDS = (70, 80, 90)
 
 
-def severity_counts(samples: DataFrame, ts: str = "received_at", size: str = "1 minute",
+def severity_counts(samples: DataFrame, ts: str = "received_at", size: str = SEVERITY_WINDOW,
                     bounds: tuple[int, int, int] = SEVERITY_BOUNDS, name: str = "metric_name",
                     value: str = "metric_value") -> DataFrame:
     """Per metric name and window: minor, major and critical sample counts.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.defaults import ALLOWED_LATENESS_MS, RELAY_KEY
 from tidemark.functions import utf16_length, utf8_text
 from tidemark.operators.concat import ordered_concat
 from tidemark.operators.filters import non_empty_filter
@@ -20,9 +21,8 @@ from tidemark.sinks.topic import topic_string_sink as publish_strings
 from tidemark.sources import topics
 
 DIGEST_WINDOW_US = 5 * SECOND_US
-LATENESS_US = 500_000
+LATENESS_US = ALLOWED_LATENESS_MS * 1000
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
-RELAY_KEY = "myKey"
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.defaults import ALERT_INDEX as DEFAULT_ALERT_INDEX
+from tidemark.defaults import METRIC_INDEX as DEFAULT_METRIC_INDEX
+from tidemark.defaults import METRIC_NAMES as DEFAULT_METRIC_NAMES
+from tidemark.defaults import METRIC_WINDOW
 from tidemark.functions import parse_log_time
 from tidemark.operators import events as ev
 from tidemark.operators.filters import alert_payload, blacklist_filter, status_class_filter
@@ -29,11 +33,10 @@ from tidemark.sinks.index import position_id, window_metric_id
 from tidemark.sinks.tables import AppendOnlyKeyedTable
 from tidemark.sources import topics
 
-METRIC_WINDOW = "30 seconds"
 METRIC_WINDOW_US = 30 * SECOND_US
-METRIC_NAMES = ["client_errors", "server_errors", "total_requests"]
-METRIC_INDEX, METRIC_TYPE = "metric", "data"
-ALERT_INDEX, ALERT_TYPE = "bad-client", "_doc"
+METRIC_NAMES = list(DEFAULT_METRIC_NAMES)
+METRIC_INDEX, METRIC_TYPE = DEFAULT_METRIC_INDEX
+ALERT_INDEX, ALERT_TYPE = DEFAULT_ALERT_INDEX
 ALERT_FIELDS = ("clientip", "response", "timestamp")
 
 

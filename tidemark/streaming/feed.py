@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.defaults import DIGEST_WINDOW
 from tidemark.functions import utf16_length
 from tidemark.plans.feed import RELAY_KEY, decoded
 from tidemark.sinks.console import console_sink
 from tidemark.sinks.topic import as_messages
 from tidemark.streaming.common import latest_per_key, start, write_batch
 
-DIGEST_WINDOW = "5 seconds"
 # The 500 ms allowed lateness plus a skew allowance: Spark keeps one
 # watermark for all partitions, so a partition that runs behind the others
 # still has its windows open.
