@@ -100,3 +100,64 @@ def test_fan_out_decodes_once_and_branches_resume(spark):
     got = {(r.window_start, r.metric_name): r.metric_value
            for r in spark.read.parquet(f"{out}/metrics-branch/metrics").collect()}
     assert got == {(r.window_start, r.metric_name): r.metric_value for r in want_metrics.collect()}
+
+
+def test_log_ingest_stream_reads_each_file_once(spark):
+    import os
+    from tidemark.plans.accesslogs import published_events
+    from tidemark.streaming.ingest import log_ingest_stream
+    root = scratch_path(spark, "l-root").removeprefix("file:")
+    out, cp = scratch_path(spark, "l-out"), scratch_path(spark, "l-cp")
+    ranges = spark.createDataFrame([(167772160, 167837695, "AA", "AAA", "Alpha", "EU", "Etc/GMT", 1.0, 2.0)],
+                                   "ip_lo bigint, ip_hi bigint, country_code2 string, country_code3 string, "
+                                   "country_name string, continent_code string, timezone string, latitude double, "
+                                   "longitude double")
+
+    def write(host, name, lines):
+        folder = f"{root}/srv/{host}"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as handle:
+            handle.write("".join(line + "\n" for line in lines))
+
+    # Made-up access-log lines, one of them not in combined format.
+    line = '10.0.0.{} - - [01/Jan/2024:00:00:0{} +0000] "GET /x HTTP/1.1" 200 5 "-" "agent"'
+    write("web1", "access_log_1.log", [line.format(1, 1), "junk"])
+    run_to_end(log_ingest_stream(spark, root, ranges, out, cp))
+    write("web2", "access_log_2.log", [line.format(2, 2), line.format(3, 3)])
+    run_to_end(log_ingest_stream(spark, root, ranges, out, cp))
+    run_to_end(log_ingest_stream(spark, root, ranges, out, cp))
+    events = published_events(spark, f"{out}/topic").collect()
+    assert sorted((e.clientip, e.host, e.path) for e in events) == [
+        ("10.0.0.1", "web1", "/srv/web1/access_log_1.log"), ("10.0.0.2", "web2", "/srv/web2/access_log_2.log"),
+        ("10.0.0.3", "web2", "/srv/web2/access_log_2.log")]
+    assert all(e.geoip.country_code2 == "AA" for e in events)
+    assert [r.message for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["junk"]
+
+
+def test_feed_and_usage_streams_equal_batch(spark):
+    from tidemark.plans.feed import record_digest_of, value_relay_of
+    from tidemark.plans.usage import usage_severity_of
+    from tidemark.streaming.usage import usage_severity_stream, usage_severity_stream_result
+    # Made-up counter records in time order, two files, plus a far-future record that closes the windows.
+    recs = [(bytearray(f"k{i % 3}".encode()), bytearray(f"[{i}]".encode()) if i % 7 else None, "t", i % 2, i,
+             BASE + dt.timedelta(milliseconds=700 * i), 0) for i in range(60)]
+    src, out, cp = scratch_path(spark, "v-src"), scratch_path(spark, "v-out"), scratch_path(spark, "v-cp")
+    write_file(spark, recs[:30], f"{src}/a")
+    write_file(spark, recs[30:], f"{src}/b")
+    write_file(spark, [(None, bytearray(b"[end]"), "t", 0, 999, BASE + dt.timedelta(days=1), 0)], f"{src}/c")
+    reader = lambda: spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    run_to_end(sfeed.value_relay_stream(reader(), out, cp))
+    run_to_end(sfeed.record_digest_stream(reader(), f"{out}/d", f"{cp}/d"))
+    batch = spark.createDataFrame(recs, TOPIC)
+    assert sorted(sfeed.value_relay_stream_result(spark, out).collect()) == sorted(value_relay_of(batch).collect())
+    digest = record_digest_of(batch).select("window_start", "window_end", "line")
+    got = sfeed.record_digest_stream_result(spark, f"{out}/d").filter(F.col("window_start") < F.lit(BASE + dt.timedelta(hours=1)))
+    assert sorted(got.collect()) == sorted(digest.collect())
+    samples = [("cpu_usage", 60 + (i * 7) % 40, BASE + dt.timedelta(seconds=20 * i)) for i in range(30)]
+    sdf = spark.createDataFrame(samples, "metric_name string, metric_value bigint, received_at timestamp")
+    s_src, s_out, s_cp = scratch_path(spark, "u-src"), scratch_path(spark, "u-out"), scratch_path(spark, "u-cp")
+    sdf.filter(F.col("received_at") < F.lit(BASE + dt.timedelta(minutes=5))).coalesce(1).write.parquet(f"{s_src}/a")
+    sdf.filter(F.col("received_at") >= F.lit(BASE + dt.timedelta(minutes=5))).coalesce(1).write.parquet(f"{s_src}/b")
+    stream = spark.readStream.schema(sdf.schema).option("maxFilesPerTrigger", 1).parquet(f"{s_src}/*")
+    run_to_end(usage_severity_stream(stream, s_out, s_cp))
+    assert sorted(usage_severity_stream_result(spark, s_out).collect()) == sorted(usage_severity_of(sdf).collect())
