@@ -24,6 +24,7 @@ from tidemark.operators import events as ev
 from tidemark.operators.filters import alert_payload, blacklist_filter, status_class_filter
 from tidemark.operators.lateness import ON_TIME, lateness_labels, prefix_max_before
 from tidemark.operators.metrics import metric_rows, stamp_metrics
+from tidemark.operators.trailing import trailing_stats
 from tidemark.operators.metrics import running_total as add_running_total
 from tidemark.operators.metrics import status_counts as window_status_counts
 from tidemark.plans.common import SECOND_US, load, quarantine, spread
@@ -326,19 +327,21 @@ def error_spikes_of(counts: DataFrame, history: int = 20, threshold: float = 4.0
     held events: their mean and standard deviation per counter.  A window's
     score per counter is its z-score against that baseline (null while fewer
     than ``min_history`` windows of history exist or the history does not vary); the
-    window is a spike when either score reaches ``threshold``.  The ordered
-    frame runs over one row per window, never over raw events.
+    window is a spike when either score reaches ``threshold``.  The trailing
+    frame is evaluated in blocks of windows (see ``trailing_stats``), never
+    over raw events and never in one task.
     """
-    trailing = Window.orderBy("window_start").rowsBetween(-history, -1)
-    out = counts
-    for c in ("client_errors", "server_errors"):
-        mean, std = F.avg(c).over(trailing), F.stddev_samp(c).over(trailing)
-        depth = F.count(F.lit(1)).over(trailing)
+    counters = ("client_errors", "server_errors")
+    out = trailing_stats(counts, "window_start", counters, history)
+    for c in counters:
+        mean, std = F.col(f"{c}_mean"), F.col(f"{c}_std")
         out = (out.withColumn(f"{c}_baseline", mean)
-               .withColumn(f"{c}_score", F.when((depth >= min_history) & (std > 0), (F.col(c) - mean) / std)))
+               .withColumn(f"{c}_score", F.when((F.col("_depth") >= min_history) & (std > 0),
+                                                (F.col(c) - mean) / std)))
     spike = (F.coalesce(F.col("client_errors_score") >= threshold, F.lit(False))
              | F.coalesce(F.col("server_errors_score") >= threshold, F.lit(False)))
-    return out.withColumn("is_spike", spike)
+    return (out.withColumn("is_spike", spike)
+            .drop(*[f"{c}_{s}" for c in counters for s in ("mean", "std")], "_depth"))
 
 
 def error_spike_detection(spark: SparkSession, data_dir: str, history: int = 20,
