@@ -433,3 +433,22 @@ FROM (SELECT p.*, g.continent_code FROM (SELECT *, {IPV4_NUMBER_SQL} AS ipnum FR
       LEFT JOIN geo_ranges g ON p.ipnum BETWEEN g.ip_lo AND g.ip_hi)
 GROUP BY ALL
 """
+
+
+def host_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web host and hour of event time: requests, 4xx, 5xx and response bytes served."""
+    rows = timed(parsed(spark, data_dir))
+    return (rows.groupBy("host", F.window("event_ts", "1 hour").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(starts_with("response", "4")).alias("client_errors"),
+                 F.count_if(starts_with("response", "5")).alias("server_errors"),
+                 F.sum(F.col("bytes").try_cast("bigint")).alias("bytes_total")))
+
+
+HOST_STATUS_COUNTS_SQL = f"""
+SELECT host, {window_start_sql('event_ts', 3_600_000_000)} AS window_start, count(*) AS requests,
+       count(*) FILTER (WHERE starts_with(response, '4')) AS client_errors,
+       count(*) FILTER (WHERE starts_with(response, '5')) AS server_errors,
+       sum(TRY_CAST(bytes AS BIGINT)) AS bytes_total
+FROM ({TIMED_LINES_SQL}) GROUP BY ALL
+"""

@@ -240,3 +240,27 @@ FROM (SELECT key, count(*) FILTER (WHERE counter) AS records, count(DISTINCT n)
             FROM ({_DECODED_SQL}) WHERE key IS NOT NULL)
       GROUP BY key)
 """
+
+
+def feed_key_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device key: records, and how many the 500 ms allowed-lateness rule keeps on time, revises late or drops.
+
+    Labels are judged per topic partition in offset order over all records;
+    records with a null key form one group.
+    """
+    recs = feed(spark, data_dir)
+    labelled = lateness_labels(recs, "partition", "offset", "timestamp", DIGEST_WINDOW_US, LATENESS_US)
+    return (labelled.groupBy(utf8_text(F.col("key")).alias("key"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(F.col("label") == "on_time").alias("on_time"),
+                 F.count_if(F.col("label") == "late").alias("late"),
+                 F.count_if(F.col("label") == DROPPED).alias("dropped")))
+
+
+FEED_KEY_LATENESS_SQL = f"""
+SELECT key, count(*) AS records,
+       count(*) FILTER (WHERE m IS NULL OR m < e) AS on_time,
+       count(*) FILTER (WHERE m >= e AND m < e + 500000) AS late,
+       count(*) FILTER (WHERE m >= e + 500000) AS dropped
+FROM ({_PRIOR_SQL.format(rows=_DECODED_SQL)}) GROUP BY key
+"""
