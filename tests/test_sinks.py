@@ -123,3 +123,15 @@ def test_landing_skips_stored_positions(spark):
     got = sorted((r.offset, r.event_hour) for r in landed.collect())
     assert got == [(0, dt.datetime(2024, 1, 1, 0)), (1, dt.datetime(2024, 1, 1, 1)), (2, None),
                    (3, dt.datetime(2024, 1, 1, 1))]
+
+
+def test_message_id_header_is_stable(spark):
+    import datetime as dt
+    from tidemark.sinks.topic import as_messages, window_message_id
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 5), "k1", "[1]")],
+                               "window_start timestamp, key string, value string")
+    first = as_messages(df, F.col("value"), message_id=window_message_id("key")).first()
+    again = as_messages(df, F.col("value"), message_id=window_message_id("key")).first()
+    assert first.headers[0].key == "id"
+    assert bytes(first.headers[0].value).decode() == "2024-01-01T00:00:05.000000Z/k1"
+    assert first.headers == again.headers

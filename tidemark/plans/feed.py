@@ -18,6 +18,7 @@ from tidemark.plans.common import SECOND_US, load
 from tidemark.session import materialize, scratch_path
 from tidemark.sinks.console import console_sink
 from tidemark.sinks.topic import topic_string_sink as publish_strings
+from tidemark.sinks.topic import window_message_id
 from tidemark.sources import topics
 
 DIGEST_WINDOW_US = 5 * SECOND_US
@@ -116,7 +117,7 @@ def keyed_record_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per 5 s window holding all values in arrival order, published under key myKey."""
     out = materialize(value_relay_of(feed(spark, data_dir)), "value-relay")
-    publish_strings(out, scratch_path(spark, "topic-relay"), key=RELAY_KEY)
+    publish_strings(out, scratch_path(spark, "topic-relay"), key=RELAY_KEY, message_id=window_message_id())
     return out
 
 
@@ -136,7 +137,8 @@ def length_signature(spark: SparkSession, data_dir: str) -> DataFrame:
 def signature_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length signatures with 500 ms allowed lateness, published under key myKey."""
     out = materialize(signature_relay_of(feed(spark, data_dir)), "signature-relay")
-    publish_strings(out, scratch_path(spark, "topic-signatures"), key=RELAY_KEY, value="signature")
+    publish_strings(out, scratch_path(spark, "topic-signatures"), key=RELAY_KEY, value="signature",
+                    message_id=window_message_id("key"))
     return out
 
 

@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def as_messages(df: DataFrame, value: Column, key: Column | None = None, topic: str = "out") -> DataFrame:
+def as_messages(df: DataFrame, value: Column, key: Column | None = None, topic: str = "out",
+                message_id: Column | None = None) -> DataFrame:
     """Rows -> Kafka-shaped messages with UTF-8 ``key`` and ``value``.
 
     Each task becomes one partition of a file-backed topic and numbers its rows
     0, 1, 2, ... as offsets, so no shuffle is needed and the numbering is the
-    same on every run over the same input splits.
+    same on every run over the same input splits.  With ``message_id`` each
+    message carries an ``id`` header that is the same on every run, so a
+    consumer can drop copies that an at-least-once producer sent twice.
     """
     rid = F.monotonically_increasing_id()
     k = F.lit(None).cast("binary") if key is None else F.encode(key, "UTF-8")
-    return df.select(
+    cols = [
         k.alias("key"), F.encode(value, "UTF-8").alias("value"), F.lit(topic).alias("topic"),
         F.shiftright(rid, _ROW_BITS).cast("int").alias("partition"),
         rid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    ]
+    if message_id is not None:
+        header = F.struct(F.lit("id").alias("key"), F.encode(message_id, "UTF-8").alias("value"))
+        cols.append(F.array(header).alias("headers"))
+    return df.select(*cols)
 
 
 def write_topic(messages: DataFrame, path: str, mode: str = "append") -> None:
@@ -36,9 +44,15 @@ def topic_json_sink(df: DataFrame, path: str, topic: str = "weblogs") -> None:
 
 
 def topic_string_sink(df: DataFrame, path: str, key: str = "myKey", value: str = "value",
-                      topic: str = "out") -> None:
-    """Publish result strings under a constant key."""
-    write_topic(as_messages(df, F.col(value), key=F.lit(key), topic=topic), path)
+                      topic: str = "out", message_id: Column | None = None) -> None:
+    """Publish result strings under a constant key (optionally with a deterministic id header)."""
+    write_topic(as_messages(df, F.col(value), key=F.lit(key), topic=topic, message_id=message_id), path)
+
+
+def window_message_id(*parts: str) -> Column:
+    """A message id from a window start and further columns, e.g. '2025-03-03T00:00:05.000000Z/k1'."""
+    stamp = F.date_format(F.col("window_start"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.concat_ws("/", stamp, *[F.col(p).cast("string") for p in parts])
 
 
 def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
