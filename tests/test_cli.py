@@ -13,3 +13,12 @@ def test_jobs_are_discovered():
 def test_run_prints_count(spark, small_dir, capsys):
     main(["run", "severity_counts", "--data", small_dir])
     assert capsys.readouterr().out.strip().endswith("rows")
+
+
+def test_stream_command_runs_available_now(spark, data_root):
+    from pyspark.sql import functions as F
+    from tidemark.session import scratch_path
+    topic, out, cp = scratch_path(spark, "c-topic"), scratch_path(spark, "c-out"), scratch_path(spark, "c-cp")
+    spark.read.parquet(f"{data_root}/sf0.001/feed_records.parquet").write.parquet(topic)
+    main(["stream", "signature_relay", "--topic", topic, "--out", out, "--checkpoint", cp, "--available-now"])
+    assert spark.read.parquet(f"{out}/revisions").filter(F.col("signature").isNotNull()).count() > 0

@@ -3,6 +3,7 @@
     python -m tidemark list
     python -m tidemark run http_metrics --data /data/tables --out /data/out/http_metrics
     python -m tidemark run top_error_clients --data /data/tables --show 20
+    python -m tidemark stream http_metrics --topic /data/topics/weblogs --out /data/out/m --checkpoint /data/cp/m
 """
 
 from __future__ import annotations
@@ -12,6 +13,20 @@ import inspect
 
 from tidemark.plans import accesslogs, clients, feed, quality, usage, weblogs
 from tidemark.session import build_session
+from tidemark.sources.topics import read_kafka, read_topic_stream
+from tidemark.streaming import feed as stream_feed
+from tidemark.streaming import usage as stream_usage
+from tidemark.streaming import weblogs as stream_weblogs
+
+# Streaming jobs over a topic: name -> function(topic, out_dir, checkpoint_dir, available_now=...).
+TOPIC_STREAMS = {
+    "http_metrics": stream_weblogs.http_metrics_stream,
+    "bad_clients": stream_weblogs.bad_clients_stream,
+    "decode": stream_weblogs.decode_stream,
+    "signature_relay": stream_feed.signature_relay_stream,
+    "value_relay": stream_feed.value_relay_stream,
+    "record_digest": stream_feed.record_digest_stream,
+}
 
 _MODULES = (weblogs, accesslogs, feed, usage, clients, quality)
 
@@ -39,7 +54,19 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
+    stream = sub.add_parser("stream", help="start a streaming job")
+    stream.add_argument("job", choices=sorted([*TOPIC_STREAMS, "usage_severity"]))
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="folder of Parquet files in Kafka's row shape (or of samples)")
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a live Kafka topic")
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    stream.add_argument("--master")
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        run_stream(args)
+        return
     available = jobs()
     if args.command == "list":
         for name in sorted(available):
@@ -58,5 +85,22 @@ def main(argv: list[str] | None = None) -> None:
         print(result.count(), "rows")
 
 
+def run_stream(args) -> None:
+    """Start a streaming job and wait for it (until stopped, or until done with --available-now)."""
+    spark = build_session(args.master)
+    if args.job == "usage_severity":
+        samples = spark.read.parquet(args.topic)
+        stream_source = spark.readStream.schema(samples.schema).parquet(args.topic)
+        started = stream_usage.usage_severity_stream(stream_source, args.out, args.checkpoint,
+                                                     available_now=args.available_now)
+    else:
+        topic = (read_kafka(spark, *args.kafka) if args.kafka
+                 else read_topic_stream(spark, args.topic))
+        started = TOPIC_STREAMS[args.job](topic, args.out, args.checkpoint, available_now=args.available_now)
+    queries = started if isinstance(started, list) else [started]
+    for query in queries:
+        query.awaitTermination()
+
+
 if __name__ == "__main__":
     main()
