@@ -161,3 +161,21 @@ def test_feed_and_usage_streams_equal_batch(spark):
     stream = spark.readStream.schema(sdf.schema).option("maxFilesPerTrigger", 1).parquet(f"{s_src}/*")
     run_to_end(usage_severity_stream(stream, s_out, s_cp))
     assert sorted(usage_severity_stream_result(spark, s_out).collect()) == sorted(usage_severity_of(sdf).collect())
+
+
+def test_alert_stream_replay_adds_no_documents(spark):
+    from tidemark.plans.weblogs import alerts_from_messages
+    src, out = scratch_path(spark, "r-src"), scratch_path(spark, "r-out")
+    rows = log_rows(0, 40) + log_rows(40, 40, partition=1)
+    write_file(spark, rows[:40], f"{src}/a")
+    write_file(spark, rows[40:], f"{src}/b")
+    reader = lambda: spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    for q in sweb.bad_clients_stream(reader(), out, scratch_path(spark, "r-cp")):
+        run_to_end(q)
+    first = sorted(sweb.bad_clients_stream_result(spark, out).collect())
+    # The same input replayed from a lost checkpoint writes the same document ids again.
+    for q in sweb.bad_clients_stream(reader(), out, scratch_path(spark, "r-cp")):
+        run_to_end(q)
+    again = sorted(sweb.bad_clients_stream_result(spark, out).collect())
+    assert again == first
+    assert len(first) == alerts_from_messages(spark.createDataFrame(rows, TOPIC)).count() > 0
