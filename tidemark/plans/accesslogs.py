@@ -17,6 +17,7 @@ from tidemark.operators.metrics import metric_rows, running_total, starts_with,
 from tidemark.operators.topk import top_k_per_group
 from tidemark.plans.common import load, quarantine, spread
 from tidemark.session import scratch_path
+from tidemark.sinks.tables import read_if_exists
 from tidemark.sinks.topic import topic_json_sink as publish_json
 from tidemark.sources.topics import read_topic
 from tidemark.schemas import ACCESS_LOG_FIELDS
@@ -39,8 +40,22 @@ def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timed(rows: DataFrame) -> DataFrame:
-    """Parsed rows whose time text reads as a UTC instant, with ``event_ts``; others are left out."""
-    return rows.withColumn("event_ts", parse_log_time(F.col("timestamp"))).filter(F.col("event_ts").isNotNull())
+    """Rows with a readable event time, with ``event_ts``; others are left out.
+
+    Rows that already carry ``event_ts`` (a landed events table) are only filtered.
+    """
+    if "event_ts" not in rows.columns:
+        rows = rows.withColumn("event_ts", parse_log_time(F.col("timestamp")))
+    return rows.filter(F.col("event_ts").isNotNull())
+
+
+def placed(rows: DataFrame, geo_ranges: DataFrame | None) -> DataFrame:
+    """Rows with ``geoip``: kept when present (a landed events table), else looked up in ``geo_ranges``."""
+    if "geoip" in rows.columns:
+        return rows
+    if geo_ranges is None:
+        raise ValueError("rows carry no geoip column and no geo ranges were given")
+    return attach_geo(rows, geo_ranges)
 
 
 def _minute(rows: DataFrame):
@@ -83,7 +98,6 @@ def ingest(raw_lines: DataFrame, geo_ranges: DataFrame, topic_path: str, quarant
     Lines that do not parse go to ``quarantine_path`` with their path.
     """
     spark = raw_lines.sparkSession
-    from tidemark.sinks.tables import read_if_exists
     done = read_if_exists(spark, manifest_path)
     todo = raw_lines if done is None else raw_lines.join(done, "path", "left_anti")
     accesslog.access_log_rejects(todo).write.mode("append").parquet(quarantine_path)
@@ -128,14 +142,22 @@ def topic_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_code_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute of event time, requests by exact status code."""
-    rows = timed(parsed(spark, data_dir))
+    return status_code_histogram_of(parsed(spark, data_dir))
+
+
+def status_code_histogram_of(rows: DataFrame) -> DataFrame:
+    rows = timed(rows)
     return (rows.groupBy(_minute(rows).alias("w"), "response").agg(F.count(F.lit(1)).alias("requests"))
             .select(F.col("w.start").alias("window_start"), "response", "requests"))
 
 
 def bytes_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute: requests, total response bytes and requests without a byte count."""
-    rows = timed(parsed(spark, data_dir))
+    return bytes_per_window_of(parsed(spark, data_dir))
+
+
+def bytes_per_window_of(rows: DataFrame) -> DataFrame:
+    rows = timed(rows)
     size = F.col("bytes").try_cast("bigint")
     return (rows.groupBy(_minute(rows).alias("w"))
             .agg(F.count(F.lit(1)).alias("requests"), F.sum(size).alias("bytes_total"),
@@ -150,7 +172,11 @@ def response_bytes_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     partial summaries, so a busy minute never gathers its values in one task;
     the rank error is at most n / accuracy.
     """
-    rows = timed(parsed(spark, data_dir)).withColumn("_b", F.col("bytes").try_cast("bigint"))
+    return response_bytes_quantiles_of(parsed(spark, data_dir), accuracy)
+
+
+def response_bytes_quantiles_of(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    rows = timed(rows).withColumn("_b", F.col("bytes").try_cast("bigint"))
     rows = rows.filter(F.col("_b").isNotNull())
     q = F.percentile_approx("_b", [0.5, 0.95, 0.99], accuracy)
     return (rows.groupBy(_minute(rows).alias("w"))
@@ -161,7 +187,11 @@ def response_bytes_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per minute: exact request count and a HyperLogLog++ estimate of distinct client addresses."""
-    rows = timed(parsed(spark, data_dir))
+    return approx_distinct_clients_of(parsed(spark, data_dir), rsd)
+
+
+def approx_distinct_clients_of(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+    rows = timed(rows)
     return (rows.groupBy(_minute(rows).alias("w"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.approx_count_distinct("clientip", rsd).cast("bigint").alias("distinct_clients"))
@@ -174,7 +204,11 @@ def heavy_hitter_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are exact: a partial count per task, then one row per client;
     the top rows are taken with a distributed top-k.
     """
-    counts = parsed(spark, data_dir).groupBy("clientip").agg(F.count(F.lit(1)).alias("requests"))
+    return heavy_hitter_clients_of(parsed(spark, data_dir))
+
+
+def heavy_hitter_clients_of(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy("clientip").agg(F.count(F.lit(1)).alias("requests"))
     total = counts.agg(F.sum("requests")).scalar()
     top = (counts.filter(F.col("requests") >= total * F.lit(HEAVY_HITTER_SHARE))
            .orderBy(F.col("requests").desc(), F.col("clientip").asc()).limit(HEAVY_HITTER_LIMIT))
@@ -189,7 +223,11 @@ def sampled_access_lines(spark: SparkSession, data_dir: str, fraction: float = 0
 
 def path_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested path (query string removed): requests, 4xx, 5xx and the error share."""
-    rows = parsed(spark, data_dir).filter(F.col("request").isNotNull())
+    return path_error_rates_of(parsed(spark, data_dir))
+
+
+def path_error_rates_of(rows: DataFrame) -> DataFrame:
+    rows = rows.filter(F.col("request").isNotNull())
     path = F.substring_index(F.col("request"), "?", 1)
     return (rows.groupBy(path.alias("path"))
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -201,7 +239,11 @@ def path_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_error_clients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per hour of event time, the ``k`` addresses with the most 4xx responses."""
-    rows = timed(parsed(spark, data_dir)).filter(starts_with("response", "4"))
+    return top_error_clients_of(parsed(spark, data_dir), k)
+
+
+def top_error_clients_of(rows: DataFrame, k: int = 10) -> DataFrame:
+    rows = timed(rows).filter(starts_with("response", "4"))
     counts = (rows.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "clientip")
               .agg(F.count(F.lit(1)).alias("client_errors")))
     ranked = top_k_per_group(counts, ["window_start"],
@@ -211,9 +253,13 @@ def top_error_clients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def status_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and client country: requests, 4xx and 5xx."""
-    rows = timed(parsed(spark, data_dir)).select("clientip", "response", "event_ts")
-    placed = attach_geo(rows, ranges(spark, data_dir))
-    counts = status_counts(placed.withColumn("country_code2", F.col("geoip.country_code2")),
+    return status_counts_by_country_of(parsed(spark, data_dir), ranges(spark, data_dir))
+
+
+def status_counts_by_country_of(rows: DataFrame, geo_ranges: DataFrame | None = None) -> DataFrame:
+    cols = ["clientip", "response", "event_ts"] + (["geoip"] if "geoip" in rows.columns else [])
+    located = placed(timed(rows).select(*cols), geo_ranges)
+    counts = status_counts(located.withColumn("country_code2", F.col("geoip.country_code2")),
                            "event_ts", "1 hour", keys=["country_code2"])
     return counts.select("window_start", "country_code2", "requests", "client_errors", "server_errors")
 
@@ -242,16 +288,23 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_client_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client addresses the geo ranges cannot place ('ipv4' or 'other'), with request counts."""
-    placed = geo_enrich(spark, data_dir).filter(F.col("geoip").isNull())
+    return unmatched_client_report_of(geo_enrich(spark, data_dir))
+
+
+def unmatched_client_report_of(rows: DataFrame, geo_ranges: DataFrame | None = None) -> DataFrame:
+    unplaced = placed(rows, geo_ranges).filter(F.col("geoip").isNull())
     kind = F.when(is_dotted_ipv4(F.col("clientip")), F.lit("ipv4")).otherwise(F.lit("other"))
-    return placed.groupBy("clientip").agg(F.count(F.lit(1)).alias("requests")).select(
+    return unplaced.groupBy("clientip").agg(F.count(F.lit(1)).alias("requests")).select(
         "clientip", kind.alias("kind"), "requests")
 
 
 def http_metrics_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 s client-error, server-error and running-total metrics straight from the log lines."""
-    rows = timed(parsed(spark, data_dir))
-    counts = running_total(status_counts(rows, "event_ts", "30 seconds"))
+    return http_metrics_from_files_of(parsed(spark, data_dir))
+
+
+def http_metrics_from_files_of(rows: DataFrame) -> DataFrame:
+    counts = running_total(status_counts(timed(rows), "event_ts", "30 seconds"))
     return metric_rows(counts, ["client_errors", "server_errors", "total_requests"])
 
 
@@ -393,7 +446,11 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_us: int = SESSION_GA
     session gap, session breaks fall between minute rows and are found
     exactly from consecutive minutes' last and first times.
     """
-    rows = timed(parsed(spark, data_dir))
+    return client_sessions_of(parsed(spark, data_dir), gap_us)
+
+
+def client_sessions_of(rows: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    rows = timed(rows)
     per_minute = (rows.groupBy("clientip", F.window("event_ts", "1 minute").start.alias("_m"))
                   .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"),
                        F.count(F.lit(1)).alias("_n"), F.count_if(starts_with("response", "4")).alias("_c4"),
@@ -413,9 +470,14 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_us: int = SESSION_GA
 
 def geo_traffic_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and client continent: requests, distinct clients and the 4xx and 5xx shares."""
-    rows = timed(parsed(spark, data_dir)).select("clientip", "response", "event_ts")
-    placed = attach_geo(rows, ranges(spark, data_dir)).withColumn("continent_code", F.col("geoip.continent_code"))
-    return (placed.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "continent_code")
+    return geo_traffic_by_continent_of(parsed(spark, data_dir), ranges(spark, data_dir))
+
+
+def geo_traffic_by_continent_of(rows: DataFrame, geo_ranges: DataFrame | None = None) -> DataFrame:
+    cols = ["clientip", "response", "event_ts"] + (["geoip"] if "geoip" in rows.columns else [])
+    located = placed(timed(rows).select(*cols), geo_ranges)
+    located = located.withColumn("continent_code", F.col("geoip.continent_code"))
+    return (located.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "continent_code")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("clientip").alias("distinct_clients"),
                  F.count_if(starts_with("response", "4")).alias("_c4"),
                  F.count_if(starts_with("response", "5")).alias("_c5"))
@@ -437,7 +499,11 @@ GROUP BY ALL
 
 def host_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web host and hour of event time: requests, 4xx, 5xx and response bytes served."""
-    rows = timed(parsed(spark, data_dir))
+    return host_status_counts_of(parsed(spark, data_dir))
+
+
+def host_status_counts_of(rows: DataFrame) -> DataFrame:
+    rows = timed(rows)
     return (rows.groupBy("host", F.window("event_ts", "1 hour").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(starts_with("response", "4")).alias("client_errors"),
@@ -452,3 +518,43 @@ SELECT host, {window_start_sql('event_ts', 3_600_000_000)} AS window_start, coun
        sum(TRY_CAST(bytes AS BIGINT)) AS bytes_total
 FROM ({TIMED_LINES_SQL}) GROUP BY ALL
 """
+
+
+
+# --------------------------------------------------------------- landed events
+
+EVENT_COLUMNS = ["message", "path", "host", *ACCESS_LOG_FIELDS, "event_ts", "geoip"]
+
+
+def access_events(raw_lines: DataFrame, geo_ranges: DataFrame) -> DataFrame:
+    """Lines -> parsed events with ``event_ts`` (null when the time does not read) and ``geoip``."""
+    rows = accesslog.parse_access_logs(raw_lines).select("message", "path", "host", *ACCESS_LOG_FIELDS)
+    rows = rows.withColumn("event_ts", parse_log_time(F.col("timestamp")))
+    return attach_geo(rows, geo_ranges).select(*EVENT_COLUMNS)
+
+
+def land_access_events(raw_lines: DataFrame, geo_ranges: DataFrame, table_path: str) -> DataFrame:
+    """Add the events of files not landed yet to an hour-partitioned table; returns the table.
+
+    Parsing, time reading and the geo lookup happen once here; the ``*_of``
+    reports then read the table instead of the raw lines.  The files already
+    landed are listed in a hidden manifest inside the table folder, so a
+    re-run over the same files adds nothing.
+    """
+    spark = raw_lines.sparkSession
+    manifest = f"{table_path.rstrip('/')}/_landed_files"
+    done = read_if_exists(spark, manifest)
+    todo = raw_lines if done is None else raw_lines.join(done, "path", "left_anti")
+    events = access_events(todo, geo_ranges).withColumn("event_hour", F.date_trunc("hour", F.col("event_ts")))
+    events.write.mode("append").partitionBy("event_hour").parquet(table_path)
+    todo.select("path").distinct().write.mode("append").parquet(manifest)
+    landed = spark.read.parquet(table_path)
+    return landed.withColumn("event_hour", F.col("event_hour").cast("timestamp"))
+
+
+def access_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the access-log events once per file into an hour-partitioned table; a second run adds nothing."""
+    path = scratch_path(spark, "access-events")
+    raw, geo = lines(spark, data_dir), ranges(spark, data_dir)
+    land_access_events(raw, geo, path)
+    return land_access_events(raw, geo, path).select(*EVENT_COLUMNS, "event_hour")
