@@ -31,3 +31,24 @@ def test_report_from_landed_table(spark, small_dir, landed, name):
     assert from_table.columns == cols
     assert from_raw.exceptAll(from_table.select(*cols)).count() == 0
     assert from_table.select(*cols).exceptAll(from_raw).count() == 0
+
+
+@pytest.fixture(scope="module")
+def landed_events(spark, small_dir):
+    from tidemark.operators import events as ev
+    from tidemark.plans import weblogs as W
+    decoded = ev.decode_log_events(W.messages(spark, small_dir), fields=("clientip", "response", "request",
+                                                                        "timestamp"), geo=False)
+    return W.land_log_events(decoded, scratch_path(spark, "t-log-events"))
+
+
+@pytest.mark.parametrize("name", ["status_counts", "running_total", "ascending_watermark", "late_data_report",
+                                  "client_request_counts"])
+def test_topic_report_from_landed_events(spark, small_dir, landed_events, name):
+    from tidemark.plans import weblogs as W
+    from_topic = getattr(W, name)(spark, small_dir)
+    from_table = getattr(W, f"{name}_of")(landed_events)
+    cols = from_topic.columns
+    assert from_table.columns == cols
+    assert from_topic.exceptAll(from_table.select(*cols)).count() == 0
+    assert from_table.select(*cols).exceptAll(from_topic).count() == 0

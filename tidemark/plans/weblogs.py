@@ -128,13 +128,22 @@ def log_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 30 s window of event time: client errors, server errors and requests (no late drop)."""
-    return window_status_counts(_timed_events(spark, data_dir), "event_ts", METRIC_WINDOW)
+    return status_counts_of(_timed_events(spark, data_dir))
+
+
+def status_counts_of(timed: DataFrame) -> DataFrame:
+    """Timed events (``response``, ``event_ts``; a landed events table works too) -> counts per 30 s window."""
+    return window_status_counts(timed.filter(F.col("event_ts").isNotNull()), "event_ts", METRIC_WINDOW)
 
 
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-window request counts with the running total so far, the current window included."""
-    counts = window_status_counts(_timed_events(spark, data_dir), "event_ts", METRIC_WINDOW)
-    return add_running_total(counts).select("window_start", "window_end", "requests", "total_requests")
+    return running_total_of(_timed_events(spark, data_dir))
+
+
+def running_total_of(timed: DataFrame) -> DataFrame:
+    return add_running_total(status_counts_of(timed)).select("window_start", "window_end", "requests",
+                                                             "total_requests")
 
 
 def http_metrics(spark: SparkSession, data_dir: str, on_error: str = "quarantine") -> DataFrame:
@@ -241,7 +250,11 @@ def log_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ascending_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each timed event on time or dropped under a zero-delay watermark per partition (30 s windows)."""
-    timed = _timed_events(spark, data_dir, fields=("timestamp",), stored=True)
+    return ascending_watermark_of(_timed_events(spark, data_dir, fields=("timestamp",), stored=True))
+
+
+def ascending_watermark_of(timed: DataFrame) -> DataFrame:
+    timed = timed.filter(F.col("event_ts").isNotNull())
     labelled = lateness_labels(timed, "partition", "offset", "event_ts", METRIC_WINDOW_US, 0)
     return labelled.select("partition", "offset", "event_ts", "window_end", "label")
 
@@ -252,7 +265,11 @@ def late_data_report(spark: SparkSession, data_dir: str, grace_us: int = 60 * SE
     Uses the exact running maximum of earlier event times per partition,
     computed in bounded position ranges so a hot partition spreads over tasks.
     """
-    timed = _timed_events(spark, data_dir, fields=("timestamp",), stored=True)
+    return late_data_report_of(_timed_events(spark, data_dir, fields=("timestamp",), stored=True), grace_us)
+
+
+def late_data_report_of(timed: DataFrame, grace_us: int = 60 * SECOND_US) -> DataFrame:
+    timed = timed.filter(F.col("event_ts").isNotNull())
     withmax = prefix_max_before(timed, "partition", "offset", "event_ts", out="_m")
     m = F.unix_micros(F.col("_m"))
     us = F.unix_micros(F.col("event_ts"))
@@ -267,7 +284,11 @@ def late_data_report(spark: SparkSession, data_dir: str, grace_us: int = 60 * SE
 
 def client_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 30 s window and client address: requests, client errors and server errors."""
-    timed = _timed_events(spark, data_dir, fields=("clientip", "response", "timestamp"))
+    return client_request_counts_of(_timed_events(spark, data_dir, fields=("clientip", "response", "timestamp")))
+
+
+def client_request_counts_of(timed: DataFrame) -> DataFrame:
+    timed = timed.filter(F.col("event_ts").isNotNull())
     counts = window_status_counts(timed, "event_ts", METRIC_WINDOW, keys=["clientip"])
     return counts.select("window_start", "clientip", "requests", "client_errors", "server_errors")
 
@@ -347,8 +368,7 @@ def error_spikes_of(counts: DataFrame, history: int = 20, threshold: float = 4.0
 def error_spike_detection(spark: SparkSession, data_dir: str, history: int = 20,
                           threshold: float = 4.0) -> DataFrame:
     """Flag 30 s windows whose 4xx or 5xx count is far above the recent normal of the log stream."""
-    counts = window_status_counts(_timed_events(spark, data_dir), "event_ts", METRIC_WINDOW)
-    return error_spikes_of(counts, history, threshold)
+    return error_spikes_of(status_counts_of(_timed_events(spark, data_dir)), history, threshold)
 
 
 def http_metrics_from_messages(msgs: DataFrame) -> DataFrame:
