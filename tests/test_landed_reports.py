@@ -43,7 +43,7 @@ def landed_events(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["status_counts", "running_total", "ascending_watermark", "late_data_report",
-                                  "client_request_counts"])
+                                  "client_request_counts", "http_metrics"])
 def test_topic_report_from_landed_events(spark, small_dir, landed_events, name):
     from tidemark.plans import weblogs as W
     from_topic = getattr(W, name)(spark, small_dir)
