@@ -15,6 +15,8 @@ Layout:
 * ``sinks``      topic folders, search-index bulk requests, console lines
 * ``plans``      end-to-end batch jobs, each ``(spark, data_dir) -> DataFrame``
 * ``streaming``  the same jobs as restartable streaming queries
+* ``defaults``   default window sizes, thresholds, names and patterns
+* ``python -m tidemark``  command line to list, run and stream jobs
 """
 
 __version__ = "0.1.0"
