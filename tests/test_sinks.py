@@ -135,3 +135,20 @@ def test_message_id_header_is_stable(spark):
     assert first.headers[0].key == "id"
     assert bytes(first.headers[0].value).decode() == "2024-01-01T00:00:05.000000Z/k1"
     assert first.headers == again.headers
+
+
+def test_start_positions(spark):
+    import datetime as dt
+    from tidemark.schemas import TOPIC
+    from tidemark.sources.topics import topic_start_position
+    base = dt.datetime(2025, 3, 3, 2, 59, 58)
+    # Made-up records: partition 0 straddles the cut, partition 1 starts after it.
+    rows = [(None, bytearray(b"v"), "t", p, o, base + dt.timedelta(seconds=s), 0)
+            for p, o, s in [(0, 1, 0), (0, 2, 1), (0, 3, 3), (1, 7, 5), (1, 8, 6)]]
+    topic = spark.createDataFrame(rows, TOPIC)
+    latest = sorted((r.partition, r.offset) for r in
+                    topic_start_position(topic, "latest", "2025-03-03 03:00:00").collect())
+    assert latest == [(0, 3), (1, 7), (1, 8)]
+    assert topic_start_position(topic, "earliest").count() == 5
+    with pytest.raises(ValueError):
+        topic_start_position(topic, "latest")
