@@ -47,3 +47,34 @@ def test_last_total_is_sum(spark, counts, parts):
                                "window_start timestamp, requests bigint").repartition(parts)
     totals = [r.total_requests for r in running_total(df).orderBy("window_start").collect()]
     assert totals[-1] == sum(counts) and totals == sorted(totals)
+
+
+@st.composite
+def ranges_and_ips(draw):
+    cuts = sorted(set(draw(st.lists(st.integers(0, 2**32 - 1), min_size=2, max_size=16))))
+    ranges = []
+    for lo, hi in zip(cuts[::2], cuts[1::2]):
+        ranges.append((lo, hi, draw(st.sampled_from(["AA", "BB", None]))))
+    near = [v + d for lo, hi, _ in ranges for v in (lo, hi) for d in (-1, 0, 1) if 0 <= v + d < 2**32]
+    ips = draw(st.lists(st.one_of(st.sampled_from(near or [0]), st.integers(0, 2**32 - 1)), min_size=1,
+                        max_size=30))
+    return ranges, ips
+
+
+@FAST
+@given(ranges_and_ips())
+def test_geo_join_matches_scan(spark, data):
+    from tidemark.operators.geo import geo_enrich
+    ranges, ips = data
+    dotted = [".".join(str((n >> s) & 255) for s in (24, 16, 8, 0)) for n in ips]
+    geo = spark.createDataFrame([(lo, hi, cc, 1.0, 2.0) for lo, hi, cc in ranges],
+                                "ip_lo bigint, ip_hi bigint, country_code2 string, latitude double, longitude double")
+    rows = spark.createDataFrame([(i, ip) for i, ip in enumerate(dotted)], "id int, clientip string")
+    got = {r.id: r.geoip for r in geo_enrich(rows, geo).collect()}
+    assert len(got) == len(ips)
+    for i, n in enumerate(ips):
+        hit = [r for r in ranges if r[0] <= n <= r[1]]
+        if hit:
+            assert got[i] is not None and got[i].country_code2 == hit[0][2] and got[i].ip == dotted[i]
+        else:
+            assert got[i] is None
