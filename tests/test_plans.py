@@ -54,3 +54,9 @@ def test_geo_join_is_hash_join_and_scans_are_pruned(spark, small_dir):
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
     decode = plan_text(weblogs.http_metrics_from_messages(weblogs.messages(spark, small_dir)))
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in decode
+
+
+@pytest.mark.parametrize("name", ["alerts", "geo", "digest", "signatures", "labels", "prefix", "severity", "top",
+                                  "decode"])
+def test_no_single_partition_exchange(plans, name):
+    assert "SinglePartition" not in plans[name], name
