@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     stream = sub.add_parser("stream", help="start a streaming job")
     stream.add_argument("job", choices=sorted([*TOPIC_STREAMS, "usage_severity"]))
@@ -77,11 +78,13 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see 'python -m tidemark list'")
     spark = build_session(args.master)
     result = available[args.job](spark, args.data)
+    if args.explain:
+        result.explain(mode="formatted")
     if args.out:
         result.write.mode("error").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
-    if not args.out and not args.show:
+    if not args.out and not args.show and not args.explain:
         print(result.count(), "rows")
 
 
