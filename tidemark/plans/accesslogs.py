@@ -28,7 +28,7 @@ HEAVY_HITTER_LIMIT = 20
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "access_lines"), "path", "message")
+    return spread(load(spark, data_dir, "access_lines"), "message")
 
 
 def ranges(spark: SparkSession, data_dir: str) -> DataFrame:
