@@ -78,3 +78,20 @@ def test_geo_join_matches_scan(spark, data):
             assert got[i] is not None and got[i].country_code2 == hit[0][2] and got[i].ip == dotted[i]
         else:
             assert got[i] is None
+
+
+concat_rows = st.lists(st.tuples(st.integers(0, 3_000_000), st.integers(0, 2), st.sampled_from("xy"),
+                                 st.one_of(st.none(), st.text(max_size=3))), min_size=1, max_size=40)
+
+
+@FAST
+@given(concat_rows, st.sampled_from([None, 1, 50_000, 1_000_000]))
+def test_ordered_concat_equals_sort(spark, rows, split):
+    from tidemark.operators.concat import ordered_concat
+    data = [(BASE + dt.timedelta(microseconds=us), p, i, g, v) for i, (us, p, g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "ts timestamp, partition int, offset int, g string, value string")
+    got = {r.g: (r.value, r.first) for r in ordered_concat(
+        df, ["g"], ["ts", "partition", "offset"], "value", split_us=split, first="value", first_out="first").collect()}
+    for g in {d[3] for d in data}:
+        ordered = sorted((d for d in data if d[3] == g), key=lambda d: (d[0], d[1], d[2]))
+        assert got[g] == ("".join(d[4] for d in ordered if d[4] is not None), ordered[0][4])
