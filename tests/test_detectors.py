@@ -11,6 +11,7 @@ BASE = dt.datetime(2024, 1, 1)
 
 
 def test_planted_error_spike_is_flagged(spark):
+    # Made-up per-window counts with one planted burst.
     rng = random.Random(4)
     rows = [(BASE + dt.timedelta(seconds=30 * i), rng.randint(3, 6), rng.randint(0, 2)) for i in range(60)]
     rows[40] = (rows[40][0], 60, rows[40][2])      # planted 4xx burst
@@ -20,6 +21,7 @@ def test_planted_error_spike_is_flagged(spark):
 
 
 def test_planted_usage_anomaly_is_flagged(spark):
+    # Made-up samples of two metrics; cpu_usage jumps in minute 70.
     rng = random.Random(8)
     rows = []
     for m in range(90):

@@ -11,6 +11,7 @@ from tidemark.sources.topics import read_topic
 
 
 def docs(spark, n):
+    # Made-up alerts from invented addresses.
     rows = spark.createDataFrame([(0, i, f"12.0.0.{i}", None if i % 3 else (1.0, 2.0)) for i in range(n)],
                                  "partition int, offset bigint, ip string, location struct<lon:double,lat:double>")
     return index_documents(rows, "bad-client", "_doc", position_id(), ["ip", "location"])
