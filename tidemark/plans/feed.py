@@ -266,3 +266,32 @@ SELECT key, count(*) AS records,
        count(*) FILTER (WHERE m >= e + 500000) AS dropped
 FROM ({_PRIOR_SQL.format(rows=_DECODED_SQL)}) GROUP BY key
 """
+
+
+# Values longer than this many characters count as long in the quality report.
+LONG_VALUE_CHARS = 64
+
+
+def feed_value_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device key (null keys as one group): records and how many values are null, empty,
+    white space only, not a ``[n]`` counter, or longer than 64 characters."""
+    rows = decoded(feed(spark, data_dir))
+    v = F.col("value")
+    counter = F.coalesce(v.rlike(r"^\[[0-9]+\]\z"), F.lit(False))
+    return (rows.groupBy("key")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(v.isNull()).alias("null_values"),
+                 F.count_if(v == "").alias("empty_values"),
+                 F.count_if((v != "") & (F.trim(v, F.lit(" \t\n\r")) == "")).alias("blank_values"),
+                 F.count_if(v.isNotNull() & ~counter).alias("other_values"),
+                 F.count_if(F.length(v) > LONG_VALUE_CHARS).alias("long_values")))
+
+
+FEED_VALUE_QUALITY_SQL = f"""
+SELECT key, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value = '') AS empty_values,
+       count(*) FILTER (WHERE value <> '' AND trim(value, ' ' || chr(9) || chr(10) || chr(13)) = '') AS blank_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT regexp_full_match(value, '\\[[0-9]+\\]')) AS other_values,
+       count(*) FILTER (WHERE length(value) > {LONG_VALUE_CHARS}) AS long_values
+FROM ({_DECODED_SQL}) GROUP BY key
+"""
