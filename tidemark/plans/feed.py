@@ -273,8 +273,11 @@ LONG_VALUE_CHARS = 64
 
 
 def feed_value_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device key (null keys as one group): records and how many values are null, empty,
-    white space only, not a ``[n]`` counter, or longer than 64 characters."""
+    """Per device key: records with null, empty, blank, non-counter and long values.
+
+    Null keys form one group; blank means white space only, non-counter means
+    anything but ``[n]``, long means over 64 characters.
+    """
     rows = decoded(feed(spark, data_dir))
     v = F.col("value")
     counter = F.coalesce(v.rlike(r"^\[[0-9]+\]\z"), F.lit(False))
