@@ -74,10 +74,11 @@ class Words:
         at = np.arange(max(0, len(self.hashes) - k + 1))
         return _range_hashes(self.hashes, at, at + k, _WORD_POWERS[seed])
 
-    def text(self, first: int, last: int) -> str:
-        """Words ``first`` to ``last`` (exclusive), joined by single spaces."""
-        return b" ".join(self.data[s:e].tobytes() for s, e in
-                         zip(self.starts[first:last], self.ends[first:last])).decode("utf-8", "replace")
+    def text_of(self, chosen: np.ndarray) -> str:
+        """The chosen words, joined by single spaces."""
+        data = memoryview(self.data)
+        return b" ".join([data[s:e] for s, e in
+                          zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]).decode("utf-8", "replace")
 
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
