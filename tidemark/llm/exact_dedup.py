@@ -61,6 +61,15 @@ def _decided(rows: DataFrame) -> DataFrame:
                        "text_sha256")
 
 
+def drop_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`label_duplicates` keeps, with all columns; repeated rows once."""
+    hashed = docs.withColumn("text_sha256", F.sha2(normalized(F.col("text")), 256))
+    kept = label_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"),
+                                                       F.col("text_sha256").alias("kept_sha256"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_sha256") == F.col("kept_sha256"))
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_sha256"]).select(*docs.columns)
+
+
 def duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents repeat the text of another, and which one stays."""
     return label_duplicates(table(spark, sf_dir, "documents"))

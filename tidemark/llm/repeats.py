@@ -28,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.llm.tables import identity, stored
 from tidemark.llm.text import Words, mix, slices, words_of
@@ -151,17 +152,20 @@ def _repeated(passages: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
-    """doc_id, n_words, n_removed and kept_text, the words that stay joined by single spaces.
+    """``docs`` with n_words, n_removed and kept_text, the words that stay joined by single spaces.
 
     Earlier means a smaller ``doc_id``, or an earlier word of the same document;
     windows are judged on the input.  A null text has no words, and a text
     shorter than the window loses none.  A null id comes before all others.  Rows
     that repeat both id and text are one document and keep the same words.  Other
-    columns are ignored; an empty input gives an empty result.
+    columns stay, but those named like the three new ones are replaced; an empty
+    input gives an empty result.
     """
     if window < PHRASE:
         raise ValueError(f"a window has {PHRASE} words at least")
-    docs = docs.select("doc_id", F.col("text").cast("string")).withColumns(identity())
+    docs = docs.drop("n_words", "n_removed", "kept_text")
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    docs = docs.select(F.struct(*others).alias("row"), "doc_id", F.col("text").cast("string")).withColumns(identity())
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     docs = docs.withColumn("shard", F.pmod(F.xxhash64("id", "version"), F.lit(1 + total // SHARD_BYTES)).cast("int"))
     places = stored(_recurring_phrases(docs, window), "recurring-phrases")
@@ -191,16 +195,18 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             kept = np.diff(np.concatenate(([0], np.cumsum(stay)))[words.first])
             texts = [words.text_of(np.flatnonzero(stay[a:b]) + a)
                      for a, b in zip(words.first, words.first[1:], strict=False)]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_words": pa.array(n, pa.int64()),
+            yield pa.RecordBatch.from_pydict({"row": batch["row"], "text": batch["text"],
+                                              "n_words": pa.array(n, pa.int64()),
                                               "n_removed": pa.array(n - kept, pa.int64()),
                                               "kept_text": pa.array(texts, pa.string())})
 
-    return docs.select("doc_id", *_KEYS, "text").join(stretches, _KEYS, "left").select(
-        F.col("doc_id").cast("long"), "text", "repeats") \
-        .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    whole = docs.select("row", *_KEYS, "text").join(stretches, _KEYS, "left").select("row", "text", "repeats")
+    schema = StructType([*whole.schema.fields[:2], StructField("n_words", LongType()),
+                         StructField("n_removed", LongType()), StructField("kept_text", StringType())])
+    return whole.mapInArrow(cut, schema).select("row.*", "text", "n_words", "n_removed", "kept_text")
 
 
 def repeat_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document repeat earlier passages, and a checksum of the rest."""
-    return remove_repeats(table(spark, sf_dir, "documents")).select(
+    return remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
