@@ -1,10 +1,10 @@
 """Groups of documents that share most of their word n-grams, by adaptive prefixes.
 
 Two sets can only be similar if the first elements of both, in one common order,
-overlap.  The order puts rare n-grams first, so most documents share no prefix
-element with any other.  Where a document's prefix holds frequent n-grams, which
-would make many candidates, it is lengthened by l - 1 elements, and a partner
-must then share l prefix elements before the two sets are compared in full.
+overlap.  The order puts rare n-grams first, so most documents share few prefix
+elements with any other.  Each prefix is lengthened by l - 1 elements, and a
+partner must then share l of them before the two sets are compared in full; l
+grows where a prefix holds frequent n-grams, which would make many candidates.
 
 Equal sets are one node.  Links are only needed to connect documents, so the
 members of a prefix element's group are first compared with one hub, and then
@@ -27,6 +27,7 @@ from tidemark.llm.text import mix, slices, words_of
 from tidemark.session import table
 
 FREQUENT = 100_000  # n-grams whose frequency the order knows; it affects cost, not results
+LEAST_SHARED = 4
 _HELD = 4_000_000  # n-grams counted in memory before the repeated ones are passed on
 
 
@@ -117,7 +118,8 @@ def _prefixes(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarr
             rank = np.arange(len(grams)) - first[owner]
             length = n - (percent * n + 99) // 100 + 1
             cost = np.bincount(owner, np.where(rank < length[owner], rate, 0), minlength=len(n))
-            shared = np.minimum(1 + np.log2(1 + cost / 16).astype(np.int64), np.maximum(n - length + 1, 1))
+            shared = np.maximum(LEAST_SHARED, 1 + np.log2(1 + cost / 16).astype(np.int64))
+            shared = np.minimum(shared, np.maximum(n - length + 1, 1))
             inside = rank < (length + shared - 1)[owner]
             rare = np.bincount(owner, rate == 0, minlength=len(n)).astype(np.int64)
             own = owner[inside]
@@ -128,8 +130,14 @@ def _prefixes(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarr
     return docs.mapInArrow(select, "gram long, node long, n long, shared long, rare long")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of documents whose sets are similar."""
+
+    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            grams, first = _sets(batch["text"], size)
+            yield pa.RecordBatch.from_pydict({"node": batch["doc_id"], "grams": pa.ListArray.from_arrays(
+                pa.array(first.astype(np.int32)), pa.array(grams.view(np.int64)))})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,10 +148,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(pairs.select("a", "b"), "candidate-pairs")
+    compared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = stored(docs.join(compared, "doc_id").mapInArrow(as_sets, "node long, grams array<long>"), "sets")
     left, right = (sets.select(F.col("node").alias(k), F.col("grams").alias(side)) for k, side in
                    (("a", "left"), ("b", "right")))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right") \
+    linked = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right") \
         .mapInArrow(compare, "a long, b long")
+    return stored(linked, "links")
 
 
 def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
@@ -170,18 +182,11 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
                                           F.min("node").alias("first")).where("first <> last")
     members = stored(prefixes.join(groups.select("gram", F.col("hub.node").alias("hub")), "gram"), "prefix-groups")
 
-    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams, first = _sets(batch["text"], size)
-            yield pa.RecordBatch.from_pydict({"node": batch["doc_id"], "grams": pa.ListArray.from_arrays(
-                pa.array(first.astype(np.int32)), pa.array(grams.view(np.int64)))})
-
-    compared = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(different.join(compared, "doc_id").mapInArrow(as_sets, "node long, grams array<long>"), "sets")
-
-    to_hubs = members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    # Most near copies share their rarest n-grams with the same hub.
+    to_hubs = members.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("both"), F.min("shared").alias("needed")).where("both >= needed")
     equal = nodes.where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = stored(_links(to_hubs, sets, percent).unionByName(equal), "links")
+    links = _links(to_hubs, different, size, percent).unionByName(equal)
     found = stored(components(links), "components")
 
     # What is left: pairs that share enough prefix elements and aren't connected yet.
@@ -197,7 +202,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
         .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")) \
         .agg(F.count(F.lit(1)).alias("both"), F.min(F.least("shared_a", "shared_b")).alias("needed")) \
         .where("both >= needed")
-    more = stored(_links(pairs, sets, percent), "more-links")
+    more = _links(pairs, different, size, percent)
     if not more.isEmpty():
         found = components(links.unionByName(more))
     return summaries.join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left") \
