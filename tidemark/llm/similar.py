@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -158,6 +158,16 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     return stored(linked, "links")
 
 
+def _needed(percent: int) -> Column:
+    """How many prefix elements similar sets must share: the overlap less what can follow the prefixes."""
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+
+    def after(side: str) -> Column:
+        return F.greatest(F.ceil(F.col(f"n_{side}") * percent / 100) - F.col(f"shared_{side}"), F.lit(0))
+
+    return F.greatest(overlap - F.greatest(after("a"), after("b")), F.least("shared_a", "shared_b"))
+
+
 def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs``.
 
@@ -177,7 +187,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
                    .select("doc_id", "node").distinct(), "equal-sets")
     different = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
 
-    prefixes = _prefixes(different, size, percent, _frequent(docs, size))
+    prefixes = stored(_prefixes(different, size, percent, _frequent(docs, size)), "prefixes")
     groups = prefixes.groupBy("gram").agg(F.min(F.struct("rare", "node")).alias("hub"), F.max("node").alias("last"),
                                           F.min("node").alias("first")).where("first <> last")
     members = stored(prefixes.join(groups.select("gram", F.col("hub.node").alias("hub")), "gram"), "prefix-groups")
@@ -200,8 +210,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
     pairs = a.join(b, "gram").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
                                     & near) \
         .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("both"), F.min(F.least("shared_a", "shared_b")).alias("needed")) \
-        .where("both >= needed")
+        .agg(F.count(F.lit(1)).alias("both"), F.min(_needed(percent)).alias("needed")).where("both >= needed")
     more = _links(pairs, different, size, percent)
     if not more.isEmpty():
         found = components(links.unionByName(more))
