@@ -7,6 +7,7 @@ import pytest
 
 from tidemark.operators import events as ev
 from tidemark.operators.lateness import lateness_labels, prefix_max_before
+from tidemark.operators.events import decode_log_events
 from tidemark.plans import accesslogs, feed, usage, weblogs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
@@ -52,7 +53,7 @@ def test_plan_is_jvm_only(plans, name):
 def test_geo_join_is_hash_join_and_scans_are_pruned(spark, small_dir):
     text = plan_text(accesslogs.geo_enrich(spark, small_dir))
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
-    decode = plan_text(weblogs.http_metrics_from_messages(weblogs.messages(spark, small_dir)))
+    decode = plan_text(decode_log_events(weblogs.messages(spark, small_dir), ("response", "timestamp"), geo=False))
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in decode
 
 

@@ -37,14 +37,16 @@ _LOCATION_TEXT = T.StructType([
     T.StructField(_CORRUPT, T.StringType()),
 ])
 _PERMISSIVE = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_STRICT = {**_PERMISSIVE, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _raw_schema(fields: Sequence[str], geo: bool) -> T.StructType:
     cols = [T.StructField(f, T.StringType()) for f in fields]
     if geo:
         cols.append(T.StructField("geoip", T.StringType()))
-    cols.append(T.StructField(_CORRUPT, T.StringType()))
-    return T.StructType(cols)
+    # The value sits in an outer object, so text after the value's end can't go unseen.
+    return T.StructType([T.StructField("event", T.StructType(cols or [T.StructField("message", T.StringType())])),
+                         T.StructField("end", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
 
 
 def _num(c: Column) -> Column:
@@ -89,20 +91,20 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] = tuple(LOG_EVE
     """
     decoded = with_columns_once(messages.select(*keep, value), {
         "text": utf8_text(F.col(value)), "_valid": utf8_is_valid(F.col(value))})
-    parsed = F.from_json(F.col("text"), _raw_schema(fields, geo), _PERMISSIVE)
-    staged = with_columns_once(decoded.drop(value), {"_j": parsed})
-    ends_object = F.rtrim(F.col("text"), F.lit(" \t\n\r")).endswith("}")
-    is_object = (F.col("_j").isNotNull() & F.col("_j")[_CORRUPT].isNull()
-                 & F.coalesce(ends_object, F.lit(False)))
+    outer = F.concat(F.lit('{"event":'), F.col("text"), F.lit(',"end":"1"}'))
+    staged = with_columns_once(decoded.drop(value), {
+        "_o": F.from_json(outer, _raw_schema(fields, geo), _STRICT), "_keys": F.json_object_keys(outer)})
+    is_object = F.coalesce(F.col("_o.event").isNotNull() & F.col(f"_o.{_CORRUPT}").isNull()
+                           & (F.col("_keys") == F.array(F.lit("event"), F.lit("end"))), F.lit(False))
     status = (F.when(F.col("text").isNull(), F.lit("null_value"))
               .when(~F.col("_valid"), F.lit("bad_encoding"))
               .when(is_object, F.lit("ok"))
               .otherwise(F.lit("not_object")))
     out = [*keep, "text", status.alias("status")]
-    out += [F.col("_j")[f].alias(f) for f in fields]
+    out += [F.col("_o.event")[f].alias(f) for f in fields]
     if not geo:
         return staged.select(*out)
-    return with_typed_geo(staged.select(*out, F.col("_j")["geoip"].alias("_geo_text")))
+    return with_typed_geo(staged.select(*out, F.col("_o.event")["geoip"].alias("_geo_text")))
 
 
 def decode_log_events(messages: DataFrame, fields: Sequence[str] = tuple(LOG_EVENT_TEXT_FIELDS),

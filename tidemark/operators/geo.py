@@ -46,16 +46,16 @@ def geo_enrich(rows: DataFrame, ranges: DataFrame, ip: str = "clientip", out: st
     """
     num = ipv4_number(F.col(ip))
     keyed = rows.withColumn("_geo_ip", num).withColumn("_geo_block", F.shiftright(F.col("_geo_ip"), BLOCK_BITS))
-    blocks = geo_blocks(ranges)
+    blocks = geo_blocks(ranges).withColumnRenamed("_geo_block", "_geo_range_block")
     joined = join_small(
         keyed, blocks,
-        on=(keyed["_geo_block"] == blocks["_geo_block"])
-        & keyed["_geo_ip"].between(blocks["_geo_lo"], blocks["_geo_hi"]),
+        on=(F.col("_geo_block") == F.col("_geo_range_block"))
+        & F.col("_geo_ip").between(F.col("_geo_lo"), F.col("_geo_hi")),
         how="left")
-    g = {c: blocks[f"_geo_{c}"] for c in _GEO_COLUMNS}
+    g = {c: F.col(f"_geo_{c}") for c in _GEO_COLUMNS}
     location = F.when(g["longitude"].isNotNull() & g["latitude"].isNotNull(),
                       F.struct(g["longitude"].alias("lon"), g["latitude"].alias("lat")))
-    record = F.when(blocks["_geo_lo"].isNotNull(), F.struct(
+    record = F.when(F.col("_geo_lo").isNotNull(), F.struct(
         g["country_code2"].alias("country_code2"),
         g["continent_code"].alias("continent_code"),
         keyed[ip].alias("ip"),

@@ -1,24 +1,17 @@
-"""Joins against a side whose size is checked before it is broadcast."""
+"""Joins against a side that is expected to be small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count shipped to every executor; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 2_000_000
+from tidemark.session import materialize
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` to a side expected to be small.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``big`` to a side expected to be small, stored first.
 
-    The small side is persisted and counted first.  It is broadcast only when
-    the count is within ``max_rows``; otherwise the join falls back to a
-    shuffle join (sort-merge, with AQE's skew handling), so a surprisingly
-    large side never lands whole on the driver or on one executor.
+    Spark then knows the side's size in bytes and broadcasts it if that is
+    within ``spark.sql.autoBroadcastJoinThreshold``; a larger side is joined by
+    a shuffle, which AQE splits at skewed keys.
     """
-    small = small.persist()
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(materialize(small, "join-side"), on, how)

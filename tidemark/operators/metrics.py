@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.defaults import SEVERITY_BOUNDS, SEVERITY_WINDOW
 from tidemark.operators.filters import threshold_filter
 from tidemark.operators.joins import join_small
+from tidemark.session import materialize
 from tidemark.operators.windows import tumbling
 
 
@@ -41,9 +42,9 @@ def running_total(counts: DataFrame, value: str = "requests", out: str = "total_
     block gets the total of all earlier blocks from a small per-block table,
     and the running sum inside a block is ordered per block.
     """
-    # One row per window: kept in memory so the block totals and the running
-    # sums read it once instead of recomputing the counts.
-    blocked = counts.withColumn("_block", F.date_trunc(block, F.col(order))).persist()
+    # One row per window: stored so the block totals and the running sums
+    # don't each compute the counts.
+    blocked = materialize(counts.withColumn("_block", F.date_trunc(block, F.col(order))), "window-counts")
     per_block = blocked.groupBy("_block").agg(F.sum(value).alias("_bsum"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select("_block", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_carry"))

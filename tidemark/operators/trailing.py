@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import join_small
+from tidemark.session import materialize
 
 
 def with_row_number(df: DataFrame, order: str, keys: Sequence[str] = (), out: str = "_rank") -> DataFrame:
     """Number rows 1, 2, ... per ``keys`` in ``order`` (unique), in two levels (days, then rows)."""
-    days = df.withColumn("_day", F.date_trunc("day", F.col(order)))
+    days = materialize(df.withColumn("_day", F.date_trunc("day", F.col(order))), "numbered-rows")
     per_day = days.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select(*keys, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry"))

@@ -15,8 +15,8 @@ from tidemark.operators import accesslog
 from tidemark.operators.geo import geo_enrich as attach_geo
 from tidemark.operators.metrics import metric_rows, running_total, starts_with, status_counts
 from tidemark.operators.topk import top_k_per_group
-from tidemark.plans.common import load, quarantine, spread
-from tidemark.session import scratch_path
+from tidemark.plans.common import load, quarantine
+from tidemark.session import materialize, scratch_path
 from tidemark.sinks.tables import read_if_exists
 from tidemark.sinks.topic import topic_json_sink as publish_json
 from tidemark.sources.topics import read_topic
@@ -28,7 +28,7 @@ HEAVY_HITTER_LIMIT = 20
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "access_lines"), "message")
+    return load(spark, data_dir, "access_lines")
 
 
 def ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +94,21 @@ def ingest(raw_lines: DataFrame, geo_ranges: DataFrame, topic_path: str, quarant
     """Publish each parsed, enriched line as one keyless JSON message; return the events published.
 
     Files named in the manifest were ingested by an earlier run and are
-    skipped; the run adds its own files to the manifest after publishing.
+    skipped.  Every run writes to a folder of its own and adds its files to the
+    manifest last, so a run that broke off is done again in the same folder.
     Lines that do not parse go to ``quarantine_path`` with their path.
     """
     spark = raw_lines.sparkSession
     done = read_if_exists(spark, manifest_path)
+    run = 0 if done is None else 1 + done.agg(F.max("run")).first()[0]
     todo = raw_lines if done is None else raw_lines.join(done, "path", "left_anti")
-    accesslog.access_log_rejects(todo).write.mode("append").parquet(quarantine_path)
+    files = materialize(todo.select("path").distinct(), "files-to-ingest")
+    if files.isEmpty():
+        return enriched_events(todo, geo_ranges)
+    accesslog.access_log_rejects(todo).write.mode("overwrite").parquet(f"{quarantine_path}/run={run}")
     events = enriched_events(todo, geo_ranges)
-    publish_json(events, topic_path)
-    todo.select("path").distinct().write.mode("append").parquet(manifest_path)
+    publish_json(events, f"{topic_path}/run={run}", mode="overwrite")
+    files.withColumn("run", F.lit(run)).write.mode("append").parquet(manifest_path)
     return events
 
 
@@ -217,8 +222,13 @@ def heavy_hitter_clients_of(rows: DataFrame) -> DataFrame:
 
 
 def sampled_access_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample: each line kept independently with probability ``fraction``; same seed, same sample."""
-    return lines(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample: each line kept independently with probability ``fraction``.
+
+    The choice hashes the seed with the line's place in its file, so the same
+    seed gives the same sample on any cluster.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return lines(spark, data_dir).where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def path_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,7 +461,8 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_us: int = SESSION_GA
 
 def client_sessions_of(rows: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     rows = timed(rows)
-    per_minute = (rows.groupBy("clientip", F.window("event_ts", "1 minute").start.alias("_m"))
+    bucket = f"{max(1, min(gap_us, 60_000_000))} microseconds"  # no gap may fall inside one
+    per_minute = (rows.groupBy("clientip", F.window("event_ts", bucket).start.alias("_m"))
                   .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"),
                        F.count(F.lit(1)).alias("_n"), F.count_if(starts_with("response", "4")).alias("_c4"),
                        F.count_if(starts_with("response", "5")).alias("_c5")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.metrics import starts_with
 from tidemark.plans.accesslogs import parsed
+from tidemark.session import materialize
 
 # Agent text that marks automated clients.
 ROBOT_AGENT_PATTERN = r"(?i)bot|crawl|spider|slurp|curl|wget|python-requests|scan"
@@ -84,7 +85,7 @@ def cluster_clients(features: DataFrame, k: int = 6, seed: int = 7, max_iter: in
 
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client address with its features, k-means cluster and behaviour name."""
-    feats = client_features(parsed(spark, data_dir)).persist()
+    feats = materialize(client_features(parsed(spark, data_dir)), "client-features")
     out = cluster_clients(feats)
     return out.select("clientip", "requests", "client_error_share", "robot_agent_share",
                       "distinct_path_share", F.col("cluster").cast("int").alias("cluster"), "behaviour")

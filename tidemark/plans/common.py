@@ -20,23 +20,3 @@ def quarantine(df: DataFrame, label: str) -> str:
     path = scratch_path(df.sparkSession, f"quarantine-{label}")
     df.write.parquet(path)
     return path
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition an input that arrives in fewer splits than the session has cores.
-
-    A large input is read in many splits and is returned unchanged; a small
-    one stored as a single unsplittable file would otherwise run its parsing
-    on one core.  Hashing on ``keys`` keeps the placement the same on every
-    run, so sampling and retries see the same rows per task.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # no RDD view (for example a Spark Connect session): leave the input as read
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys)

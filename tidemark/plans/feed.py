@@ -164,9 +164,12 @@ def feed_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = staged.groupBy("key").agg(
         F.count_if("_counter").alias("records"), F.count_distinct("n").alias("distinct_n"),
         F.min("n").alias("first_n"), F.max("n").alias("last_n"), F.count_if(~F.col("_counter")).alias("other_values"))
+    # In decimals, as the span of two bigints can exceed a bigint; such a count is null.
+    span = F.col("last_n").cast("decimal(20,0)") - F.col("first_n").cast("decimal(20,0)") + 1
+    missing = (span - F.col("distinct_n")).try_cast("bigint")
     return agg.select(
         "key", "records", "distinct_n", (F.col("records") - F.col("distinct_n")).alias("repeated"),
-        "first_n", "last_n", (F.col("last_n") - F.col("first_n") + 1 - F.col("distinct_n")).alias("missing"),
+        "first_n", "last_n", missing.alias("missing"),
         "other_values")
 
 

@@ -54,7 +54,8 @@ class VersionedTable:
         spark = incoming.sparkSession
         version = self.version(spark)
         merged = upsert_by_key(self.current(spark), incoming, self.keys, replace=replace)
-        merged.write.mode("error").parquet(f"{self.path}/version={version + 1}")
+        # What a failed merge left under the next version is not visible to readers and is replaced.
+        merged.write.mode("overwrite").parquet(f"{self.path}/version={version + 1}")
         return self.current(spark)
 
 
@@ -74,18 +75,19 @@ class AppendOnlyKeyedTable:
     def add_new(self, incoming: DataFrame, partition_by: Sequence[str] = (), prune_on: str | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet; returns the table afterwards.
 
-        With ``prune_on`` (a partition column that a key always maps to the
-        same value of), only the stored partitions holding values present in
-        ``incoming`` are read for the key check.
+        With ``prune_on`` (a timestamp partition column that a key always maps to the
+        same value of), only the stored partitions within
+        ``incoming``'s range, and those of null, are read for the key check.
         """
         spark = incoming.sparkSession
         existing = self.read(spark)
         if existing is not None and prune_on:
-            values = [r[0] for r in incoming.select(prune_on).distinct().collect()]
-            present = F.col(prune_on).isin([v for v in values if v is not None])
-            if any(v is None for v in values):
-                present = present | F.col(prune_on).isNull()
-            existing = existing.filter(present)
+            # Instants travel as microseconds, since the driver's local time repeats an hour in autumn.
+            hour = F.unix_micros(F.col(prune_on).cast("timestamp"))
+            least, most = incoming.agg(F.min(hour), F.max(hour)).first()
+            inside = F.lit(False) if least is None else F.col(prune_on).between(
+                F.timestamp_micros(F.lit(least)), F.timestamp_micros(F.lit(most)))
+            existing = existing.filter(inside | F.col(prune_on).isNull())
         new = incoming if existing is None else incoming.join(existing.select(*self.keys), self.keys, "left_anti")
         writer = new.write.mode("append")
         if partition_by:

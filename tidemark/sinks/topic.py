@@ -38,9 +38,9 @@ def write_topic(messages: DataFrame, path: str, mode: str = "append") -> None:
     messages.write.mode(mode).parquet(path)
 
 
-def topic_json_sink(df: DataFrame, path: str, topic: str = "weblogs") -> None:
+def topic_json_sink(df: DataFrame, path: str, topic: str = "weblogs", mode: str = "append") -> None:
     """Publish each row as one keyless JSON message; null columns are omitted."""
-    write_topic(as_messages(df, F.to_json(F.struct(*df.columns)), topic=topic), path)
+    write_topic(as_messages(df, F.to_json(F.struct(*df.columns)), topic=topic), path, mode)
 
 
 def topic_string_sink(df: DataFrame, path: str, key: str = "myKey", value: str = "value",

@@ -9,7 +9,8 @@ DEFAULT_LOG_GLOB = "access_log_*.log"
 
 
 def _local_path(uri):
-    return F.regexp_replace(uri, r"^file:(//)?", "")
+    """The plain path of a file URI; ``+`` stands for itself there, unlike in a query string."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
 
 
 def log_file_scan(spark: SparkSession, root: str, pattern: str = DEFAULT_LOG_GLOB) -> DataFrame:

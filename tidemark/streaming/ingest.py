@@ -33,13 +33,12 @@ def log_ingest_stream(spark: SparkSession, root: str, geo_ranges: DataFrame, out
                                                 F.substring(F.col("path"), len(prefix) + 1, 1 << 30))
                                  .otherwise(F.col("path")))
     lines = lines.withColumn("host", F.regexp_extract(F.col("path"), HOST_FROM_PATH, 1))
-    geo = geo_ranges.persist()
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(accesslog.access_log_rejects(batch), f"{out_dir}/quarantine", batch_id)
-        events = enriched_events(batch, geo)
-        topic_json_sink(events, f"{out_dir}/topic/batch={batch_id:020d}", topic="weblogs")
+        events = enriched_events(batch, geo_ranges)
+        topic_json_sink(events, f"{out_dir}/topic/batch={batch_id:020d}", topic="weblogs", mode="overwrite")
         batch.unpersist()
 
     return start(lines, f"{checkpoint_dir}/ingest", "append", emit, available_now)
