@@ -134,21 +134,21 @@ def _repeated(passages: DataFrame) -> DataFrame:
     """Stretches of windows that start earlier elsewhere: id, version, start and n (windows)."""
     here = F.struct("id", "start")
     same = ["phrase", "passage"]
-    firsts = passages.groupBy(*same).agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n"))
-    marked = stored(passages.join(firsts, same), "passages")
-    whole = marked.where(here != F.col("first")).select(*_KEYS, "start", F.size("windows").alias("n"))
-
-    # A phrase with a single passage has no other windows to compare.
-    first = marked.where(here == F.col("first"))
-    varied = first.groupBy("phrase").agg(F.min("passage").alias("a"), F.max("passage").alias("b")) \
-        .where("a <> b").select("phrase")
-    single = first.join(varied, "phrase").select(*_KEYS, "phrase", "start", F.posexplode("windows").alias("i", "window")) \
-        .select(*_KEYS, "phrase", "window", (F.col("start") + F.col("i")).alias("start"))
+    firsts = stored(passages.groupBy(*same).agg(F.min(here).alias("first")), "first-passages")
+    whole = passages.select(*_KEYS, *same, "start", F.size("windows").alias("n")).join(firsts, same) \
+        .where(here != F.col("first")).select(*_KEYS, "start", "n")
+
+    # Only a phrase with several different passages can have equal windows in two first passages.
+    varied = firsts.groupBy("phrase").agg(F.min("passage").alias("a"), F.max("passage").alias("b")).where("a <> b")
+    compared = firsts.join(varied.select("phrase"), "phrase").select(*same, "first.id", "first.start")
+    single = stored(passages.join(compared, [*same, "id", "start"])
+                    .select(*_KEYS, "phrase", "start", F.posexplode("windows").alias("i", "window"))
+                    .select(*_KEYS, "phrase", "window", (F.col("start") + F.col("i")).alias("start")), "single-windows")
     earliest = single.groupBy("phrase", "window").agg(F.min(here).alias("first"), F.max(here).alias("last")) \
         .where("first <> last").drop("last")
     again = single.join(earliest, ["phrase", "window"]).where(here != F.col("first")) \
         .select(*_KEYS, "start", F.lit(1).alias("n"))
-    return whole.unionByName(again)
+    return stored(whole, "repeated-passages").unionByName(stored(again, "repeated-windows"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -178,7 +178,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     shards = docs.select("shard", *_KEYS, "text").groupBy("shard")
     passages = stored(shards.cogroup(places.groupBy("shard")).applyInArrow(locate, _PASSAGES), "located-passages")
-    stretches = _repeated(passages).groupBy(*_KEYS).agg(F.collect_set(F.struct("start", "n")).alias("repeats"))
+    stretches = stored(_repeated(passages).groupBy(*_KEYS)
+                       .agg(F.collect_set(F.struct("start", "n")).alias("repeats")), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
