@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemark.llm.tables import identity, stored
+from tidemark.llm.tables import discard, identity, stored
 from tidemark.llm.text import Words, mix, slices, words_of
 from tidemark.session import table
 
@@ -131,7 +131,10 @@ def _in_order(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _repeated(passages: DataFrame) -> DataFrame:
-    """Stretches of windows that start earlier elsewhere: id, version, start and n (windows)."""
+    """Stretches of windows that start earlier elsewhere: id, version, start and n (windows).
+
+    The large stored tables, ``passages`` among them, go as soon as they are used up.
+    """
     here = F.struct("id", "start")
     same = ["phrase", "passage"]
     firsts = stored(passages.groupBy(*same).agg(F.min(here).alias("first")), "first-passages")
@@ -144,11 +147,15 @@ def _repeated(passages: DataFrame) -> DataFrame:
     single = stored(passages.join(compared, [*same, "id", "start"])
                     .select(*_KEYS, "phrase", "start", F.posexplode("windows").alias("i", "window"))
                     .select(*_KEYS, "phrase", "window", (F.col("start") + F.col("i")).alias("start")), "single-windows")
+    repeated = stored(whole, "repeated-passages")
+    discard(passages)
     earliest = single.groupBy("phrase", "window").agg(F.min(here).alias("first"), F.max(here).alias("last")) \
         .where("first <> last").drop("last")
     again = single.join(earliest, ["phrase", "window"]).where(here != F.col("first")) \
         .select(*_KEYS, "start", F.lit(1).alias("n"))
-    return stored(whole, "repeated-passages").unionByName(stored(again, "repeated-windows"))
+    again = stored(again, "repeated-windows")
+    discard(single)
+    return repeated.unionByName(again)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:

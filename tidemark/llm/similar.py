@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import discard, stored
 from tidemark.llm.text import mix, slices, words_of
 from tidemark.session import table
 
@@ -191,6 +191,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
     groups = prefixes.groupBy("gram").agg(F.min(F.struct("rare", "node")).alias("hub"), F.max("node").alias("last"),
                                           F.min("node").alias("first")).where("first <> last")
     members = stored(prefixes.join(groups.select("gram", F.col("hub.node").alias("hub")), "gram"), "prefix-groups")
+    discard(prefixes)
 
     # Most near copies share their rarest n-grams with the same hub.
     to_hubs = members.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")) \

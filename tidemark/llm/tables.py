@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.session import scratch_path
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -29,8 +31,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     nothing reads them again, and several large steps would otherwise hold the
     executors' disks at the same time.
     """
-    with _released_shuffles(df.sparkSession):
-        return materialize(df, label)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    with _released_shuffles(spark):
+        df.write.parquet(path)
+    table = spark.read.parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` returned and that nothing will read again."""
+    spark = table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def identity() -> dict[str, Column]:
