@@ -5,8 +5,10 @@ import os
 import random
 import re
 from pathlib import Path
+from zlib import crc32
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,7 +92,13 @@ def test_token_files_and_packing_hold_every_id(spark, docs):
     tokenizer = Tokenizer.from_str(vocabulary)
     lengths = sorted((-1 if i is None else i, len(tokenizer.encode(t or "").ids) + 1) for i, t in made_up_rows())
     folder = scratch_path(spark, "tokens")
-    rows = token_files.read_token_files(token_files.write_token_files(docs, folder, vocabulary), folder).collect()
+    ids = [[*tokenizer.encode(t or "").ids, 0] for _, t in made_up_rows()]
+    for end_id, id_bytes in ((70_000, 4), (0, 2)):
+        manifest = token_files.write_token_files(docs, folder, vocabulary, end_id)
+        assert {r.id_bytes for r in manifest.collect()} == {id_bytes}
+        rows = token_files.read_token_files(manifest, folder).collect()
+        expected = sorted(crc32(np.array([*i[:-1], end_id], "<u4")) for i in ids)
+        assert sorted(r.ids_crc32 for r in rows) == expected
     rows.sort(key=lambda r: r.start)
     assert [(-1 if r.doc_id is None else r.doc_id, r.n_tokens) for r in rows] == lengths
     assert [r.start for r in rows] == [sum(n for _, n in lengths[:i]) for i in range(len(rows))]

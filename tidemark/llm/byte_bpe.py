@@ -37,6 +37,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        self.largest_id = max(self._tokenizer.get_vocab().values(), default=0)
         self._by_piece = self._tokenizer.normalizer is None and '"ByteLevel"' in tokenizer_json
         self._letters = _byte_letters()
         self._pieces: dict[str, bytes] = {}

@@ -1,9 +1,10 @@
 """Token ids of a corpus as flat binary files that readers map into memory.
 
 The ordered corpus is cut into shards.  A shard has two files of little-endian
-unsigned integers: ``<name>.tokens`` with the 32-bit ids of its documents one
-after another, and ``<name>.index`` with a 64-bit (document id, offset) pair for
-each document, the offset counting ids within the shard.  A manifest, stored as
+unsigned integers: ``<name>.tokens`` with the ids of its documents one after
+another, in 16 bits if the vocabulary allows it and else in 32, and
+``<name>.index`` with a 64-bit (document id, offset) pair for each document, the
+offset counting ids within the shard.  A manifest, stored as
 a table, names the files; a shard's place in the whole corpus is the sum of the
 ids in the shards before it.
 
@@ -32,7 +33,7 @@ from tidemark.llm.tables import stored
 from tidemark.llm.text import slices
 from tidemark.session import scratch_path, table
 
-_MANIFEST = "shard int, path string, documents long, tokens long"
+_MANIFEST = "shard int, path string, id_bytes int, documents long, tokens long"
 _EXTENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _NO_ID = -(1 << 63)
 
@@ -46,29 +47,31 @@ def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 0) -> DataFrame:
     """Encode every text, end it with ``end_id``, and write the ids in ascending ``doc_id`` order.
 
-    Returns the manifest: shard, path (without suffix), documents, tokens and
-    base, the number of ids in all shards before.  A null or empty text has the
+    Returns the manifest: shard, path (without suffix), id_bytes (2 or 4),
+    documents, tokens and base, the number of ids in all shards before.  A null or empty text has the
     end id alone.  Rows without an id come first; rows that repeat an id follow
     one another in any order.  An empty input gives an empty manifest.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_json).encode, end_id.to_bytes(4, "little")
+        tokenizer, end = encoder(tokenizer_json), end_id.to_bytes(4, "little")
+        id_bytes = 2 if max(tokenizer.largest_id, end_id) < 1 << 16 else 4
         shard = TaskContext.get().partitionId()
         files, root = _filesystem(folder)
         name = f"{root}/part-{shard:06d}-{uuid.uuid4().hex[:12]}"
         documents = tokens = 0
         with files.open_output_stream(f"{name}.tokens") as ids_out, files.open_output_stream(f"{name}.index") as index:
             for batch in slices(batches, "text"):
-                ids = [i + end for i in encode(batch["text"])]
+                ids = [i + end for i in tokenizer.encode(batch["text"])]
                 lengths = np.array([len(i) // 4 for i in ids], np.int64)
                 offsets = tokens + np.concatenate(([0], np.cumsum(lengths)[:-1]))
                 doc_ids = batch["doc_id"].fill_null(_NO_ID).to_numpy(zero_copy_only=False)
                 index.write(np.stack([doc_ids, offsets], 1).astype("<i8").tobytes())
-                ids_out.write(b"".join(ids))
+                ids_out.write(np.frombuffer(b"".join(ids), "<u4").astype(f"<u{id_bytes}").tobytes())
                 documents, tokens = documents + len(ids), tokens + int(lengths.sum())
         if documents:
             yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "path": [name],
+                                              "id_bytes": pa.array([id_bytes], pa.int32()),
                                               "documents": [documents], "tokens": [tokens]})
 
     _make_folder(folder)
@@ -94,20 +97,21 @@ def _mapped(files: pafs.FileSystem, path: str, kind: str) -> np.ndarray:
 
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
-    """Each document's place in the corpus, length and crc32 of its ids, read from the files."""
+    """Each document's place in the corpus, length and crc32 of its ids (as 32-bit integers), read from the files."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, _ = _filesystem(folder)
         for batch in batches:
-            for path, base in zip(batch["path"].to_pylist(), batch["base"].to_pylist(), strict=True):
-                ids = _mapped(files, f"{path}.tokens", "<u4")
+            for path, id_bytes, base in zip(*(batch[c].to_pylist() for c in ("path", "id_bytes", "base")), strict=True):
+                ids = _mapped(files, f"{path}.tokens", f"<u{id_bytes}")
                 doc_ids, starts = _mapped(files, f"{path}.index", "<i8").reshape(-1, 2).T
                 ends = np.append(starts[1:], len(ids))
+                checksums = [crc32(ids[s:e].astype("<u4")) for s, e in zip(starts, ends, strict=True)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(doc_ids, mask=doc_ids == _NO_ID),
                     "start": pa.array(starts + base),
                     "n_tokens": pa.array(ends - starts),
-                    "ids_crc32": pa.array([crc32(ids[s:e]) for s, e in zip(starts, ends, strict=True)], pa.int64())})
+                    "ids_crc32": pa.array(checksums, pa.int64())})
 
     return manifest.repartition("shard").mapInArrow(read, _EXTENTS)
 
