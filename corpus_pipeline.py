@@ -24,8 +24,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and all that have no id."""
-    others = similar.similar_groups(docs).where("doc_id <> component_id").select("doc_id")
+    """Keep one document of each group that shares 80 per cent of its word 5-grams, and all that have no id."""
+    others = similar.similar_groups(docs, percent=80, size=5).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import exact_dedup, language, licenses, nearest, packing, piece_bpe, quality, repeats, similar, token_files
 from tidemark.session import scratch_path
 
@@ -85,6 +86,13 @@ def test_similar_documents_are_connected(docs):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), component.get(r.doc_id)), r
 
 
+def test_pipeline_drops_a_near_copy_with_a_fifth_added(spark):
+    words = [f"w{i}" for i in range(485)]  # 396 of 481 word 5-grams in common: 0.823
+    rows = [(1, " ".join(words[:400])), (2, " ".join(words)), (3, "other text"), (None, "no id")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.doc_id for r in kept} == {1, 3, None}
+
+
 def test_token_files_and_packing_hold_every_id(spark, docs):
     from tokenizers import Tokenizer
 
