@@ -166,6 +166,22 @@ def test_licenses_come_from_the_nearest_directory(spark):
                      "a/b/c/y.py": ("GPL-3.0", "a/b"), "a/b/z.py": ("CC-BY-NC-4.0", "a/b/z.py"), "q/w.py": (None, None)}
 
 
+def test_licenses_are_found_by_text_header_and_tag(spark):
+    texts = licenses.known_templates()
+    gpl, mit, apache = (next(t for t in texts[name] if start in t) for name, start in
+                        (("GPL-2.0", "GNU GENERAL PUBLIC"), ("MIT", "Permission is"), ("Apache-2.0", "you may not use")))
+    header = "\n".join(f"# {line}" for line in ["Reads tables.", "Copyright 2020 A. Body", "", *apache.splitlines()])
+    prose = "The house of the man in the street is one of the oldest, and it is not for sale to any person. " * 30
+    files = [("m/LICENSE", f"Copyright (c) 2020 A. Body\n\n{mit}"), ("m/x.py", "x = 1"), ("g/COPYING", gpl),
+             ("s/a.py", "# SPDX-License-Identifier: Apache-2.0\nx = 1"), ("s/b.c", "/* SPDX-License-Identifier: Other-1.0 */"),
+             ("s/c.c", "// SPDX-License-Identifier: GPL-3.0-or-later"), ("s/d.py", f"#!/bin/python\n{header}\n\nx = 1"),
+             ("s/e.c", f"/*\n{mit}*/\nint x;"), ("p/LICENSE", prose)]
+    found = {r.path: r.license for r in
+             licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"m/LICENSE": "MIT", "m/x.py": "MIT", "g/COPYING": "GPL-2.0", "s/a.py": "Apache-2.0", "s/b.c": None,
+                     "s/c.c": "GPL-3.0", "s/d.py": "Apache-2.0", "s/e.c": "MIT", "p/LICENSE": None}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     vocabulary = tokenizer_file("byte_bpe_50k.json").read_text("utf-8")

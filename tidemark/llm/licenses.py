@@ -1,12 +1,18 @@
 """The licence of every file, from its own notice or the nearest directory above.
 
-Lines that name a licence are compared with short templates by the cosine of
-their sparse TF-IDF vectors.  A file without a notice inherits from the licence
-files of the nearest ancestor directory that has any, found by joining paths.
+Lines that name a licence, the block of text that heads a file and whole licence
+files are compared with templates by the cosine of their sparse TF-IDF vectors.
+The templates of a licence are its full text, the headers it asks for, the
+sentences that usually state it and its SPDX tag.  A file without a notice
+inherits from the licence files of the nearest ancestor directory that has any,
+found by joining paths.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,45 +28,88 @@ NOTICES = {
     "BSD-3-Clause": "Redistribution and use in source and binary forms under the BSD License",
     "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
 }
+# Other sentences for these and for licences that are close to them.
+MORE_NOTICES = {
+    "MIT": ["The MIT License (MIT)", "Licensed under the MIT License"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
+    "AGPL-3.0": ["GNU Affero General Public License", "Licensed under the GNU Affero General Public License, version 3"],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License",
+                  "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+}
 NOTICE_WORDS = r"(?i)licen[sc]e|spdx|copyright|redistribution"
-LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)\b"
+LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying|notice)\b"
+# The comments a file begins with, or else its lines up to the first empty one.
+HEADER = (r"""(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3}|(?:#|//|--|;|%|<\?)[^\r\n]*+))++"""
+          r"""|\A\s*+(?:[^\r\n]++(?:\r?\n|\z))++""")
+_SPDX_TAG = "spdx-license-identifier"
+
+
+def known_templates() -> dict[str, list[str]]:
+    """The templates of each licence; the files of texts are named by SPDX id, with a suffix after ``_``."""
+    templates = {name: [text] for name, text in NOTICES.items()}
+    for name, texts in MORE_NOTICES.items():
+        templates.setdefault(name, []).extend(texts)
+    for file in sorted(package_files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        templates.setdefault(file.name.removesuffix(".txt").split("_")[0], []).append(file.read_text("utf-8"))
+    for name, texts in templates.items():
+        versions = ("", "-only", "-or-later") if "GPL" in name else ("",)
+        texts += [f"{_SPDX_TAG}: {name}{version}" for version in versions]
+    return templates
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|\.(?:\s|$)"), lambda w: w != "")
+    """Lower-case words; an SPDX tag and its licence are one word, since the tag alone says nothing."""
+    text = F.regexp_replace(F.lower(text), rf"{_SPDX_TAG}:[\s(]*", f"{_SPDX_TAG}-")
+    return F.filter(F.split(text, r"[^\p{L}\p{N}.-]+|\.(?:\s|$)"), lambda w: w.rlike(r"[\p{L}\p{N}]"))
+
+
+def _passages(path: Column, text: Column) -> Column:
+    """The parts of a file that may state its licence: single lines, its header, and all of a licence file."""
+    lines = F.filter(F.split(text, r"[\r\n]+"), lambda x: x.rlike(NOTICE_WORDS))
+    header = F.when(F.size(lines) > 0, F.regexp_extract(text, HEADER, 0))
+    whole = F.when(F.element_at(F.split(path, "/"), -1).rlike(LICENSE_FILE), text)
+    return F.array_distinct(F.concat(lines, F.filter(F.array(header), lambda x: x.rlike(NOTICE_WORDS)),
+                                     F.array_compact(F.array(whole))))
 
 
 def _vectors(lines: DataFrame, keys: list[str], documents_with: DataFrame, total: int) -> DataFrame:
     """keys, term and weight, each vector of length one."""
     counts = lines.select(*keys, F.explode(_terms(F.col("line"))).alias("term")).groupBy(*keys, "term").count()
     weighted = counts.join(documents_with, "term", "left").withColumn(
-        "weight", F.col("count") * (1 + F.log(F.lit(1.0 + total) / (1 + F.coalesce("df", F.lit(0))))))
+        "weight", (1 + F.log("count")) * (1 + F.log(F.lit(1.0 + total) / (1 + F.coalesce("df", F.lit(0))))))
     lengths = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     return weighted.join(lengths, keys).select(*keys, "term", (F.col("weight") / F.col("length")).alias("weight"))
 
 
-def find_notices(files: DataFrame, templates: dict[str, str], least: float) -> DataFrame:
+def find_notices(files: DataFrame, templates: Mapping[str, str | Sequence[str]], least: float) -> DataFrame:
     """``path``, ``license`` and ``similarity`` of each file's best notice; ties go to the first licence name.
 
-    Equal lines are compared once, however many files carry them.
+    Equal passages are compared once, however many files carry them.
     """
-    lines = stored(files.select("path", F.explode(F.filter(F.split("text", r"[\r\n]+"),
-                                                          lambda x: x.rlike(NOTICE_WORDS))).alias("line")), "notices")
-    different = lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+    passages = stored(files.select("path", F.explode(_passages(F.col("path"), F.col("text"))).alias("line"))
+                      .withColumn("passage", F.md5("line")), "notices")
+    different = passages.groupBy("passage", "line").agg(F.count(F.lit(1)).alias("copies"))
     totals = different.agg(F.sum("copies")).first()[0] or 0
     documents_with = different.select("copies", F.explode(F.array_distinct(_terms(F.col("line")))).alias("term")) \
         .groupBy("term").agg(F.sum("copies").alias("df"))
-    wanted = files.sparkSession.createDataFrame(list(templates.items()), "license string, line string")
-    ours = _vectors(wanted, ["license"], documents_with, totals).withColumnRenamed("weight", "template_weight")
-    scores = _vectors(different.select("line"), ["line"], documents_with, totals).join(ours, "term") \
-        .groupBy("line", "license").agg(F.sum(F.col("weight") * F.col("template_weight")).alias("similarity"))
-    best = scores.where(F.col("similarity") >= least).groupBy("line").agg(
+    rows = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    wanted = files.sparkSession.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                                "template int, license string, line string")
+    ours = _vectors(wanted, ["template", "license"], documents_with, totals).withColumnRenamed("weight", "template_weight")
+    scores = _vectors(different, ["passage"], documents_with, totals).join(ours, "term") \
+        .groupBy("passage", "template", "license") \
+        .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("similarity"))
+    best = scores.where(F.col("similarity") >= least).groupBy("passage").agg(
         F.min(F.struct((-F.col("similarity")).alias("rank"), "license")).alias("best"))
-    return lines.join(best, "line").groupBy("path").agg(F.min("best").alias("best")) \
+    return passages.select("path", "passage").join(best, "passage").groupBy("path").agg(F.min("best").alias("best")) \
         .select("path", "best.license", (-F.col("best.rank")).alias("similarity"))
 
 
-def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, least: float = 0.6) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None,
+                  least: float = 0.6) -> DataFrame:
     """``files`` (path, text and others but text) with license, similarity and licensed_by.
 
     ``licensed_by`` is the file's own path, or the directory whose licence files
@@ -69,7 +118,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, lea
     has no notice.  Rows that repeat a path share its best notice.
     """
     files = files.drop("license", "similarity", "licensed_by")
-    own = stored(find_notices(files.select("path", "text"), templates or NOTICES, least), "file-licenses")
+    own = stored(find_notices(files.select("path", "text"), templates or known_templates(), least), "file-licenses")
     directory = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     by_directory = own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)) \
         .groupBy(directory.alias("above")).agg(F.min(F.struct((-F.col("similarity")).alias("rank"), "license")).alias("best"))
