@@ -166,6 +166,15 @@ def test_licenses_come_from_the_nearest_directory(spark):
                      "a/b/c/y.py": ("GPL-3.0", "a/b"), "a/b/z.py": ("CC-BY-NC-4.0", "a/b/z.py"), "q/w.py": (None, None)}
 
 
+def test_a_license_at_the_root_holds_for_all_below(spark):
+    files = [("LICENSE", "Released under the MIT License."), ("x.py", ""), ("src/x.py", ""), ("src/a/y.py", None),
+             ("/COPYING", licenses.NOTICES["GPL-3.0"]), ("/x.py", ""), ("/src/a/y.py", "")]
+    found = {r.path: (r.license, r.licensed_by) for r in
+             licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"LICENSE": ("MIT", "LICENSE"), "x.py": ("MIT", ""), "src/x.py": ("MIT", ""), "src/a/y.py": ("MIT", ""),
+                     "/COPYING": ("GPL-3.0", "/COPYING"), "/x.py": ("GPL-3.0", "/"), "/src/a/y.py": ("GPL-3.0", "/")}
+
+
 def test_licenses_are_found_by_text_header_and_tag(spark):
     texts = licenses.known_templates()
     gpl, mit, apache = (next(t for t in texts[name] if start in t) for name, start in

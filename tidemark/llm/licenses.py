@@ -91,7 +91,7 @@ def find_notices(files: DataFrame, templates: Mapping[str, str | Sequence[str]],
     """
     passages = stored(files.select("path", F.explode(_passages(F.col("path"), F.col("text"))).alias("line"))
                       .withColumn("passage", F.md5("line")), "notices")
-    different = passages.groupBy("passage", "line").agg(F.count(F.lit(1)).alias("copies"))
+    different = stored(passages.groupBy("passage", "line").agg(F.count(F.lit(1)).alias("copies")), "different-notices")
     totals = different.agg(F.sum("copies")).first()[0] or 0
     documents_with = different.select("copies", F.explode(F.array_distinct(_terms(F.col("line")))).alias("term")) \
         .groupBy("term").agg(F.sum("copies").alias("df"))
@@ -108,6 +108,19 @@ def find_notices(files: DataFrame, templates: Mapping[str, str | Sequence[str]],
         .select("path", "best.license", (-F.col("best.rank")).alias("similarity"))
 
 
+def _directory(path: Column) -> Column:
+    """A path's directory: empty for a file at the root of relative paths, ``/`` at that of absolute ones."""
+    return F.when(path.rlike("^/[^/]*$"), "/").otherwise(F.regexp_extract(path, r"^(.*)/[^/]*$", 1))
+
+
+def _with_ancestors(directory: Column) -> Column:
+    """A directory and all above it, up to the root."""
+    parts = F.split(directory, "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    root = F.when(directory.startswith("/"), "/").otherwise("")
+    return F.array_union(F.array(root), F.filter(above, lambda a: a != ""))
+
+
 def scan_licenses(files: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None,
                   least: float = 0.6) -> DataFrame:
     """``files`` (path, text and others but text) with license, similarity and licensed_by.
@@ -119,13 +132,11 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str | Sequence[str]]
     """
     files = files.drop("license", "similarity", "licensed_by")
     own = stored(find_notices(files.select("path", "text"), templates or known_templates(), least), "file-licenses")
-    directory = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    directory = _directory(F.col("path"))
     by_directory = own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)) \
         .groupBy(directory.alias("above")).agg(F.min(F.struct((-F.col("similarity")).alias("rank"), "license")).alias("best"))
-    parts = F.split("directory", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     inherited = files.where("path IS NOT NULL").select(directory.alias("directory")).distinct() \
-        .select("directory", F.explode(above).alias("above")).join(by_directory, "above") \
+        .select("directory", F.explode(_with_ancestors(F.col("directory"))).alias("above")).join(by_directory, "above") \
         .groupBy("directory").agg(F.max_by(F.struct("best", "above"), F.length("above")).alias("from"))
     found = files.drop("text").withColumn("directory", directory) \
         .join(own.withColumnRenamed("path", "own_path"), F.col("path") == F.col("own_path"), "left") \
