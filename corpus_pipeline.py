@@ -13,9 +13,10 @@ from tidemark.session import table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language; the predicted language fills in for a missing one."""
-    known = language.predict_language(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop texts that are null or have no letter; the predicted language, if any, fills in for a missing one."""
+    found = F.nullif("lang_pred", F.lit(language.UNKNOWN))
+    return language.predict_language(docs, language.train(docs)).where(F.col("text").rlike(r"\p{L}")) \
+        .withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -144,6 +144,12 @@ def test_held_out_accuracy(spark, small_dir):
     assert right > 0.8
 
 
+def test_pipeline_keeps_texts_of_unlabelled_corpora(spark):
+    rows = [(1, "some text", None), (2, None, None), (3, "12 !", None), (4, "текст", None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, f"{SCHEMA}, lang string"), "").collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[3]]
+
+
 def test_nearest_vectors_equal_sql(spark, odd_dir):
     db = duckdb.connect()
     db.sql(f"CREATE VIEW embeddings AS SELECT * FROM '{odd_dir}/embeddings.parquet'")
