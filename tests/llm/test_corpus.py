@@ -9,6 +9,7 @@ from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,10 +145,24 @@ def test_held_out_accuracy(spark, small_dir):
     assert right > 0.8
 
 
-def test_pipeline_keeps_texts_of_unlabelled_corpora(spark):
-    rows = [(1, "some text", None), (2, None, None), (3, "12 !", None), (4, "текст", None)]
-    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, f"{SCHEMA}, lang string"), "").collect()
-    assert sorted(map(tuple, kept)) == [rows[0], rows[3]]
+def test_languages_of_one_script_are_told_apart(spark):
+    texts = {"ru": "все люди рождаются свободными и равными в своем достоинстве и правах", "el": "όλοι οι άνθρωποι γεννιούνται",
+             "uk": "всі люди народжуються вільними і рівними у своїй гідності та правах", "zh": "人人生而自由在尊严和权利上一律平等",
+             "ja": "すべての人間は生まれながらにして自由である"}
+    model = language.train(spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts.items())],
+                                                 f"{SCHEMA}, lang string"))
+    parts = [(i, t[len(t) // 3:]) for i, t in enumerate(texts.values())]
+    found = language.predict_language(spark.createDataFrame([*parts, (9, None), (8, "")], SCHEMA), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == dict(enumerate(texts)) | {9: "und", 8: "und"}
+
+
+def test_code_lengths_are_those_of_the_bytes():
+    numbers, _, gaps = language._contexts(pa.array(["\u0416\u0417\u0416"]))
+    numbers, counts = np.unique(np.delete(numbers, gaps), return_counts=True)
+    tree = language._ContextTree(numbers, counts)
+    context = int.from_bytes("  \u0416".encode()[:3], "big") << 8
+    every_byte = tree.bits((context + np.arange(256)).astype(np.uint32))
+    assert len(set(every_byte)) > 2 and (2.0 ** -every_byte).sum() <= 1
 
 
 def test_nearest_vectors_equal_sql(spark, odd_dir):

@@ -1,8 +1,9 @@
 """Language identification by prediction by partial matching.
 
 For each language, a context tree holds how often each byte followed the one to
-three bytes before it.  A byte that a context has not seen costs an escape and
-is looked up in the next shorter context.  After training the statistics are
+three bytes before it, for those that occurred; all 256 byte values count, so
+every script is told apart.  A byte that a context has not seen costs an escape
+and is looked up in the next shorter context.  After training the statistics are
 frozen, so the code length of every (context, byte) pair is a constant.  A text
 belongs to the language under which all of its bytes take the fewest bits.
 """
@@ -26,27 +27,49 @@ from tidemark.session import table
 
 UNKNOWN = "und"
 ORDER = 3
-# Bytes told apart, upper case as lower case; all others share symbol 0.
-_ALPHABET = b" abcdefghijklmnopqrstuvwxyz\xc3\xa0\xa1\xa4\xa7\xa8\xa9\xad\xb1\xb3\xb6\xb9\xbc"
-SYMBOLS = len(_ALPHABET) + 1
-_SYMBOL = np.zeros(256, np.int32)
-for _i, _byte in enumerate(_ALPHABET):
-    _SYMBOL[[_byte, ord(chr(_byte).upper()) if _byte < 128 else _byte]] = _i + 1
-_SYMBOL[[9, 10, 11, 12, 13]] = _SYMBOL[32]
 _GAP = b" " * ORDER
 
 
 def _contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A number for each byte and the bytes before it, where each text begins, and which are real bytes."""
+    """Each byte and the three before it as one number, where each text begins, and the places before its first byte."""
     texts = [_GAP + (t or b"") for t in texts.cast(pa.binary()).to_pylist()]
     starts = np.cumsum([0, *map(len, texts)])[:-1]
-    symbols = _SYMBOL[np.frombuffer(b"".join(texts), np.uint8)]
-    numbers = symbols.copy()
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint32)
+    numbers = data.copy()
     for back in range(1, ORDER + 1):
-        numbers[back:] += symbols[:-back] * SYMBOLS**back
-    real = np.ones(len(symbols), bool)
-    real[(starts[:, None] + np.arange(ORDER)).ravel()] = False
-    return numbers, starts, real
+        numbers[back:] |= data[:-back] << np.uint32(8 * back)
+    return numbers, starts, (starts[:, None] + np.arange(ORDER)).ravel()
+
+
+def _find(sorted_numbers: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number is, and whether it is there at all."""
+    at = np.minimum(np.searchsorted(sorted_numbers, wanted), len(sorted_numbers) - 1)
+    return at, sorted_numbers[at] == wanted
+
+
+class _ContextTree:
+    """One language's code lengths, for the (context, byte) numbers that occurred."""
+
+    def __init__(self, numbers: np.ndarray, counts: np.ndarray):
+        self._levels = []
+        for order in range(ORDER + 1):
+            seen, same = np.unique(numbers & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+            times = np.bincount(same, counts)
+            contexts, context, kinds = np.unique(seen >> np.uint32(8), return_inverse=True, return_counts=True)
+            total = np.bincount(context, times) + kinds
+            self._levels.append((seen, np.log2(total[context] / times), contexts, np.log2(total / kinds)))
+
+    def bits(self, numbers: np.ndarray, order: int = ORDER) -> np.ndarray:
+        """Bits for each number of ``order`` context bytes and a byte."""
+        if order < 0:
+            return np.full(len(numbers), 8.0)
+        seen, lengths, contexts, escapes = self._levels[order]
+        at, found = _find(seen, numbers)
+        bits, others = lengths[at], numbers[~found]
+        if len(others):
+            at, known = _find(contexts, others >> np.uint32(8))
+            bits[~found] = np.where(known, escapes[at], 0) + self.bits(others & np.uint32(256**order - 1), order - 1)
+        return bits
 
 
 @dataclass(frozen=True)
@@ -59,21 +82,22 @@ class LanguageModel:
 
 
 @lru_cache(maxsize=1)
-def code_lengths(model: LanguageModel) -> np.ndarray:
-    """Bits for each (context, byte) number under each language."""
+def context_trees(model: LanguageModel) -> list[_ContextTree]:
+    """The context tree of each language."""
+    return [_ContextTree(np.frombuffer(numbers, np.uint32), np.frombuffer(counts, np.int64))
+            for numbers, counts in zip(model.numbers, model.counts, strict=True)]
+
+
+def _text_bits(texts: pa.Array, trees: list[_ContextTree]) -> np.ndarray:
+    """The bits of each text (row) under each language (column); each different number is looked up once."""
+    numbers, starts, gaps = _contexts(texts)
+    coded = pa.array(numbers).dictionary_encode()
+    different, place = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     columns = []
-    for numbers, counts in zip(model.numbers, model.counts, strict=True):
-        full = np.zeros(SYMBOLS ** (ORDER + 1), np.float32)
-        full[np.frombuffer(numbers, np.int32)] = np.frombuffer(counts, np.int64)
-        bits = np.full((1, SYMBOLS), np.log2(SYMBOLS), np.float32)
-        for order in range(ORDER + 1):
-            seen = full.reshape(-1, SYMBOLS**order, SYMBOLS).sum(0)
-            kinds = (seen > 0).sum(1, keepdims=True)
-            total = np.maximum(seen.sum(1, keepdims=True) + kinds, 1)
-            shorter = np.tile(bits, (len(seen) // len(bits), 1))
-            escape = np.where(kinds > 0, -np.log2(np.maximum(kinds, 1) / total), 0)
-            bits = np.where(seen > 0, -np.log2(np.maximum(seen, 1) / total), escape + shorter).astype(np.float32)
-        columns.append(bits.ravel())
+    for tree in trees:
+        bits = tree.bits(different)[place]
+        bits[gaps] = 0
+        columns.append(np.add.reduceat(bits, starts))
     return np.stack(columns, 1)
 
 
@@ -85,25 +109,21 @@ def train(labelled: DataFrame, per_language: int = 4000) -> LanguageModel:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in slices(batches, "text"):
             for lang in pc.unique(batch["lang"]).to_pylist():
-                numbers, _, real = _contexts(batch["text"].filter(pc.equal(batch["lang"], lang)))
-                totals.setdefault(lang, np.zeros(SYMBOLS ** (ORDER + 1), np.int64))
-                totals[lang] += np.bincount(numbers[real], minlength=SYMBOLS ** (ORDER + 1))
-        for lang, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(seen), pa.string()),
-                                              "number": pa.array(seen, pa.int32()), "count": counts[seen]})
+                numbers, _, gaps = _contexts(batch["text"].filter(pc.equal(batch["lang"], lang)))
+                seen, counts = pa.array(np.delete(numbers, gaps), pa.int64()).value_counts().flatten()
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(seen), pa.string()),
+                                                  "number": seen, "count": counts})
 
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sample = sample_per_class(rows, "lang", per_language).select("text", "lang")
-    # At most SYMBOLS**4 rows for each language reach the driver, whatever the size of the corpus.
-    counted = sample.mapInArrow(count, "lang string, number int, count long") \
+    # The driver gets the different numbers of a bounded sample, whatever the size of the corpus.
+    counted = sample.mapInArrow(count, "lang string, number long, count long") \
         .groupBy("lang", "number").agg(F.sum("count").alias("count")).toArrow()
     languages = sorted(pc.unique(counted["lang"]).to_pylist())
     parts = [counted.filter(pc.equal(counted["lang"], lang)) for lang in languages]
-    return LanguageModel(tuple(languages), tuple(p["number"].to_numpy().tobytes() for p in parts),
+    return LanguageModel(tuple(languages), tuple(p["number"].to_numpy().astype(np.uint32).tobytes() for p in parts),
                          tuple(p["count"].to_numpy().tobytes() for p in parts))
 
 
@@ -116,15 +136,14 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table_ = code_lengths(model) if model.languages else None
+        trees = context_trees(model)
         for batch in slices(batches, "text"):
             known = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            if table_ is None:
+            if not trees:
                 best, score = np.zeros(len(batch), int), np.zeros(len(batch))
                 known = np.zeros(len(batch), bool)
             else:
-                numbers, starts, real = _contexts(batch["text"])
-                bits = np.add.reduceat(np.where(real[:, None], table_[numbers], np.float32(0)), starts, dtype=np.float64)
+                bits = _text_bits(batch["text"], trees)
                 best = bits.argmin(1)
                 score = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
             names = np.array([*model.languages, UNKNOWN], object)
