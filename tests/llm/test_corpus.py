@@ -28,6 +28,7 @@ def made_up_rows() -> list[tuple]:
     base = rng.choices(words, k=120)
     passage = " ".join(rng.choices(words, k=30))
     texts = [" ".join(base), "\t".join(base), None, "", " \n ", "one", "One two three", "same " * 60]
+    texts += ["one<|endoftext|>two <|endoftext|>", "<|endoftext|>"]
     for i in range(12):
         near = base[:]
         near[rng.randrange(120)] = f"changed{i}"
@@ -165,6 +166,12 @@ def test_code_lengths_are_those_of_the_bytes():
     assert len(set(every_byte)) > 2 and (2.0 ** -every_byte).sum() <= 1
 
 
+def test_pipeline_keeps_texts_of_unlabelled_corpora(spark):
+    rows = [(1, "some text", None), (2, None, None), (3, "12 !", None), (4, "текст", None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, f"{SCHEMA}, lang string"), "").collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[3]]
+
+
 def test_nearest_vectors_equal_sql(spark, odd_dir):
     db = duckdb.connect()
     db.sql(f"CREATE VIEW embeddings AS SELECT * FROM '{odd_dir}/embeddings.parquet'")

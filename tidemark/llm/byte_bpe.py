@@ -2,6 +2,8 @@
 
 The tokenizer splits a text into pieces and merges bytes only inside a piece.
 Most pieces of a corpus repeat, so only new ones reach the tokenizer's model.
+Texts that contain an added token, such as an end mark, are encoded by the
+tokenizer itself, which finds these before it splits the rest.
 """
 
 from __future__ import annotations
@@ -30,13 +32,14 @@ def _byte_letters() -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, special tokens' names being ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does without its post-processing."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or "(?!)")
         self.largest_id = max(self._tokenizer.get_vocab().values(), default=0)
         self._by_piece = self._tokenizer.normalizer is None and '"ByteLevel"' in tokenizer_json
         self._letters = _byte_letters()
@@ -48,18 +51,28 @@ class Encoder:
             tokens = tokenize(piece.encode().decode("latin-1").translate(letters))
             self._pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; a null or empty text has none."""
         texts = [t or "" for t in texts.to_pylist()]
         if not self._by_piece:
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+            return self._encode_whole(texts)
+        whole = [i for i, t in enumerate(texts) if self._added.search(t)]
+        encoded = self._encode_whole([texts[i] for i in whole])
+        for i in whole:
+            texts[i] = ""
         if len(self._pieces) > CACHE_PIECES:
             self._pieces.clear()
         split = [(_PIECE if _NOT_LATIN.search(t) else _LATIN_PIECE).findall(t) for t in texts]
         self._learn(set().union(*split).difference(self._pieces))
         known = self._pieces.__getitem__
-        return [b"".join(map(known, pieces)) for pieces in split]
+        ids = [b"".join(map(known, pieces)) for pieces in split]
+        for i, own in zip(whole, encoded, strict=True):
+            ids[i] = own
+        return ids
 
 
 @lru_cache(maxsize=1)
