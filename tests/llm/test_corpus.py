@@ -136,6 +136,13 @@ def test_pieces_equal_the_library(spark):
         assert (r.ids, r.decoded) == (",".join(map(str, ids)), library.decode(ids))
 
 
+def test_decoded_text_comes_from_the_ids(monkeypatch):
+    codec = piece_bpe.PieceCodec(tokenizer_file("piece_bpe_32k.model").read_bytes())
+    other = codec._ids("▁other") + codec._ids("\x01é")
+    monkeypatch.setattr(codec, "_ids", lambda word: other)
+    assert codec.encode_decode(["text"]) == [(",".join(map(str, other)), len(other), "other\x01é")]
+
+
 def test_held_out_accuracy(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     wrong = language.language_report(spark, small_dir).join(documents, "doc_id").where("held_out AND lang <> lang_pred")

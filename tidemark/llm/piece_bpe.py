@@ -52,7 +52,7 @@ class PieceCodec:
             self._matches.add_word(text, (i, len(text)))
         self._matches.make_automaton()
         self._compatible: dict[int, bool] = {}
-        self._words: dict[str, tuple[str, int]] = {}
+        self._words: dict[str, tuple[str, int, str]] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Merge from single characters, best piece first and leftmost among equals."""
@@ -89,12 +89,17 @@ class PieceCodec:
             at -= lengths[at]
         return ids[::-1]
 
+    def _decode(self, ids: list[int]) -> str:
+        """The text of a word's ids; bytes that form no character become U+FFFD."""
+        parts = [bytes([self._bytes[i]]) if i in self._bytes else self._text[i].encode() for i in ids]
+        return b"".join(parts).decode("utf-8", "replace").replace(_SPACE, " ")
+
     def _learn(self, words: set[str]) -> None:
         if len(self._compatible) > 4 * CACHE_WORDS:
             self._compatible.clear()
         for word in words:
             ids = self._ids(word)
-            self._words[word] = (",".join(map(str, ids)), len(ids))
+            self._words[word] = (",".join(map(str, ids)), len(ids), self._decode(ids))
 
     def encode_decode(self, texts: list[str]) -> list[tuple[str, int, str]]:
         """Each text's ids as decimals joined by commas, their number, and the text they decode to."""
@@ -105,7 +110,7 @@ class PieceCodec:
         known, results = self._words, []
         for words in split:
             coded = [known[w] for w in words]
-            decoded = "".join(words).replace(_SPACE, " ")[1:]  # the space that encoding puts before a text goes
+            decoded = "".join([c[2] for c in coded])[1:]  # the space that encoding puts before a text goes
             results.append((",".join([c[0] for c in coded]), sum([c[1] for c in coded]), decoded))
         return results
 
