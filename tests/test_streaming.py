@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tidemark.operators import events as ev
 from tidemark.plans.weblogs import http_metrics_of
 from tidemark.schemas import TOPIC
 from tidemark.session import scratch_path
+from tidemark.sinks.index import BulkFolderStore
 from tidemark.streaming import feed as sfeed
 from tidemark.streaming import weblogs as sweb
 from tidemark.streaming.common import run_to_end
@@ -36,12 +38,10 @@ def test_http_metrics_survive_restart(spark):
     first, second = log_rows(0, 60), log_rows(60, 60)
     reader = lambda: spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     write_file(spark, first, f"{src}/a")
-    for q in sweb.http_metrics_stream(reader(), out, cp, delay="1 minute"):
+    for q in sweb.http_metrics_stream(reader(), out, cp):
         run_to_end(q)
-    closing = log_rows(10_000, 1)
     write_file(spark, second, f"{src}/b")
-    write_file(spark, [closing[0][:5] + (BASE + dt.timedelta(days=1), 0)], f"{src}/c")
-    for q in sweb.http_metrics_stream(reader(), out, cp, delay="1 minute"):
+    for q in sweb.http_metrics_stream(reader(), out, cp):
         run_to_end(q)
     got = {(r.window_start, r.metric_name): r.metric_value
            for r in sweb.http_metrics_stream_result(spark, out).collect()}
@@ -65,41 +65,117 @@ def test_signature_revisions_follow_late_records(spark):
             off += 1
         write_file(spark, rows, f"{src}/b{i}")
     reader = spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    run_to_end(sfeed.signature_relay_stream(reader, out, cp, delay="500 milliseconds"))
+    run_to_end(sfeed.signature_relay_stream(reader, out, cp))
     revisions = spark.read.parquet(f"{out}/revisions").filter(F.col("window_start") == BASE)
     seen = [r.signature for r in revisions.orderBy("batch").collect()]
-    assert seen[0] == "12" and seen[-1] == "1246"
+    assert seen == ["12", "124"]  # the last two records come after the lateness of 500 ms
     final = {r.window_start: r.signature for r in sfeed.signature_relay_stream_result(spark, out).collect()}
-    assert final[BASE] == "1246"
+    assert final[BASE] == "124"
 
 
-def test_fan_out_decodes_once_and_branches_resume(spark):
+def metric_values(rows):
+    return {(r.window_start, r.metric_name): r.metric_value for r in rows.collect()}
+
+
+def expected_metrics(spark, rows):
+    topic = spark.createDataFrame(rows, TOPIC)
+    return metric_values(http_metrics_of(
+        ev.log_event_time(ev.decode_log_events(topic, fields=("response", "timestamp"), geo=False))))
+
+
+def test_a_partition_days_behind_corrects_windows_and_totals(spark):
+    src, out, cp = scratch_path(spark, "p-src"), scratch_path(spark, "p-out"), scratch_path(spark, "p-cp")
+    reader = lambda: spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    # Made-up events: partition 1 spans two days and is read first; partition 0 starts a day earlier and comes last.
+    ahead = [r for day in (1, 2) for r in log_rows(28_800 * day, 40, partition=1)]
+    behind = log_rows(10, 40) + log_rows(28_800 + 20, 30) + log_rows(12, 5)
+    behind = [row[:4] + (i,) + row[5:] for i, row in enumerate(behind)]  # its last five events are too late
+    write_file(spark, ahead[:50], f"{src}/a")
+    write_file(spark, ahead[50:], f"{src}/b")
+    for q in sweb.http_metrics_stream(reader(), out, cp):
+        run_to_end(q)
+    assert metric_values(sweb.http_metrics_stream_result(spark, out)) == expected_metrics(spark, ahead)
+    write_file(spark, behind[:45], f"{src}/c")
+    write_file(spark, behind[45:], f"{src}/d")
+    for q in sweb.http_metrics_stream(reader(), out, cp):
+        run_to_end(q)
+    want = expected_metrics(spark, ahead + behind)
+    assert metric_values(sweb.http_metrics_stream_result(spark, out)) == want
+    assert max(want.values()) == len(ahead) + len(behind) - 5
+    documents = BulkFolderStore(f"{out}/index").documents(spark)
+    stored = documents.select("doc_id", F.get_json_object("source", "$.metric_value").cast("long").alias("v")).collect()
+    assert {r.doc_id: r.v for r in stored} == {
+        f"{start:%Y-%m-%dT%H:%M:%S.%fZ}/{name}": value for (start, name), value in want.items()}
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    from tidemark.streaming.weblogs import revise_metrics
+    out = scratch_path(spark, "again")
+    batches = [log_rows(0, 30), log_rows(30, 30), log_rows(5, 10, partition=1)]
+
+    def run(i):
+        topic = spark.createDataFrame(batches[i], TOPIC)
+        revise_metrics(ev.log_event_time(ev.decode_log_events(topic, fields=("response", "timestamp"), geo=False)),
+                       out, i)
+
+    for i in (0, 0, 1, 2, 2):
+        run(i)
+    assert metric_values(sweb.http_metrics_stream_result(spark, out)) == expected_metrics(spark, sum(batches, []))
+
+
+def test_branches_of_one_decoding_stop_and_restart_alone(spark):
     from tidemark.plans.weblogs import alerts_from_messages
     src, out, cp = scratch_path(spark, "f-src"), scratch_path(spark, "f-out"), scratch_path(spark, "f-cp")
     reader = lambda: spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     first, second = log_rows(0, 50), log_rows(50, 50)
-    bad = [(None, bytearray(b"{oops"), "weblogs", 0, 100_000, BASE, 0)]
-    closing = log_rows(10_001, 1)[0][:5] + (BASE + dt.timedelta(days=1), 0)
+    # Made-up broken messages: no JSON object, and an event whose time can't be read.
+    bad = [(None, bytearray(b"{oops"), "weblogs", 0, 100_000, BASE, 0),
+           (None, bytearray(b'{"response":"404","clientip":"12.0.0.9"}'), "weblogs", 0, 100_001, BASE, 0)]
 
-    def run_all():
-        for q in sweb.decode_stream(reader(), out, cp):
-            run_to_end(q)
-        for q in sweb.branch_streams(spark, out, cp, delay="1 minute"):
+    def run(*queries):
+        for q in queries:
             run_to_end(q)
 
-    write_file(spark, first + bad, f"{src}/a")
-    run_all()
+    write_file(spark, first, f"{src}/a")
+    run(*sweb.decode_stream(reader(), out, cp))
+    run(*sweb.branch_streams(spark, out, cp))
     write_file(spark, second, f"{src}/b")
-    write_file(spark, [closing], f"{src}/c")
-    run_all()
-    counts = {r.branch: r.row_count for r in sweb.fan_out_stream_counts(spark, out).collect()}
-    batch = spark.createDataFrame(first + second + bad, TOPIC)
-    want_metrics = http_metrics_of(ev.log_event_time(ev.decode_log_events(batch, fields=("response", "timestamp"),
-                                                                          geo=False)))
-    assert counts == {"metrics": want_metrics.count(), "alerts": alerts_from_messages(batch).count(), "rejects": 1}
-    got = {(r.window_start, r.metric_name): r.metric_value
-           for r in spark.read.parquet(f"{out}/metrics-branch/metrics").collect()}
-    assert got == {(r.window_start, r.metric_name): r.metric_value for r in want_metrics.collect()}
+    run(*sweb.decode_stream(reader(), out, cp))
+    run(sweb.alerts_branch(spark, out, cp))  # the metrics branch is down for a while
+    write_file(spark, bad, f"{src}/c")
+    run(*sweb.decode_stream(reader(), out, cp))
+    run(*sweb.branch_streams(spark, out, cp))
+    alerts = alerts_from_messages(spark.createDataFrame(first + second + bad, TOPIC))
+    want = expected_metrics(spark, first + second + bad)
+    counts = {r.branch: r.row_count for r in sweb.fan_out_counts(spark, out).collect()}
+    assert counts == {"metrics": len(want), "alerts": alerts.count(), "rejects": 1}
+    documents = sweb.log_analytics_result(spark, out)
+    assert metric_values(documents.filter("index = 'metric'")) == want
+    columns = ["partition", "offset", "ip", "location", "timestamp"]
+    assert sorted(documents.filter("index = 'bad-client'").select(columns).collect()) == \
+        sorted(alerts.select(columns).collect())
+
+
+def test_signatures_of_a_partition_far_behind_equal_the_table_job(spark):
+    from tidemark.plans.feed import signature_relay_of
+    rng = random.Random(3)
+    # Made-up counter records of three partitions, some out of order by up to eight seconds.
+    recs = []
+    for p in range(3):
+        for i in range(80):
+            ms = 600 * i - (rng.randint(0, 8000) if rng.random() < 0.2 else 0)
+            value = None if i % 11 == 0 else bytearray(b"x" * (i % 13))
+            recs.append((bytearray(b"k%d" % (i % 2)) if i % 17 else None, value, "t", p, i,
+                         BASE + dt.timedelta(milliseconds=ms), 0))
+    src, out, cp = scratch_path(spark, "b-src"), scratch_path(spark, "b-out"), scratch_path(spark, "b-cp")
+    reader = lambda: spark.readStream.schema(TOPIC).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    write_file(spark, [r for r in recs if r[3] == 1], f"{src}/a")
+    run_to_end(sfeed.signature_relay_stream(reader(), out, cp))
+    for i, part in enumerate((recs[:30], recs[30:80], recs[160:])):
+        write_file(spark, part, f"{src}/b{i}")
+    run_to_end(sfeed.signature_relay_stream(reader(), out, cp))
+    want = signature_relay_of(spark.createDataFrame(recs, TOPIC))
+    assert sorted(sfeed.signature_relay_stream_result(spark, out).collect()) == sorted(want.collect())
 
 
 def test_log_ingest_stream_reads_each_file_once(spark):

@@ -4,6 +4,8 @@
     python -m tidemark run http_metrics --data /data/tables --out /data/out/http_metrics
     python -m tidemark run top_error_clients --data /data/tables --show 20
     python -m tidemark stream http_metrics --topic /data/topics/weblogs --out /data/out/m --checkpoint /data/cp/m
+    python -m tidemark stream log_ingest --logs /var/log/web /data/geo_ranges.parquet --out /data/out/i \\
+        --checkpoint /data/cp/i
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from tidemark.sources.topics import read_kafka, read_topic_stream
 from tidemark.streaming import feed as stream_feed
 from tidemark.streaming import usage as stream_usage
 from tidemark.streaming import weblogs as stream_weblogs
+from tidemark.streaming.ingest import log_ingest_stream
 
 # Streaming jobs over a topic: name -> function(topic, out_dir, checkpoint_dir, available_now=...).
 TOPIC_STREAMS = {
@@ -56,10 +59,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     stream = sub.add_parser("stream", help="start a streaming job")
-    stream.add_argument("job", choices=sorted([*TOPIC_STREAMS, "usage_severity"]))
+    stream.add_argument("job", choices=sorted([*TOPIC_STREAMS, "usage_severity", "log_ingest"]))
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--topic", help="folder of Parquet files in Kafka's row shape (or of samples)")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a live Kafka topic")
+    source.add_argument("--logs", nargs=2, metavar=("FOLDER", "GEO_RANGES"),
+                        help="for log_ingest: the folder that log files arrive in, and the geo table")
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
@@ -90,8 +95,14 @@ def main(argv: list[str] | None = None) -> None:
 
 def run_stream(args) -> None:
     """Start a streaming job and wait for it (until stopped, or until done with --available-now)."""
+    if (args.job == "log_ingest") != bool(args.logs):
+        raise SystemExit("log_ingest reads --logs; every other job reads --topic or --kafka")
     spark = build_session(args.master)
-    if args.job == "usage_severity":
+    if args.job == "log_ingest":
+        folder, geo_ranges = args.logs
+        started = log_ingest_stream(spark, folder, spark.read.parquet(geo_ranges), args.out, args.checkpoint,
+                                    available_now=args.available_now)
+    elif args.job == "usage_severity":
         samples = spark.read.parquet(args.topic)
         stream_source = spark.readStream.schema(samples.schema).parquet(args.topic)
         started = stream_usage.usage_severity_stream(stream_source, args.out, args.checkpoint,

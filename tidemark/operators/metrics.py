@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidemark.defaults import SEVERITY_BOUNDS, SEVERITY_WINDOW
 from tidemark.operators.filters import threshold_filter
-from tidemark.operators.joins import join_small
 from tidemark.session import materialize
 from tidemark.operators.windows import tumbling
 
@@ -45,13 +44,22 @@ def running_total(counts: DataFrame, value: str = "requests", out: str = "total_
     # One row per window: stored so the block totals and the running sums
     # don't each compute the counts.
     blocked = materialize(counts.withColumn("_block", F.date_trunc(block, F.col(order))), "window-counts")
-    per_block = blocked.groupBy("_block").agg(F.sum(value).alias("_bsum"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select("_block", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_carry"))
-    joined = join_small(blocked, carry, on="_block", how="left")
-    upto = Window.partitionBy("_block").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (joined.withColumn(out, (F.col("_carry") + F.sum(value).over(upto)).cast("bigint"))
-            .drop("_block", "_carry"))
+    sums = blocked.groupBy("_block").agg(F.sum(value).alias(value))
+    return total_from_sums(blocked, sums, "_block", value, out, order).drop("_block")
+
+
+def total_from_sums(counts: DataFrame, sums: DataFrame, block: str, value: str = "requests",
+                    out: str = "total_requests", order: str = "window_start") -> DataFrame:
+    """Running total of ``value`` for the blocks of time in ``counts``, given the ``sums`` of all blocks.
+
+    ``sums`` has one row per block (a day, say), so it is small, and after a change
+    in the past only the blocks from there on are needed to correct their totals.
+    """
+    earlier = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(block, F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias("_carry"))
+    upto = Window.partitionBy(block).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.join(F.broadcast(carry), block, "left")
+            .withColumn(out, (F.col("_carry") + F.sum(value).over(upto)).cast("bigint")).drop("_carry"))
 
 
 def metric_rows(wide: DataFrame, names: Sequence[str], ids: Sequence[str] = ("window_start", "window_end"),

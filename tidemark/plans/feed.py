@@ -42,7 +42,8 @@ def _window_bounds(ts: str = "timestamp"):
     return F.timestamp_micros(start), F.timestamp_micros(start + F.lit(DIGEST_WINDOW_US))
 
 
-def _with_window(rows: DataFrame) -> DataFrame:
+def with_window(rows: DataFrame) -> DataFrame:
+    """Append ``window_start`` and ``window_end`` of each record's 5 s window."""
     start, end = _window_bounds()
     return rows.withColumn("window_start", start).withColumn("window_end", end)
 
@@ -51,7 +52,7 @@ def _with_window(rows: DataFrame) -> DataFrame:
 
 def record_digest_of(records: DataFrame) -> DataFrame:
     """Per window: the first record's key and all non-null values concatenated in arrival order."""
-    rows = _with_window(decoded(records).filter(F.col("value").isNotNull()))
+    rows = with_window(decoded(records).filter(F.col("value").isNotNull()))
     out = ordered_concat(rows, ["window_start", "window_end"], ARRIVAL_ORDER, "value",
                          first="key", first_out="key")
     line = F.concat(F.coalesce(F.col("key"), F.lit("null")), F.lit(":"), F.col("value"))
@@ -60,7 +61,7 @@ def record_digest_of(records: DataFrame) -> DataFrame:
 
 def keyed_record_digest_of(records: DataFrame) -> DataFrame:
     """Per key and window: the key's values concatenated in arrival order."""
-    rows = _with_window(decoded(records).filter(F.col("value").isNotNull() & F.col("key").isNotNull()))
+    rows = with_window(decoded(records).filter(F.col("value").isNotNull() & F.col("key").isNotNull()))
     out = ordered_concat(rows, ["window_start", "window_end", "key"], ARRIVAL_ORDER, "value")
     return out.select("window_start", "window_end", "key", "value",
                       F.concat(F.col("key"), F.lit(":"), F.col("value")).alias("line"))
@@ -68,14 +69,14 @@ def keyed_record_digest_of(records: DataFrame) -> DataFrame:
 
 def value_relay_of(records: DataFrame) -> DataFrame:
     """Per window: all non-null values concatenated in arrival order under the constant key."""
-    rows = _with_window(decoded(records).filter(F.col("value").isNotNull()))
+    rows = with_window(decoded(records).filter(F.col("value").isNotNull()))
     out = ordered_concat(rows, ["window_start", "window_end"], ARRIVAL_ORDER, "value")
     return out.select("window_start", "window_end", F.lit(RELAY_KEY).alias("key"), "value")
 
 
 def length_signature_of(rows: DataFrame) -> DataFrame:
     """Per key and window: the UTF-16 lengths of the values, in decimal, concatenated in arrival order."""
-    rows = _with_window(non_empty_filter(rows.filter(F.col("key").isNotNull())))
+    rows = with_window(non_empty_filter(rows.filter(F.col("key").isNotNull())))
     sig = utf16_length(F.col("value")).cast("string")
     out = ordered_concat(rows, ["window_start", "window_end", "key"], ARRIVAL_ORDER, sig, out="signature")
     return out.select("window_start", "window_end", "key", "signature")

@@ -79,6 +79,20 @@ def alert_documents(alerts: DataFrame) -> DataFrame:
                              ["ip", "location", "timestamp"], keep=["partition", "offset"])
 
 
+def document_sets(metrics: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Metric rows and alerts in one table, told apart by ``index``; the other kind's columns are null."""
+    null = F.lit(None)
+    metric_part = metrics.select(
+        F.lit(METRIC_INDEX).alias("index"), "window_start", "window_end", "metric_name", "metric_value",
+        null.cast("int").alias("partition"), null.cast("bigint").alias("offset"), null.cast("string").alias("ip"),
+        null.cast("struct<lon:double,lat:double>").alias("location"), null.cast("string").alias("timestamp"))
+    alert_part = alerts.select(
+        F.lit(ALERT_INDEX).alias("index"), null.cast("timestamp").alias("window_start"),
+        null.cast("timestamp").alias("window_end"), null.cast("string").alias("metric_name"),
+        null.cast("bigint").alias("metric_value"), "partition", "offset", "ip", "location", "timestamp")
+    return metric_part.unionByName(alert_part)
+
+
 def _timed_events(spark: SparkSession, data_dir: str, fields=("response", "timestamp"), geo=False,
                   stored: bool = False) -> DataFrame:
     """Decoded events with a readable time.  ``stored`` writes the narrow result once for jobs that
@@ -236,16 +250,7 @@ def log_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     store = BulkFolderStore(scratch_path(spark, "index-store"))
     store.write(metric_documents(metrics), batch_id=0)
     store.write(alert_documents(found).drop("partition", "offset"), batch_id=1)
-    null = F.lit(None)
-    metric_part = metrics.select(
-        F.lit(METRIC_INDEX).alias("index"), "window_start", "window_end", "metric_name", "metric_value",
-        null.cast("int").alias("partition"), null.cast("bigint").alias("offset"), null.cast("string").alias("ip"),
-        null.cast("struct<lon:double,lat:double>").alias("location"), null.cast("string").alias("timestamp"))
-    alert_part = found.select(
-        F.lit(ALERT_INDEX).alias("index"), null.cast("timestamp").alias("window_start"),
-        null.cast("timestamp").alias("window_end"), null.cast("string").alias("metric_name"),
-        null.cast("bigint").alias("metric_value"), "partition", "offset", "ip", "location", "timestamp")
-    return metric_part.unionByName(alert_part)
+    return document_sets(metrics, found)
 
 
 def ascending_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

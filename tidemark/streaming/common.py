@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,22 +52,34 @@ def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str]) -> DataF
     return df.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
-def previous_value(spark: SparkSession, root: str, batch_id: int, column: str, default=0):
-    """``column`` as stored by the latest batch before ``batch_id`` (``default`` when none).
+def previous_state(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """What the batch before ``batch_id`` stored under ``root``; empty for the first batch.
 
-    Micro-batch ids are consecutive and every batch stores its value, so the
-    previous batch's folder is read directly; only when it is missing (the
-    first batch, or a folder written by an older run) are all batches listed.
+    Micro-batch ids are consecutive and every batch stores its state, so a
+    missing folder is an error: going on without it would forget earlier records.
     """
     if batch_id == 0:
-        return default
-    previous = read_if_exists(spark, batch_path(root, batch_id - 1))
-    if previous is not None:
-        row = previous.select(column).limit(1).collect()
-        if row:
-            return row[0][0]
-    df = batches(spark, root)
-    if df is None:
-        return default
-    row = (df.filter(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).select(column).limit(1).collect())
-    return row[0][0] if row else default
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(root, batch_id - 1))
+
+
+def whole_units(ts: str, size_us: int) -> Column:
+    """Number of whole periods of ``size_us`` between the epoch and the timestamp ``ts``."""
+    us = F.unix_micros(F.col(ts))
+    return ((us - F.pmod(us, F.lit(size_us))) / F.lit(size_us)).cast("bigint")
+
+
+def add_to_parts(df: DataFrame, root: str, part: str, batch_id: int) -> None:
+    """Add one micro-batch's rows to the parts they belong to (folders by column ``part``).
+
+    Each batch keeps files of its own, so nothing stored before is rewritten, and
+    a replay of the batch replaces only what it wrote itself.
+    """
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part, "batch").parquet(root))
+
+
+def read_parts(spark: SparkSession, root: str, part: str, values: Sequence[int], batch_id: int) -> DataFrame:
+    """The rows that batches up to ``batch_id`` added to the given parts; other parts aren't listed."""
+    paths = [f"{root}/{part}={value}" for value in values]
+    return spark.read.option("basePath", root).parquet(*paths).filter(F.col("batch") <= batch_id)
