@@ -1,11 +1,11 @@
 """Hashes of words and word sequences, computed for whole Arrow batches with numpy.
 
-A word is a run of bytes other than the ASCII white space 0x20 and 0x09-0x0D.
+Unless told otherwise, a word is a run of bytes other than the ASCII white space 0x20 and 0x09-0x0D.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -81,8 +81,24 @@ class Words:
                           zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]).decode("utf-8", "replace")
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Split and hash the words of every text; a null text has none."""
+def not_space(data: np.ndarray) -> np.ndarray:
+    return ~_SPACE[data]
+
+
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given byte ranges of UTF-8 text, as strings."""
+    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)),
+                                            pa.py_buffer(data[at])).cast(pa.string())
+
+
+def words_of(texts: pa.Array, lower: bool = False,
+             part_of_word: Callable[[np.ndarray], np.ndarray] = not_space) -> Words:
+    """Split and hash the words of every text; a null text has none.
+
+    ``part_of_word`` tells which bytes of a UTF-8 text belong to words.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -91,7 +107,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         data = _LOWER[data]
     # A white-space byte stands between any two texts, so that no word spans them.
-    inside = ~_SPACE[data]
+    inside = part_of_word(data)
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.concatenate(([False], inside))
