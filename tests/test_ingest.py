@@ -1,5 +1,9 @@
 """Ingest of access-log lines into a topic of enriched JSON events."""
 
+import contextlib
+
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tidemark.operators.accesslog import access_log_rejects
@@ -32,3 +36,42 @@ def test_published_events_round_trip(spark, data_root):
     assert cols == direct.columns
     assert published.exceptAll(direct.select(*cols)).count() == 0
     assert direct.select(*cols).exceptAll(published).count() == 0
+
+
+class MadeToFail(Exception):
+    pass
+
+
+@pytest.mark.parametrize("write", range(8))
+def test_a_crash_at_any_write_adds_no_event_twice(spark, monkeypatch, write):
+    # Made-up access-log lines: two files, lines without a path, and one line that doesn't parse.
+    line = '10.0.0.{} - - [01/Jan/2024:0{}:00:01 +0000] "GET /x HTTP/1.1" 200 5 "-" "agent"'
+    rows = [(line.format(i, i % 3), path, "web") for i in range(9) for path in ("/a.log", "/b.log", None)]
+    raw = spark.createDataFrame([*rows, ("junk", "/a.log", "web")], "message string, path string, host string")
+    later = raw.union(spark.createDataFrame([(line.format(99, 5), "/c.log", "web")], raw.schema))
+    geo = spark.createDataFrame([], "ip_lo bigint, ip_hi bigint, country_code2 string, country_code3 string, "
+                                    "country_name string, continent_code string, timezone string, latitude double, "
+                                    "longitude double")
+    topic, rejects, runs, table = (scratch_path(spark, n) for n in ("topic", "rejects", "runs", "table"))
+    parquet, calls = DataFrameWriter.parquet, []
+
+    def failing(self, path, *args, **options):
+        calls.append(path)
+        if "join-side" not in path and sum("join-side" not in c for c in calls) == write % 4 + 1:
+            if write >= 4:
+                parquet(self, path, *args, **options)  # the write ends, but nothing after it happens
+            raise MadeToFail
+        return parquet(self, path, *args, **options)
+
+    for job in (lambda lines: accesslogs.ingest(lines, geo, topic, rejects, runs),
+                lambda lines: accesslogs.land_access_events(lines, geo, table)):
+        calls.clear()
+        with monkeypatch.context() as patch, contextlib.suppress(MadeToFail):
+            patch.setattr(DataFrameWriter, "parquet", failing)
+            job(raw)
+        job(later)
+        job(later)
+    want = sorted(m for m, _, _ in [*rows, (line.format(99, 5), "", "")])
+    assert sorted(r.message for r in accesslogs.published_events(spark, topic).collect()) == want
+    assert sorted(r.message for r in accesslogs.landed_access_events(spark, table).collect()) == want
+    assert spark.read.parquet(rejects).count() == 1

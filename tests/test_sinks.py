@@ -1,11 +1,12 @@
 """Index bulk writes, topic folders and merged tables."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
 from tidemark.sinks.index import BulkFolderStore, index_documents, position_id
-from tidemark.sinks.tables import AppendOnlyKeyedTable, VersionedTable
+from tidemark.sinks.tables import AppendOnlyKeyedTable, VersionedTable, read_if_exists
 from tidemark.sinks.topic import topic_json_sink, topic_string_sink
 from tidemark.sources.topics import read_topic
 
@@ -65,6 +66,24 @@ def test_versioned_merge_replaces_and_is_idempotent(spark):
     assert [tuple(r) for r in once] == [(1, "a"), (2, "B"), (3, "c")]
 
 
+def test_a_merge_rewrites_only_the_days_it_touches(spark):
+    day = F.expr("k div 10")
+    t = VersionedTable(scratch_path(spark, "t-days"), ["k"], day)
+    t.merge(spark.range(40).select(F.col("id").alias("k"), F.lit("old").alias("v")))
+    files = {f for f in t.current(spark).inputFiles() if "part=2" not in f}
+    merged = t.merge(spark.createDataFrame([(25, "new"), (29, "new"), (51, "new")], "k long, v string"))
+    assert files < set(merged.inputFiles())
+    assert {r.k: r.v for r in merged.collect()} == \
+        {k: "old" for k in range(40)} | {25: "new", 29: "new", 51: "new"}
+    assert t.merge(merged.limit(0)).count() == 41
+
+
+def test_only_a_missing_table_counts_as_one_not_written_yet(spark):
+    assert read_if_exists(spark, scratch_path(spark, "never-written")) is None
+    with pytest.raises(AnalysisException):
+        read_if_exists(spark, scratch_path(spark, "never-written"), "v no-such-type")
+
+
 def test_append_only_keeps_existing(spark):
     t = AppendOnlyKeyedTable(scratch_path(spark, "t-append"), ["k"])
     t.add_new(spark.createDataFrame([(1, "a")], "k int, v string"))

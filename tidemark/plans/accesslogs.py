@@ -17,7 +17,7 @@ from tidemark.operators.metrics import metric_rows, running_total, starts_with,
 from tidemark.operators.topk import top_k_per_group
 from tidemark.plans.common import load, quarantine
 from tidemark.session import materialize, scratch_path
-from tidemark.sinks.tables import read_if_exists
+from tidemark.sinks.runs import FileRuns
 from tidemark.sinks.topic import topic_json_sink as publish_json
 from tidemark.sources.topics import read_topic
 from tidemark.schemas import ACCESS_LOG_FIELDS
@@ -90,26 +90,16 @@ def enriched_events(raw_lines: DataFrame, geo_ranges: DataFrame) -> DataFrame:
 
 
 def ingest(raw_lines: DataFrame, geo_ranges: DataFrame, topic_path: str, quarantine_path: str,
-           manifest_path: str) -> DataFrame:
-    """Publish each parsed, enriched line as one keyless JSON message; return the events published.
+           manifest_path: str) -> None:
+    """Publish each parsed, enriched line as one keyless JSON message.
 
-    Files named in the manifest were ingested by an earlier run and are
-    skipped.  Every run writes to a folder of its own and adds its files to the
-    manifest last, so a run that broke off is done again in the same folder.
-    Lines that do not parse go to ``quarantine_path`` with their path.
+    Files that an earlier run took on are skipped.  Every run writes to folders of
+    its own, and one that broke off is done again in the same folders (see
+    :class:`FileRuns`).  Lines that do not parse go to ``quarantine_path`` with their path.
     """
-    spark = raw_lines.sparkSession
-    done = read_if_exists(spark, manifest_path)
-    run = 0 if done is None else 1 + done.agg(F.max("run")).first()[0]
-    todo = raw_lines if done is None else raw_lines.join(done, "path", "left_anti")
-    files = materialize(todo.select("path").distinct(), "files-to-ingest")
-    if files.isEmpty():
-        return enriched_events(todo, geo_ranges)
-    accesslog.access_log_rejects(todo).write.mode("overwrite").parquet(f"{quarantine_path}/run={run}")
-    events = enriched_events(todo, geo_ranges)
-    publish_json(events, f"{topic_path}/run={run}", mode="overwrite")
-    files.withColumn("run", F.lit(run)).write.mode("append").parquet(manifest_path)
-    return events
+    for run, todo in FileRuns(manifest_path).pending(raw_lines):
+        accesslog.access_log_rejects(todo).write.mode("overwrite").parquet(f"{quarantine_path}/run={run}")
+        publish_json(enriched_events(todo, geo_ranges), f"{topic_path}/run={run}", mode="overwrite")
 
 
 def published_events(spark: SparkSession, topic_path: str) -> DataFrame:
@@ -126,13 +116,13 @@ def published_events(spark: SparkSession, topic_path: str) -> DataFrame:
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines -> field-split, geo-enriched JSON events on a topic; returns the published events.
 
-    The run records the files it ingested in a manifest next to the topic;
-    running :func:`ingest` again with the same manifest skips them.
+    The job is started again at the end, as after a stop, and finds no file left to ingest.
     """
     topic_path = scratch_path(spark, "topic-weblogs")
     quarantine_path = scratch_path(spark, "quarantine-access-lines")
     manifest = scratch_path(spark, "ingested-files")
-    ingest(lines(spark, data_dir), ranges(spark, data_dir), topic_path, quarantine_path, manifest)
+    for _ in range(2):
+        ingest(lines(spark, data_dir), ranges(spark, data_dir), topic_path, quarantine_path, manifest)
     return published_events(spark, topic_path)
 
 
@@ -548,19 +538,26 @@ def land_access_events(raw_lines: DataFrame, geo_ranges: DataFrame, table_path:
     """Add the events of files not landed yet to an hour-partitioned table; returns the table.
 
     Parsing, time reading and the geo lookup happen once here; the ``*_of``
-    reports then read the table instead of the raw lines.  The files already
-    landed are listed in a hidden manifest inside the table folder, so a
-    re-run over the same files adds nothing.
+    reports then read the table instead of the raw lines.  The runs are recorded
+    in a hidden folder of the table; one that broke off is done again and replaces
+    what it had written, so no event is stored twice.
     """
-    spark = raw_lines.sparkSession
-    manifest = f"{table_path.rstrip('/')}/_landed_files"
-    done = read_if_exists(spark, manifest)
-    todo = raw_lines if done is None else raw_lines.join(done, "path", "left_anti")
-    events = access_events(todo, geo_ranges).withColumn("event_hour", F.date_trunc("hour", F.col("event_ts")))
-    events.write.mode("append").partitionBy("event_hour").parquet(table_path)
-    todo.select("path").distinct().write.mode("append").parquet(manifest)
-    landed = spark.read.parquet(table_path)
-    return landed.withColumn("event_hour", F.col("event_hour").cast("timestamp"))
+    for run, todo in _landing_runs(table_path).pending(raw_lines):
+        events = access_events(todo, geo_ranges).withColumn("event_hour", F.date_trunc("hour", F.col("event_ts")))
+        (events.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_hour", "run").parquet(table_path))
+    return landed_access_events(raw_lines.sparkSession, table_path)
+
+
+def _landing_runs(table_path: str) -> FileRuns:
+    return FileRuns(f"{table_path.rstrip('/')}/_runs")
+
+
+def landed_access_events(spark: SparkSession, table_path: str) -> DataFrame:
+    """The events that complete runs of :func:`land_access_events` have stored."""
+    complete = _landing_runs(table_path).closed(spark)
+    return spark.read.parquet(table_path).join(complete, "run", "left_semi").drop("run") \
+        .withColumn("event_hour", F.col("event_hour").cast("timestamp"))
 
 
 def access_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
