@@ -1,13 +1,16 @@
 """Index bulk writes, topic folders and merged tables."""
 
+import io
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
-from tidemark.sinks.index import BulkFolderStore, index_documents, position_id
+from tidemark.sinks.index import BulkFolderStore, HttpBulkConnection, index_documents, position_id, send_actions
 from tidemark.sinks.tables import AppendOnlyKeyedTable, VersionedTable, read_if_exists
-from tidemark.sinks.topic import topic_json_sink, topic_string_sink
+from tidemark.sinks.topic import as_messages, publish, topic_json_sink, topic_string_sink
 from tidemark.sources.topics import read_topic
 
 
@@ -92,40 +95,60 @@ def test_append_only_keeps_existing(spark):
     assert sorted(tuple(r) for r in t.add_new(rows).collect()) == [(1, "a"), (2, "b")]
 
 
-def test_http_transport_chunks_and_raises():
-    from tidemark.sinks.index import post_partition
+def test_refused_and_unanswered_actions_are_sent_again():
     sent = []
-    n = post_partition(iter([f"a{i}\ns{i}" for i in range(7)]), "http://store/_bulk", 3, 1.0,
-                       send=lambda url, batch, timeout: sent.append(list(batch)))
-    assert n == 3 and [len(b) for b in sent] == [3, 3, 1]
 
-    def reject(url, batch, timeout):
-        raise RuntimeError("1 bulk actions rejected")
+    def send(actions):
+        sent.append(actions)
+        if len(sent) == 2:
+            raise ConnectionError("no answer")
+        return [1] if len(sent) == 1 else []
+
+    send_actions((f"a{i}\ns{i}" for i in range(7)), send, max_actions=3, attempts=4, pause=0)
+    assert [[a[1] for a in actions] for actions in sent] == [["0", "1", "2"], ["1"], ["1"], ["3", "4", "5"], ["6"]]
+
+
+def test_what_stays_refused_fails_the_delivery():
+    for send in (lambda actions: [0], raise_no_answer):
+        with pytest.raises(RuntimeError, match="not accepted in 3 attempts, first: a"):
+            send_actions(["a\ns"], send, max_actions=3, attempts=3, pause=0)
+
+
+def raise_no_answer(actions):
+    raise ConnectionError("no answer")
+
+
+def test_answers_of_a_search_store(monkeypatch):
+    asked = []
 
-    with pytest.raises(RuntimeError):
-        post_partition(iter(["a\ns"]), "http://store/_bulk", 3, 1.0, send=reject)
+    def urlopen(request, timeout):
+        asked.append((request.full_url, request.data))
+        # A made-up reply: the second document is malformed, the third came while the store was busy.
+        return io.BytesIO(json.dumps({"errors": True, "items": [
+            {"index": {"_id": "1", "status": 201}},
+            {"index": {"_id": "2", "status": 400, "error": {"type": "mapper_parsing_exception"}}},
+            {"index": {"_id": "3", "status": 429}}]}).encode())
 
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    assert HttpBulkConnection("http://store/")(["a\n1", "b\n2", "c\n3"]) == [1, 2]
+    assert asked == [("http://store/_bulk", b"a\n1\nb\n2\nc\n3\n")]
 
-def test_bulk_response_errors_are_raised(monkeypatch):
-    import io
-    import json as js
-    from tidemark.sinks import index as idx
 
-    class Reply(io.BytesIO):
-        def __enter__(self):
-            return self
+def test_a_write_that_fails_midway_is_repeated_with_the_same_ids(spark):
+    path, failures = scratch_path(spark, "t-broker"), [ConnectionError("made to fail")]
 
-        def __exit__(self, *exc):
-            return False
+    def write(messages):
+        if failures:
+            messages.limit(2).write.parquet(path)
+            raise failures.pop()
+        messages.write.mode("append").parquet(path)
 
-    # A made-up store reply with one rejected item.
-    body = {"errors": True, "items": [{"index": {"_id": "1", "error": {"type": "mapper_parsing_exception"}}}]}
-    monkeypatch.setattr(idx.urllib.request, "urlopen", lambda req, timeout: Reply(js.dumps(body).encode()))
-    with pytest.raises(RuntimeError):
-        idx._post_bulk("http://store/_bulk", ['{"index":{}}\n{}'], 1.0)
-    ok = {"errors": False, "items": []}
-    monkeypatch.setattr(idx.urllib.request, "urlopen", lambda req, timeout: Reply(js.dumps(ok).encode()))
-    idx._post_bulk("http://store/_bulk", ['{"index":{}}\n{}'], 1.0)
+    rows = spark.range(5).select(F.lit("same").alias("v"), F.col("id").cast("string").alias("i"))
+    publish(as_messages(rows, F.col("v"), message_id=F.col("i")), write, pause=0)
+    held = spark.read.parquet(path)
+    assert held.count() == 7 and held.select("headers").distinct().count() == 5
+    with pytest.raises(ConnectionError):
+        publish(as_messages(rows, F.col("v")), raise_no_answer, pause=0)
 
 
 def test_landing_skips_stored_positions(spark):

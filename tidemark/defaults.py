@@ -40,3 +40,7 @@ ACCESS_LOG_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(?:(\w+) (\S+)(?: HTTP/([\d.]+))?|[^"]*)" '
     r'(\d+) (?:(\d+)|-) ("(?:[^"\\]|\\.)*+") ("(?:[^"\\]|\\.)*+")'
 )
+
+# Topics that the relayed values and the length signatures of the counter feed are published to.
+RELAY_TOPIC = "Topic2-OUT"
+SIGNATURE_TOPIC = "Topic3-OUT"

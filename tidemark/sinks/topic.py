@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 # monotonically_increasing_id() puts the task number in the bits above 33.
 _ROW_BITS = 33
 
@@ -55,6 +62,27 @@ def window_message_id(*parts: str) -> Column:
     return F.concat_ws("/", stamp, *[F.col(p).cast("string") for p in parts])
 
 
-def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
-    """Options for ``df.write.format('kafka')`` against a live broker."""
-    return {"kafka.bootstrap.servers": servers, "topic": topic}
+def publish(messages: DataFrame, write: Callable[[DataFrame], None], attempts: int = 3, pause: float = 1.0) -> None:
+    """Publish messages through ``write``, a live connection such as :func:`kafka_connection`.
+
+    A write that fails midway is repeated as a whole, from stored messages: a broker may
+    then hold some of them twice, under the same ``id`` header.
+    """
+    messages = materialize(messages, "messages")
+    for attempt in range(1, attempts + 1):
+        try:
+            write(messages)
+            return
+        except (OSError, PySparkException, Py4JError):
+            if attempt == attempts:
+                raise
+            time.sleep(pause * 2 ** (attempt - 1))
+
+
+def kafka_connection(servers: str, **options: str) -> Callable[[DataFrame], None]:
+    """Writes messages to the Kafka topics that they name (needs the Kafka connector on the classpath)."""
+    def write(messages: DataFrame) -> None:
+        columns = [c for c in ("topic", "key", "value", "headers") if c in messages.columns]
+        messages.select(columns).write.format("kafka").option("kafka.bootstrap.servers", servers).options(**options).save()
+
+    return write
