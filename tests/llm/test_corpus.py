@@ -226,6 +226,13 @@ def test_licenses_are_found_by_text_header_and_tag(spark):
                      "s/c.c": "GPL-3.0", "s/d.py": "Apache-2.0", "s/e.c": "MIT", "p/LICENSE": None}
 
 
+def test_quality_features_end_with_their_text():
+    texts = ["one two", "two three", "three", None, "", "three three"]
+    buckets, owners = quality._features(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert sorted(buckets[owners == i]) == sorted(quality._features(pa.array([text], pa.string()))[0])
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     vocabulary = tokenizer_file("byte_bpe_50k.json").read_text("utf-8")

@@ -31,7 +31,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shift = np.uint64(64 - BUCKET_BITS)
     buckets = [(words.hashes * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int32)]
     owners = [np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.first))]
-    again = np.flatnonzero(words.hashes[1:] == words.hashes[:-1])  # a word right after itself is a feature too
+    # A word right after itself, in the same text, is a feature too.
+    again = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (owners[0][1:] == owners[0][:-1]))
     buckets.append(np.zeros(len(again), np.int32))
     owners.append(owners[0][again])
     bounds = words.bounds
