@@ -7,9 +7,10 @@ partner must then share l of them before the two sets are compared in full; l
 grows where a prefix holds frequent n-grams, which would make many candidates.
 
 Equal sets are one node.  Links are only needed to connect documents, so the
-members of a prefix element's group are first compared with one hub, and then
-only pairs that are still in different components, which keeps large groups of
-near copies linear.  No link between components is lost.
+members of a prefix element's group are first compared with one hub.  Of those still
+in different components, the shared prefix elements are counted block by block in
+memory, and only pairs with enough of them are passed on.  No link between
+components is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -28,7 +29,8 @@ from tidemark.session import table
 
 FREQUENT = 100_000  # n-grams whose frequency the order knows; it affects cost, not results
 LEAST_SHARED = 4
-_HELD = 4_000_000  # n-grams counted in memory before the repeated ones are passed on
+BLOCK = 1024  # nodes that are compared in one task
+_HELD = 500_000  # n-grams counted in memory before the repeated ones are passed on
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,14 +160,57 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     return stored(linked, "links")
 
 
-def _needed(percent: int) -> Column:
+def _needed(n_a: np.ndarray, n_b: np.ndarray, shared_a: np.ndarray, shared_b: np.ndarray, percent: int) -> np.ndarray:
     """How many prefix elements similar sets must share: the overlap less what can follow the prefixes."""
-    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    overlap = -(-(n_a + n_b) * percent // (100 + percent))
+    after_a = np.maximum(-(-n_a * percent // 100) - shared_a, 0)
+    after_b = np.maximum(-(-n_b * percent // 100) - shared_b, 0)
+    return np.maximum(overlap - np.maximum(after_a, after_b), np.minimum(shared_a, shared_b))
 
-    def after(side: str) -> Column:
-        return F.greatest(F.ceil(F.col(f"n_{side}") * percent / 100) - F.col(f"shared_{side}"), F.lit(0))
 
-    return F.greatest(overlap - F.greatest(after("a"), after("b")), F.least("shared_a", "shared_b"))
+def _close_pairs(group: pa.Table, percent: int) -> pa.Table:
+    """Pairs a < b of one block's nodes in different components that share enough prefix elements.
+
+    ``group`` has a row for every node and element.  Where a large cluster is cut, the
+    nodes of its part ``left`` are compared with those of its part ``right``.
+    """
+    columns = {c: group[c].to_numpy() for c in ("gram", "node", "n", "shared", "component", "own", "left", "right")}
+    nodes, first, row = np.unique(columns["node"], return_index=True, return_inverse=True)
+    n, shared, component, own = (columns[c][first] for c in ("n", "shared", "component", "own"))
+    both = np.zeros((len(nodes), len(nodes)), np.int32)
+    order = np.argsort(columns["gram"], kind="stable")
+    grams = columns["gram"][order]
+    for members in np.split(row[order], np.flatnonzero(grams[1:] != grams[:-1]) + 1):
+        if len(members) > 1:
+            both[np.ix_(members, members)] += 1
+    a, b = np.nonzero(np.triu(both, 1))
+    left, right = columns["left"][0], columns["right"][0]
+    keep = (component[a] != component[b]) & (n[a] * 100 >= n[b] * percent) & (n[b] * 100 >= n[a] * percent)
+    keep &= (np.minimum(own[a], own[b]) == left) & (np.maximum(own[a], own[b]) == right)
+    a, b = a[keep], b[keep]
+    enough = both[a, b] >= _needed(n[a], n[b], shared[a], shared[b], percent)
+    return pa.table({"a": nodes[a[enough]], "b": nodes[b[enough]]})
+
+
+def _open_pairs(rest: DataFrame, percent: int) -> DataFrame:
+    """:func:`_close_pairs` of all nodes that share an element, each pair once.
+
+    Nodes that elements tie together, directly or over others, form a cluster.  Small
+    clusters are compared several at a time, large ones in parts of about BLOCK nodes.
+    """
+    ties = rest.join(rest.groupBy("gram").agg(F.min("node").alias("b")), "gram").select(F.col("node").alias("a"), "b")
+    clusters = stored(components(ties).select("node", F.col("component").alias("cluster")), "clusters")
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    small = F.col("parts") == 1
+    together = 1 + clusters.count() // (BLOCK // 2)
+    placed = clusters.join(sizes, "cluster").select(
+        "node", small.alias("small"), "parts",
+        F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(together))).otherwise(F.col("cluster")).alias("block"),
+        F.pmod(F.xxhash64("node"), "parts").alias("own"))
+    rows = rest.join(placed, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+        .withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("parts", "other")
+    return rows.groupBy("small", "block", "left", "right").applyInArrow(
+        lambda group: _close_pairs(group, percent), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
@@ -205,13 +250,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
     open_groups = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x <> y").select("gram")
     rest = stored(placed.join(open_groups, "gram").select("gram", "node", "n", "shared", "component"), "open-groups")
-    a, b = (rest.select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "shared", "component")])
-            for k in ("a", "b"))
-    near = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    pairs = a.join(b, "gram").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-                                    & near) \
-        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("both"), F.min(_needed(percent)).alias("needed")).where("both >= needed")
+    pairs = _open_pairs(rest, percent)
     more = _links(pairs, different, size, percent)
     if not more.isEmpty():
         found = components(links.unionByName(more))
