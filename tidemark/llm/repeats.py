@@ -36,6 +36,7 @@ from tidemark.session import table
 
 PHRASE = 6
 SHARD_BYTES = 2 << 20
+PARTS = 3  # single windows are compared in turns, which need less disk than all at once
 _KEYS = ["id", "version"]
 _PASSAGES = "id long, version long, start int, phrase long, passage long, windows array<long>"
 
@@ -144,18 +145,20 @@ def _repeated(passages: DataFrame) -> DataFrame:
     # Only a phrase with several different passages can have equal windows in two first passages.
     varied = firsts.groupBy("phrase").agg(F.min("passage").alias("a"), F.max("passage").alias("b")).where("a <> b")
     compared = firsts.join(varied.select("phrase"), "phrase").select(*same, "first.id", "first.start")
-    single = stored(passages.join(compared, [*same, "id", "start"])
-                    .select(*_KEYS, "phrase", "start", F.posexplode("windows").alias("i", "window"))
-                    .select(*_KEYS, "phrase", "window", (F.col("start") + F.col("i")).alias("start")), "single-windows")
     repeated = stored(whole, "repeated-passages")
+    for part in range(PARTS):
+        own = F.pmod("phrase", F.lit(PARTS)) == part
+        single = stored(passages.where(own).join(compared.where(own), [*same, "id", "start"])
+                        .select(*_KEYS, "phrase", "start", F.posexplode("windows").alias("i", "window"))
+                        .select(*_KEYS, "phrase", "window", (F.col("start") + F.col("i")).alias("start")), "single-windows")
+        earliest = single.groupBy("phrase", "window").agg(F.min(here).alias("first"), F.max(here).alias("last")) \
+            .where("first <> last").drop("last")
+        again = single.join(earliest, ["phrase", "window"]).where(here != F.col("first")) \
+            .select(*_KEYS, "start", F.lit(1).alias("n"))
+        repeated = repeated.unionByName(stored(again, "repeated-windows"))
+        discard(single)
     discard(passages)
-    earliest = single.groupBy("phrase", "window").agg(F.min(here).alias("first"), F.max(here).alias("last")) \
-        .where("first <> last").drop("last")
-    again = single.join(earliest, ["phrase", "window"]).where(here != F.col("first")) \
-        .select(*_KEYS, "start", F.lit(1).alias("n"))
-    again = stored(again, "repeated-windows")
-    discard(single)
-    return repeated.unionByName(again)
+    return repeated
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
