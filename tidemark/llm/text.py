@@ -33,7 +33,7 @@ class _Powers:
     def upto(self, n: int) -> list[np.ndarray]:
         if len(self._tables[0]) < n:
             for i, base in enumerate(self._bases):
-                steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+                steps = np.full(n + n // 4, base, np.uint64)
                 steps[0] = 1
                 self._tables[i] = np.cumprod(steps)
         return [t[:n] for t in self._tables]
