@@ -47,8 +47,9 @@ def test_a_large_group_of_near_copies_with_few_links(spark, monkeypatch):
     pairs = []
     links = similar._links
     monkeypatch.setattr(similar, "_links", lambda p, *rest: (pairs.append(p.count()), links(p, *rest))[1])
-    for block in (similar.BLOCK, 128):
+    for block, dense in ((similar.BLOCK, similar.DENSE), (128, 10)):
         monkeypatch.setattr(similar, "BLOCK", block)
+        monkeypatch.setattr(similar, "DENSE", dense)
         got = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
         assert [got[i] for i in range(len(texts))] == want
     assert max(pairs) < 40_000

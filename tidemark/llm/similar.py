@@ -29,6 +29,7 @@ from tidemark.session import table
 
 FREQUENT = 100_000  # n-grams whose frequency the order knows; it affects cost, not results
 LEAST_SHARED = 4
+DENSE = 48  # nodes with a prefix element in common, from which on they are compared in memory
 BLOCK = 1024  # nodes that are compared in one task
 _HELD = 500_000  # n-grams counted in memory before the repeated ones are passed on
 
@@ -193,25 +194,46 @@ def _close_pairs(group: pa.Table, percent: int) -> pa.Table:
 
 
 def _open_pairs(rest: DataFrame, percent: int) -> DataFrame:
-    """:func:`_close_pairs` of all nodes that share an element, each pair once.
+    """The pairs a < b in different components that share enough prefix elements.
 
-    Nodes that elements tie together, directly or over others, form a cluster.  Small
-    clusters are compared several at a time, large ones in parts of about BLOCK nodes.
+    Elements that DENSE nodes or more have in common tie these nodes into clusters, whose
+    nodes are compared in memory (:func:`_close_pairs`), several small clusters at a time
+    and large ones in parts of about BLOCK nodes.  Any other two nodes share only rarer
+    elements, so listing their pairs by element takes few rows.
     """
-    ties = rest.join(rest.groupBy("gram").agg(F.min("node").alias("b")), "gram").select(F.col("node").alias("a"), "b")
-    clusters = stored(components(ties).select("node", F.col("component").alias("cluster")), "clusters")
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    sizes = rest.groupBy("gram").agg(F.min("node").alias("b"), (F.count(F.lit(1)) >= DENSE).alias("dense"))
+    rest = stored(rest.join(sizes, "gram"), "open-groups")
+    clusters = stored(components(rest.where("dense").select(F.col("node").alias("a"), "b"))
+                      .select("node", F.col("component").alias("cluster")), "clusters")
+    parts = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     small = F.col("parts") == 1
     together = 1 + clusters.count() // (BLOCK // 2)
-    placed = clusters.join(sizes, "cluster").select(
+    placed = clusters.join(parts, "cluster").select(
         "node", small.alias("small"), "parts",
         F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(together))).otherwise(F.col("cluster")).alias("block"),
         F.pmod(F.xxhash64("node"), "parts").alias("own"))
-    rows = rest.join(placed, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+    rows = rest.drop("b", "dense").join(placed, "node") \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
         .withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("parts", "other")
-    return rows.groupBy("small", "block", "left", "right").applyInArrow(
+    close = rows.groupBy("small", "block", "left", "right").applyInArrow(
         lambda group: _close_pairs(group, percent), "a long, b long")
 
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [batch[c].to_numpy() for c in ("n_a", "n_b", "shared_a", "shared_b")]
+            yield batch.select(["a", "b"]).filter(pa.array(batch["both"].to_numpy() >= _needed(*sides, percent)))
+
+    rare = rest.where("NOT dense").join(clusters, "node", "left")
+    a, b = (rare.select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "shared", "component", "cluster")])
+            for k in ("a", "b"))
+    near = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+    apart = (F.col("component_a") != F.col("component_b")) & F.expr("(cluster_a = cluster_b) IS NOT TRUE")
+    scattered = a.join(b, "gram").where((F.col("node_a") < F.col("node_b")) & apart & near) \
+        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("both"), *[F.min(c).alias(c) for c in ("n_a", "n_b", "shared_a", "shared_b")]) \
+        .where(f"both >= {LEAST_SHARED} OR both >= least(shared_a, shared_b)").mapInArrow(enough, "a long, b long")
+    return close.unionByName(scattered)
+
 
 def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs``.
@@ -249,7 +271,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_groups = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x <> y").select("gram")
-    rest = stored(placed.join(open_groups, "gram").select("gram", "node", "n", "shared", "component"), "open-groups")
+    rest = placed.join(open_groups, "gram").select("gram", "node", "n", "shared", "component")
     pairs = _open_pairs(rest, percent)
     more = _links(pairs, different, size, percent)
     if not more.isEmpty():
