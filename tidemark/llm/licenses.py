@@ -130,7 +130,7 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str | Sequence[str]]
     Files under no licence, and those with a null path, get nulls.  A null text
     has no notice.  Rows that repeat a path share its best notice.
     """
-    files = files.drop("license", "similarity", "licensed_by")
+    others = [c for c in files.columns if c not in ("text", "license", "similarity", "licensed_by")]
     own = stored(find_notices(files.select("path", "text"), templates or known_templates(), least), "file-licenses")
     directory = _directory(F.col("path"))
     by_directory = own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)) \
@@ -138,10 +138,11 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str | Sequence[str]]
     inherited = files.where("path IS NOT NULL").select(directory.alias("directory")).distinct() \
         .select("directory", F.explode(_with_ancestors(F.col("directory"))).alias("above")).join(by_directory, "above") \
         .groupBy("directory").agg(F.max_by(F.struct("best", "above"), F.length("above")).alias("from"))
-    found = files.drop("text").withColumn("directory", directory) \
+    # The caller's columns travel in one struct, so that none clashes with those of the joins.
+    found = files.select("path", directory.alias("directory"), F.struct(*others).alias("row")) \
         .join(own.withColumnRenamed("path", "own_path"), F.col("path") == F.col("own_path"), "left") \
         .join(inherited, "directory", "left")
     return found.select(
-        *[c for c in files.columns if c != "text"], F.coalesce("license", "from.best.license").alias("license"),
+        *[F.col("row")[c].alias(c) for c in others], F.coalesce("license", "from.best.license").alias("license"),
         F.coalesce("similarity", -F.col("from.best.rank")).alias("similarity"),
         F.coalesce("own_path", "from.above").alias("licensed_by"))

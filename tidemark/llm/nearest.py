@@ -21,12 +21,23 @@ from tidemark.llm.tables import stored
 from tidemark.session import table
 
 BLOCK_ROWS = 4096
-RANGES = 1024
+# So many queries of a block are scored at a time, which bounds a task's memory.
+SCORED_ROWS = 256
+RANGES = 4096
+# Scores beyond this are held at it; vectors would need components of millions.
+LARGEST = (1 << 62) - 1
 
 
 def _matrix(vectors: pa.ChunkedArray, size: int) -> np.ndarray:
-    flat = vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.astype(np.float64).reshape(-1, size)
+    return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), size)
+
+
+def _products(left: np.ndarray, right: np.ndarray, bound: int) -> np.ndarray:
+    """Exact inner products of whole numbers, none of which exceeds ``bound``."""
+    near = left.astype(np.float64) @ right.astype(np.float64).T
+    if bound < 1 << 53:  # whole numbers below 2**53 stay exact in double precision
+        return near.astype(np.int64)
+    return np.where(np.abs(near) < LARGEST, left @ right.T, np.where(near > 0, LARGEST, -LARGEST))
 
 
 def _blocks(queries: DataFrame, candidates: DataFrame, counts: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +54,7 @@ def _blocks(queries: DataFrame, candidates: DataFrame, counts: tuple[int, int])
             candidates.withColumn("c", block("vec_id", candidate_blocks)).withColumn("q", every(query_blocks)))
 
 
-def _per_pair(queries: DataFrame, candidates: DataFrame, counts: tuple[int, int], size: int, schema: str,
+def _per_pair(queries: DataFrame, candidates: DataFrame, counts: tuple[int, int], size: int, bound: int, schema: str,
               select: Callable[[dict, np.ndarray, np.ndarray, np.ndarray], dict]) -> DataFrame:
     """Run ``select`` on the scores of every query block against every candidate block."""
 
@@ -52,12 +63,14 @@ def _per_pair(queries: DataFrame, candidates: DataFrame, counts: tuple[int, int]
         if not len(left) or not len(right):
             return pa.table({n: pa.array([], pa.int64()) for n in names})
         right = right.sort_by("vec_id")
-        ids = right["vec_id"].to_numpy()
-        query_ids = left["query_id"].to_numpy()
-        # Whole numbers below 2**53 stay exact in double precision.
-        scores = (_matrix(left["vector"], size) @ _matrix(right["vector"], size).T).astype(np.int64)
-        state = {n: left[n].to_numpy() for n in left.column_names if n not in ("vector", "q", "c")}
-        return pa.table(select(state, scores, ids, query_ids[:, None] != ids[None, :]))
+        ids, vectors = right["vec_id"].to_numpy(), _matrix(right["vector"], size)
+        found = []
+        for at in range(0, len(left), SCORED_ROWS):
+            part = left.slice(at, SCORED_ROWS)
+            state = {n: part[n].to_numpy() for n in part.column_names if n not in ("vector", "q", "c")}
+            scores = _products(_matrix(part["vector"], size), vectors, bound)
+            found.append(pa.table(select(state, scores, ids, state["query_id"][:, None] != ids[None, :])))
+        return pa.concat_tables(found)
 
     left, right = _blocks(queries, candidates, counts)
     return left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInArrow(score, schema)
@@ -69,7 +82,8 @@ def _histogram(k: int) -> Callable:
         for i, query in enumerate(state["query_id"]):
             low, width = state["low"][i], state["width"][i]
             own = scores[i][other[i]]
-            own = own[(own >= low) & (own < low + width * RANGES)]
+            own = own[own >= low]
+            own = own[(own - low) // width < RANGES]
             ranges, n = np.unique((own - low) // width, return_counts=True)
             # The k-th best of all is no lower than the k-th best here, so lower ranges can't hold it.
             above = np.cumsum(n[::-1])[::-1] - n
@@ -92,19 +106,29 @@ def _reaching(state: dict, scores: np.ndarray, ids: np.ndarray, other: np.ndarra
     return {name: np.concatenate(parts).astype(np.int64) for name, parts in found.items()}
 
 
+def _one_row_per_id(rows: DataFrame, key: str, size: int) -> DataFrame:
+    return rows.where(F.size("vector") == size).groupBy(key).agg(F.min("vector").alias("vector"))
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query.
 
     ``queries`` has query_id and ``candidates`` has vec_id, both with ``vector``,
-    an array of whole numbers of one common length, without nulls.  A candidate
-    with the query's own id doesn't count; ids are distinct.  Returns query_id,
-    rank (from 1), vec_id and score, equal scores in order of vec_id; a query
-    with fewer candidates gets them all, and an empty input gives no rows.
+    an array of whole numbers without nulls.  Vectors of another length than most
+    candidates have take no part.  Of rows that repeat an id, one counts: that
+    with the smallest vector.  A candidate with the query's own id doesn't count.
+    Returns query_id, rank (from 1), vec_id and score, equal scores in order of
+    vec_id; a query with fewer candidates gets them all, and an empty input gives
+    no rows.  Scores from 2**62 on, either way, count as 2**62 - 1.
     """
-    longest = candidates.unionByName(queries.withColumnRenamed("query_id", "vec_id")).agg(
-        F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x * x)), F.max(F.size("vector"))).first()
+    lengths = candidates.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size = lengths["size"] if lengths else 0
+    queries = stored(_one_row_per_id(queries, "query_id", size), "queries")
+    candidates = stored(_one_row_per_id(candidates, "vec_id", size), "candidates")
     counts = (queries.count(), candidates.count())
-    bound, size = int(longest[0] or 0), int(longest[1] or 1)  # no product exceeds the longest vector's square
+    squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
+    longest = candidates.select("vector").union(queries.select("vector")).agg(F.max(squares)).first()[0] or 0.0
+    bound = min(LARGEST, int(longest * (1 + 1e-9)) + 1)  # no product exceeds the longest vector's square
     width = 1
     while width * RANGES < 2 * bound + 1:
         width *= RANGES
@@ -112,7 +136,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     state = queries.withColumns({"low": F.lit(-bound).cast("long"), "width": F.lit(width).cast("long"),
                                  "wanted": F.lit(k).cast("long")})
     while width:
-        histogram = _per_pair(state, candidates, counts, size, "query_id long, range long, n long", _histogram(k)) \
+        histogram = _per_pair(state, candidates, counts, size, bound, "query_id long, range long, n long", _histogram(k)) \
             .groupBy("query_id", "range").agg(F.sum("n").alias("n"))
         down = Window.partitionBy("query_id").orderBy(F.desc("range"))
         running = histogram.withColumn("above", F.sum("n").over(down) - F.col("n")).join(
@@ -123,7 +147,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
             F.greatest(F.floor(F.col("width") / RANGES), F.lit(1)).cast("long").alias("width"),
             (F.col("wanted") - F.col("above")).alias("wanted")), "search-ranges")
         width //= RANGES
-    rows = _per_pair(state, candidates, counts, size, "query_id long, vec_id long, score long", _reaching)
+    rows = _per_pair(state, candidates, counts, size, bound, "query_id long, vec_id long, score long", _reaching)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
@@ -142,7 +166,7 @@ def whole_vectors(embeddings: DataFrame) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all others."""
-    vectors = stored(whole_vectors(table(spark, sf_dir, "embeddings")), "whole-vectors")
+    vectors = whole_vectors(table(spark, sf_dir, "embeddings"))
     queries = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
     return top_k(queries, vectors)
 

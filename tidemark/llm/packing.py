@@ -1,11 +1,11 @@
 """Packing of tokenized documents into training sequences by harmonic classes.
 
-Class j takes pieces of exactly 1/2**j of a sequence and fills each sequence
-with 2**j of them.  A document is cut into whole sequences first and its rest
-into one piece for each class that its length's binary form names, so every
-filled sequence is full.  Workers fill their sequences independently of each
-other; what a class has left at the end of a worker's rows goes into sequences
-of half, a quarter and so on of the size, which need no padding either.
+A document longer than a sequence fills whole sequences first.  What is left of
+it stays in one piece and joins class m if between 1/(m+1) and 1/m of a sequence;
+a sequence of class m takes m such pieces.  The gap that remains is filled with
+the start of the documents that come next, so sequences need no padding.  Workers
+fill their sequences independently of each other; what a worker has left in the
+end it cuts into sequences of the full size and of smaller powers of two.
 """
 
 from __future__ import annotations
@@ -31,29 +31,64 @@ class _Bins:
     """Fills one worker's sequences; a row is a piece with its place."""
 
     def __init__(self, size: int, worker: int):
-        self._size, self._next, self._open, self.rows = size, worker << 40, {}, []
-
-    def _close(self, pieces: list[tuple]) -> None:
-        length = pieces[0][2]
-        self.rows += [(*piece, self._next, i * length) for i, piece in enumerate(pieces)]
+        self._size, self._next, self.rows = size, worker << 40, []
+        self._classes: dict[int, list[tuple]] = {}
+        self._gaps: list[tuple[int, list[tuple]]] = []
+
+    def _close(self, pieces: list[tuple], free: int = 0) -> None:
+        """Place the pieces of a full sequence, or keep them until its ``free`` ids are filled."""
+        if free:
+            self._gaps.append((free, pieces))
+            return
+        offset = 0
+        for piece in pieces:
+            self.rows.append((*piece, self._next, offset))
+            offset += piece[2]
         self._next += 1
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         total, start = len(ids) // 4, 0
-        while start < total:
-            length = min(self._size, 1 << (total - start).bit_length() - 1)
-            waiting = self._open.setdefault(length, [])
-            waiting.append((doc_id, start, length, ids[4 * start:4 * (start + length)], total))
-            if len(waiting) * length == self._size:
-                self._close(self._open.pop(length))
+
+        def cut(most: int) -> tuple:
+            """The next ids, ``most`` at most; the end id never stays behind alone."""
+            nonlocal start
+            left = total - start
+            begin, length = start, most - 1 if left == most + 1 else min(most, left)
             start += length
+            return doc_id, begin, length, ids[4 * begin:4 * start], total
+
+        while self._gaps and start < total:
+            free, pieces = self._gaps.pop()
+            piece = cut(free)
+            self._close([*pieces, piece] if piece[2] else pieces, free - piece[2])
+            if piece[2] < free:
+                break
+        while total - start >= self._size:
+            piece = cut(self._size)
+            self._close([piece], self._size - piece[2])
+        if start < total:
+            count = self._size // (total - start)
+            waiting = self._classes.setdefault(count, [])
+            waiting.append(cut(self._size))
+            if len(waiting) == count:
+                self._close(self._classes.pop(count), self._size - sum(p[2] for p in waiting))
 
     def finish(self) -> None:
-        for waiting in self._open.values():
-            while waiting:
-                count = 1 << len(waiting).bit_length() - 1
-                self._close(waiting[:count])
-                del waiting[:count]
+        """Cut what is left into sequences without padding, the shortest first: these hold starts of documents."""
+        groups = [pieces for _, pieces in self._gaps] + list(self._classes.values())
+        rest = [piece for pieces in groups for piece in pieces][::-1]
+        left = sum(piece[2] for piece in rest)
+        powers = [1 << i for i in range(self._size.bit_length() - 1) if left >> i & 1]
+        for free in powers + [self._size] * (left // self._size):
+            pieces = []
+            while free:
+                doc_id, start, length, ids, total = rest.pop()
+                if length > free:
+                    rest.append((doc_id, start + free, length - free, ids[4 * free:], total))
+                    length = free
+                pieces.append((doc_id, start, length, ids[:4 * length], total))
+                free -= length
+            self._close(pieces)
 
 
 def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 1, size: int = 2048) -> DataFrame:
@@ -61,8 +96,9 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 1, size: int = 2048
 
     One row per piece: doc_id, start (ids of the document before it), length,
     ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset.
-    A null or empty text has the end id alone.  Null and repeated ids are kept as
-    they are; an empty input gives an empty result.
+    A null or empty text has the end id alone; only such texts can make up a
+    sequence of end ids.  Null and repeated ids are kept as they are; an empty
+    input gives an empty result.
     """
     if size & (size - 1):
         raise ValueError("size must be a power of two")

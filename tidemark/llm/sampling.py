@@ -12,7 +12,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each label value, chosen by a hash of ``doc_id``.
+    """About ``per_class`` rows of each label value, chosen by a hash of the whole row.
 
     The counts of the label's values, of which there are few, decide the share
     to keep, so no task ranks the rows of a frequent value.
@@ -21,4 +21,4 @@ def sample_per_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     if not counts:
         return rows
     share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, per_class / r["count"]))])
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col(label)] * 1_000_000)
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)) < share[F.col(label)] * 1_000_000)

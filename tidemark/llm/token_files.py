@@ -15,6 +15,7 @@ files of a lost or repeated attempt are never listed in the manifest.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -38,10 +39,15 @@ _EXTENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _NO_ID = -(1 << 63)
 
 
+def _uri(folder: str) -> str:
+    """``folder`` as Arrow names it: Hadoop writes local URIs with one slash and has schemes of its own for S3."""
+    if "://" not in folder:
+        return f"file://{folder.removeprefix('file:')}"
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
-    """A file system for a URI or a plain path; Spark writes local URIs with a single slash."""
-    path = folder.removeprefix("file:") if "://" not in folder else folder
-    return pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    return pafs.FileSystem.from_uri(_uri(folder))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 0) -> DataFrame:
@@ -113,7 +119,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                     "n_tokens": pa.array(ends - starts),
                     "ids_crc32": pa.array(checksums, pa.int64())})
 
-    return manifest.repartition("shard").mapInArrow(read, _EXTENTS)
+    # One task for each shard: with a number given, Spark doesn't merge these few rows into one partition.
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, _EXTENTS)
 
 
 def token_file_report(spark: SparkSession, sf_dir: str) -> DataFrame:
