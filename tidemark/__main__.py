@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tidemark.plans import accesslogs, clients, feed, quality, usage, weblogs
+from tidemark.plans import accesslogs, clients, feed, quality, usage, visitors, weblogs
 from tidemark.session import build_session
 from tidemark.sources.topics import read_kafka, read_topic_stream
 from tidemark.streaming import feed as stream_feed
@@ -31,7 +31,7 @@ TOPIC_STREAMS = {
     "record_digest": stream_feed.record_digest_stream,
 }
 
-_MODULES = (weblogs, accesslogs, feed, usage, clients, quality)
+_MODULES = (weblogs, accesslogs, feed, usage, clients, visitors, quality)
 
 
 def jobs() -> dict:

@@ -8,5 +8,6 @@
                   lateness labels, sequence and value-quality audits
 * ``usage``       resource-usage samples: severity counters, peaks, anomaly scores
 * ``clients``     behaviour clusters of client addresses
+* ``visitors``    request bursts of clients, location jumps of accounts, broken links
 * ``quality``     what was quarantined, from which source and why
 """
