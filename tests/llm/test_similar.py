@@ -53,3 +53,22 @@ def test_a_large_group_of_near_copies_with_few_links(spark, monkeypatch):
         got = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
         assert [got[i] for i in range(len(texts))] == want
     assert max(pairs) < 40_000
+
+
+def test_only_pairs_that_may_link_are_compared_in_full(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = near_copies(rng, 80, 200, (6, 7)) + near_copies(rng, 2, 60, (0, 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared = []
+    stored = similar.stored
+
+    def counted(df, label):
+        table = stored(df, label)
+        if label == "candidate-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar, "stored", counted)
+    got = {r.doc_id: r.component_id for r in similar_groups(docs, percent=80, size=5).collect()}
+    assert [got[i] for i in range(len(texts))] == expected_groups(texts, 80, 5)
+    assert sum(compared) < 20

@@ -7,19 +7,23 @@ partner must then share l of them before the two sets are compared in full; l
 grows where a prefix holds frequent n-grams, which would make many candidates.
 
 Equal sets are one node.  Links are only needed to connect documents, so the
-members of a prefix element's group are first compared with one hub.  Of those still
-in different components, the shared prefix elements are counted block by block in
-memory, and only pairs with enough of them are passed on.  No link between
-components is lost.
+members of a prefix element's group are first compared with one hub.  Those still in
+different components are compared with each other inside the task that holds their group.
+
+No step lists all pairs of a group.  Each set has a sketch of a few bits, and two sketches
+differ in no more bits than their sets do in elements.  So pairs that differ in too many bits
+are dropped where they are found, and no link is lost.  The remaining ones are compared
+in full, in several turns if there are many, so that disk use follows the input's size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -29,8 +33,9 @@ from tidemark.session import table
 
 FREQUENT = 100_000  # n-grams whose frequency the order knows; it affects cost, not results
 LEAST_SHARED = 4
-DENSE = 48  # nodes with a prefix element in common, from which on they are compared in memory
-BLOCK = 1024  # nodes that are compared in one task
+DENSE = 2048  # nodes with a prefix element in common, from which on they are compared once for all such elements
+BLOCK = 4096  # about so many nodes are then compared with as many others in one task
+SKETCH_WORDS = 8  # of 64 bits
 _HELD = 500_000  # n-grams counted in memory before the repeated ones are passed on
 
 
@@ -55,8 +60,16 @@ def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
 
 
+def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, the parity of its elements that fall on each of the 64 * SKETCH_WORDS bits."""
+    bits = 64 * SKETCH_WORDS
+    at = np.repeat(np.arange(len(first) - 1), np.diff(first)) * bits
+    counts = np.bincount(at + (mix(grams) % np.uint64(bits)).astype(np.int64), minlength=(len(first) - 1) * bits)
+    return np.packbits((counts & 1).astype(np.uint8)).reshape(-1, 8 * SKETCH_WORDS)
+
+
 def _summaries(docs: DataFrame, size: int) -> DataFrame:
-    """Each document's set size and a 128-bit digest of its set."""
+    """Each document's set size, a 128-bit digest of its set and the set's sketch."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -66,9 +79,10 @@ def _summaries(docs: DataFrame, size: int) -> DataFrame:
                 sums = np.concatenate(([0], np.cumsum(mix(grams ^ mix(np.uint64([seed])))))).astype(np.uint64)
                 digests.append(pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n": pa.array(np.diff(first), pa.int64()),
-                                              "digest_1": digests[0], "digest_2": digests[1]})
+                                              "digest_1": digests[0], "digest_2": digests[1],
+                                              "sketch": pa.array(map(bytes, _sketches(grams, first)), pa.binary())})
 
-    return docs.mapInArrow(summarize, "doc_id long, n long, digest_1 long, digest_2 long")
+    return docs.mapInArrow(summarize, "doc_id long, n long, digest_1 long, digest_2 long, sketch binary")
 
 
 def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,32 +147,55 @@ def _prefixes(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarr
     return docs.mapInArrow(select, "gram long, node long, n long, shared long, rare long")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents whose sets are similar."""
+def _words(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
 
-    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams, first = _sets(batch["text"], size)
-            yield pa.RecordBatch.from_pydict({"node": batch["doc_id"], "grams": pa.ListArray.from_arrays(
-                pa.array(first.astype(np.int32)), pa.array(grams.view(np.int64)))})
+
+def _may_link(n_a: np.ndarray, n_b: np.ndarray, sketch_a: np.ndarray, sketch_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can be similar by their sizes and sketches; always true for similar ones."""
+    fit = (n_a * 100 >= n_b * percent) & (n_b * 100 >= n_a * percent)
+    most = n_a + n_b - 2 * -(-(n_a + n_b) * percent // (100 + percent))  # elements that only one of the two has
+    return fit & (np.bitwise_count(sketch_a ^ sketch_b).sum(axis=-1, dtype=np.int64) <= most)
+
+
+def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents whose sets are similar.
+
+    One turn moves about as many texts as there are documents.
+    """
+
+    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = _may_link(batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), _words(batch["sketch_a"]),
+                             _words(batch["sketch_b"]), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                left, right = left.values.to_numpy(), right.values.to_numpy()
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * both >= percent * (len(left) + len(right) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    pairs = stored(pairs.select("a", "b"), "candidate-pairs")
+            for part in slices(iter([batch]), "left"):
+                (left, i), (right, j) = _sets(part["left"], size), _sets(part["right"], size)
+                n_a, n_b = np.diff(i), np.diff(j)
+                both = np.array([len(np.intersect1d(left[i[k]:i[k + 1]], right[j[k]:j[k + 1]], assume_unique=True))
+                                 for k in range(len(part))], np.int64)
+                yield part.select(["a", "b"]).filter(pa.array(100 * both >= percent * (n_a + n_b - both)))
+
+    sides = [sketches.select(*[F.col(c).alias(f"{c}_{k}" if c != "node" else k) for c in ("node", "n", "sketch")])
+             for k in ("a", "b")]
+    pairs = stored(pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b")
+                   .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+                   .mapInArrow(plausible, "a long, b long").distinct(), "candidate-pairs")
     compared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(docs.join(compared, "doc_id").mapInArrow(as_sets, "node long, grams array<long>"), "sets")
-    left, right = (sets.select(F.col("node").alias(k), F.col("grams").alias(side)) for k, side in
+    texts = stored(docs.join(compared, "doc_id"), "compared-texts")
+    left, right = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(side)) for k, side in
                    (("a", "left"), ("b", "right")))
-    linked = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right") \
-        .mapInArrow(compare, "a long, b long")
-    return stored(linked, "links")
+    turns = 1 + 2 * pairs.count() // max(1, sketches.count())
+    links = []
+    for turn in range(turns):
+        chosen = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(turns)) == turn)
+        links.append(stored(chosen.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+                            .mapInArrow(compare, "a long, b long"), "links"))
+    discard(texts)
+    return reduce(DataFrame.unionByName, links)
 
 
 def _needed(n_a: np.ndarray, n_b: np.ndarray, shared_a: np.ndarray, shared_b: np.ndarray, percent: int) -> np.ndarray:
@@ -169,70 +206,89 @@ def _needed(n_a: np.ndarray, n_b: np.ndarray, shared_a: np.ndarray, shared_b: np
     return np.maximum(overlap - np.maximum(after_a, after_b), np.minimum(shared_a, shared_b))
 
 
-def _close_pairs(group: pa.Table, percent: int) -> pa.Table:
-    """Pairs a < b of one block's nodes in different components that share enough prefix elements.
-
-    ``group`` has a row for every node and element.  Where a large cluster is cut, the
-    nodes of its part ``left`` are compared with those of its part ``right``.
+def _group_pairs(rows: pa.Table, percent: int) -> pa.Table:
+    """The pairs that may link within each group of rows with the same gram; ``rows`` are in order of ``gram``."""
+    gram, node, n, shared, component = (rows[c].to_numpy() for c in ("gram", "node", "n", "shared", "component"))
+    sketch = _words(rows["sketch"])
+    end = np.searchsorted(gram, gram, side="right")
+    found = [np.zeros((2, 0), np.int64)]
+    i, step = np.arange(len(gram)), 1
+    while len(i := i[i + step < end[i]]):  # each row with the one that follows it by ``step``
+        x = i[component[i] != component[i + step]]
+        y = x + step
+        keep = _may_link(n[x], n[y], sketch[x], sketch[y], percent)
+        found.append(np.stack([x[keep], y[keep]]))
+        step += 1
+    x, y = np.concatenate(found, axis=1)
+    a, b = np.where(node[x] < node[y], (x, y), (y, x))
+    return pa.table({"a": node[a], "b": node[b], "n_a": n[a], "n_b": n[b],
+                     "shared_a": shared[a], "shared_b": shared[b]})
+
+
+def _block_pairs(block: pa.Table, percent: int) -> pa.Table:
+    """The pairs a < b that may link between the parts ``left`` and ``right`` of a cluster."""
+    node, n, component, own = (block[c].to_numpy() for c in ("node", "n", "component", "own"))
+    sketch = _words(block["sketch"])
+    left, right = (np.flatnonzero(own == block[c][0].as_py()) for c in ("left", "right"))
+    found = [np.zeros((2, 0), np.int64)]
+    for x in left:
+        y = right[component[right] != component[x]]
+        y = y[_may_link(n[x], n[y], sketch[x], sketch[y], percent)]
+        found.append(np.stack([np.full(len(y), node[x]), node[y]]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _open_pairs(rest: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs a < b in different components that share a prefix element and may link.
+
+    Elements that DENSE nodes or more have in common tie these nodes into clusters.  Each
+    node of a cluster is compared with all others once, in parts of about BLOCK nodes.
+    All other groups are compared where they lie, in turns that each move about as much as the sets take.
     """
-    columns = {c: group[c].to_numpy() for c in ("gram", "node", "n", "shared", "component", "own", "left", "right")}
-    nodes, first, row = np.unique(columns["node"], return_index=True, return_inverse=True)
-    n, shared, component, own = (columns[c][first] for c in ("n", "shared", "component", "own"))
-    both = np.zeros((len(nodes), len(nodes)), np.int32)
-    order = np.argsort(columns["gram"], kind="stable")
-    grams = columns["gram"][order]
-    for members in np.split(row[order], np.flatnonzero(grams[1:] != grams[:-1]) + 1):
-        if len(members) > 1:
-            both[np.ix_(members, members)] += 1
-    a, b = np.nonzero(np.triu(both, 1))
-    left, right = columns["left"][0], columns["right"][0]
-    keep = (component[a] != component[b]) & (n[a] * 100 >= n[b] * percent) & (n[b] * 100 >= n[a] * percent)
-    keep &= (np.minimum(own[a], own[b]) == left) & (np.maximum(own[a], own[b]) == right)
-    a, b = a[keep], b[keep]
-    enough = both[a, b] >= _needed(n[a], n[b], shared[a], shared[b], percent)
-    return pa.table({"a": nodes[a[enough]], "b": nodes[b[enough]]})
-
-
-def _open_pairs(rest: DataFrame, percent: int) -> DataFrame:
-    """The pairs a < b in different components that share enough prefix elements.
-
-    Elements that DENSE nodes or more have in common tie these nodes into clusters, whose
-    nodes are compared in memory (:func:`_close_pairs`), several small clusters at a time
-    and large ones in parts of about BLOCK nodes.  Any other two nodes share only rarer
-    elements, so listing their pairs by element takes few rows.
-    """
-    sizes = rest.groupBy("gram").agg(F.min("node").alias("b"), (F.count(F.lit(1)) >= DENSE).alias("dense"))
-    rest = stored(rest.join(sizes, "gram"), "open-groups")
-    clusters = stored(components(rest.where("dense").select(F.col("node").alias("a"), "b"))
-                      .select("node", F.col("component").alias("cluster")), "clusters")
+    groups = rest.groupBy("gram").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("size"))
+    dense = stored(groups.where(F.col("size") >= DENSE).select("gram", "b"), "large-groups")
+    tied = rest.join(dense, "gram").select(F.col("node").alias("a"), "b")
+    clusters = components(tied).select("node", F.col("component").alias("cluster"))
     parts = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
-    small = F.col("parts") == 1
-    together = 1 + clusters.count() // (BLOCK // 2)
-    placed = clusters.join(parts, "cluster").select(
-        "node", small.alias("small"), "parts",
-        F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(together))).otherwise(F.col("cluster")).alias("block"),
-        F.pmod(F.xxhash64("node"), "parts").alias("own"))
-    rows = rest.drop("b", "dense").join(placed, "node") \
+    placed = clusters.join(parts, "cluster").join(rest.select("node", "component").distinct(), "node") \
+        .join(sketches, "node").withColumn("own", F.pmod(F.xxhash64("node"), "parts")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
         .withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("parts", "other")
-    close = rows.groupBy("small", "block", "left", "right").applyInArrow(
-        lambda group: _close_pairs(group, percent), "a long, b long")
+    in_clusters = stored(placed.groupBy("cluster", "left", "right").applyInArrow(
+        lambda block: _block_pairs(block, percent), "a long, b long").distinct(), "cluster-pairs")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            grams = batch["gram"].to_numpy()
+            last = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
+            if last or (held and len(grams) and held[-1]["gram"][-1].as_py() != grams[0]):
+                yield from _group_pairs(pa.Table.from_batches([*held, batch.slice(0, last)]), percent).to_batches()
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from _group_pairs(pa.Table.from_batches(held), percent).to_batches()
 
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [batch[c].to_numpy() for c in ("n_a", "n_b", "shared_a", "shared_b")]
             yield batch.select(["a", "b"]).filter(pa.array(batch["both"].to_numpy() >= _needed(*sides, percent)))
 
-    rare = rest.where("NOT dense").join(clusters, "node", "left")
-    a, b = (rare.select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "shared", "component", "cluster")])
-            for k in ("a", "b"))
-    near = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    apart = (F.col("component_a") != F.col("component_b")) & F.expr("(cluster_a = cluster_b) IS NOT TRUE")
-    scattered = a.join(b, "gram").where((F.col("node_a") < F.col("node_b")) & apart & near) \
-        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("both"), *[F.min(c).alias(c) for c in ("n_a", "n_b", "shared_a", "shared_b")]) \
-        .where(f"both >= {LEAST_SHARED} OR both >= least(shared_a, shared_b)").mapInArrow(enough, "a long, b long")
-    return close.unionByName(scattered)
+    small = rest.join(dense, "gram", "left_anti")
+    row_bytes = 8 * (SKETCH_WORDS + 6)
+    turns = 1 + row_bytes * small.count() // (8 * (sketches.agg(F.sum("n")).first()[0] or 1))
+    sizes = ["n_a", "n_b", "shared_a", "shared_b"]
+    counts = []
+    for turn in range(turns):
+        rows = small.where(F.pmod(F.xxhash64("gram"), F.lit(turns)) == turn).join(sketches, ["node", "n"]) \
+            .select("gram", "node", "n", "shared", "component", "sketch") \
+            .repartition("gram").sortWithinPartitions("gram")
+        near = rows.mapInArrow(compare, "a long, b long, n_a long, n_b long, shared_a long, shared_b long")
+        counts.append(stored(near.groupBy("a", "b", *sizes).agg(F.count(F.lit(1)).alias("both")), "group-pairs"))
+    in_groups = reduce(DataFrame.unionByName, counts).groupBy("a", "b", *sizes).agg(F.sum("both").alias("both")) \
+        .mapInArrow(enough, "a long, b long")
+    return in_clusters.unionByName(in_groups).distinct()
 
 
 def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
@@ -254,26 +310,31 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
                    .select("doc_id", "node").distinct(), "equal-sets")
     different = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
 
-    prefixes = stored(_prefixes(different, size, percent, _frequent(docs, size)), "prefixes")
-    groups = prefixes.groupBy("gram").agg(F.min(F.struct("rare", "node")).alias("hub"), F.max("node").alias("last"),
-                                          F.min("node").alias("first")).where("first <> last")
-    members = stored(prefixes.join(groups.select("gram", F.col("hub.node").alias("hub")), "gram"), "prefix-groups")
-    discard(prefixes)
+    sketches = stored(summaries.join(nodes.select("node").distinct(), F.col("doc_id") == F.col("node"))
+                      .where("n > 0").select("node", "n", "sketch").distinct(), "sketches")
+
+    group = Window.partitionBy("gram")
+    members = stored(_prefixes(different, size, percent, _frequent(docs, size))
+                     .select("*", F.min(F.struct("rare", "node")).over(group)["node"].alias("hub"),
+                             F.min("node").over(group).alias("first"), F.max("node").over(group).alias("last"))
+                     .where("first <> last").drop("rare", "first", "last"), "prefix-groups")
 
     # Most near copies share their rarest n-grams with the same hub.
     to_hubs = members.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")) \
         .agg(F.count(F.lit(1)).alias("both"), F.min("shared").alias("needed")).where("both >= needed")
     equal = nodes.where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = _links(to_hubs, different, size, percent).unionByName(equal)
+    links = _links(to_hubs, different, size, percent, sketches).unionByName(equal)
     found = stored(components(links), "components")
 
     # What is left: pairs that share enough prefix elements and aren't connected yet.
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_groups = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x <> y").select("gram")
-    rest = placed.join(open_groups, "gram").select("gram", "node", "n", "shared", "component")
-    pairs = _open_pairs(rest, percent)
-    more = _links(pairs, different, size, percent)
+    rest = stored(placed.join(open_groups, "gram").select("gram", "node", "n", "shared", "component"), "open-groups")
+    discard(members)
+    pairs = _open_pairs(rest, sketches, percent)
+    more = _links(pairs, different, size, percent, sketches)
+    discard(rest)
     if not more.isEmpty():
         found = components(links.unionByName(more))
     return summaries.join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left") \
