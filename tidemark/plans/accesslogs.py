@@ -541,9 +541,12 @@ def land_access_events(raw_lines: DataFrame, geo_ranges: DataFrame, table_path:
     reports then read the table instead of the raw lines.  The runs are recorded
     in a hidden folder of the table; one that broke off is done again and replaces
     what it had written, so no event is stored twice.
+
+    Each task sorts its events by hour, and these take many times the space of the
+    compressed lines.  So the lines are first dealt out in portions of bounded size.
     """
     for run, todo in _landing_runs(table_path).pending(raw_lines):
-        events = access_events(todo, geo_ranges).withColumn("event_hour", F.date_trunc("hour", F.col("event_ts")))
+        events = access_events(todo.hint("rebalance"), geo_ranges).withColumn("event_hour", F.date_trunc("hour", F.col("event_ts")))
         (events.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_hour", "run").parquet(table_path))
     return landed_access_events(raw_lines.sparkSession, table_path)

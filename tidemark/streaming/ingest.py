@@ -17,7 +17,7 @@ HOST_FROM_PATH = r"([^/]+)/[^/]*$"
 
 
 def log_ingest_stream(spark: SparkSession, root: str, geo_ranges: DataFrame, out_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int | None = 4, available_now: bool = True,
+                      max_files_per_trigger: int | None = 1000, available_now: bool = True,
                       relative_paths: bool = True):
     """Watch ``root`` for access-log files; the checkpoint remembers which files were ingested.
 
@@ -25,6 +25,8 @@ def log_ingest_stream(spark: SparkSession, root: str, geo_ranges: DataFrame, out
     ``out_dir/topic`` and quarantines lines that do not parse, with their
     path, to ``out_dir/quarantine``.  ``host`` is the folder the file sits
     in; with ``relative_paths`` the watched root is removed from ``path``.
+    A micro-batch reads its files once for each of the two outputs and keeps no lines
+    in memory, so it can take many files and use all cores.
     """
     lines = log_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
     if relative_paths:
@@ -35,11 +37,9 @@ def log_ingest_stream(spark: SparkSession, root: str, geo_ranges: DataFrame, out
     lines = lines.withColumn("host", F.regexp_extract(F.col("path"), HOST_FROM_PATH, 1))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         write_batch(accesslog.access_log_rejects(batch), f"{out_dir}/quarantine", batch_id)
         events = enriched_events(batch, geo_ranges)
         topic_json_sink(events, f"{out_dir}/topic/batch={batch_id:020d}", topic="weblogs", mode="overwrite")
-        batch.unpersist()
 
     return start(lines, f"{checkpoint_dir}/ingest", "append", emit, available_now)
 
