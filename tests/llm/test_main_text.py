@@ -70,6 +70,19 @@ def test_shared_sequences_are_cut_from_pages_without_an_article(spark, monkeypat
     assert extract(spark, pages) == want
 
 
+def test_text_does_not_depend_on_the_size_of_groups(spark, monkeypatch):
+    rng = random.Random(8)
+    frame, rare = sentence(rng, 12), sentence(rng, 12)
+    # Made-up pages: one line on 8 of 60 different pages, one on 5 of them, and many copies of a page with the latter.
+    bodies = [[sentence(rng, 20), *[frame] * (i % 8 == 0), *[rare] * (i % 12 == 1)] for i in range(60)]
+    bodies += [bodies[1]] * 40
+    pages = [("https://site.example/%d" % i, "".join(f"<p>{text}</p>" for text in body)) for i, body in enumerate(bodies)]
+    want = ["\n".join(text for text in body if text != frame) for body in bodies]
+    for size in (1 << 20, 6_000, 1_500):
+        monkeypatch.setattr(module, "GROUP_BYTES", size)
+        assert extract(spark, pages) == want
+
+
 def test_shared_tokens_equal_a_search_of_all_sequences():
     rng = np.random.default_rng(5)
     for trial in range(30):

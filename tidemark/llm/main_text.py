@@ -7,6 +7,11 @@ of a host.  The token streams of a host's pages are joined and their suffixes so
 so that equal sequences lie next to each other.  Sequences that many different pages
 share are cut from such pages, and what occurs once remains.
 
+The pages of a large host don't fit one task, so they are dealt out in groups.  A
+sequence on a given share of all pages is on that share of some group's pages, too.
+Each group therefore proposes its own frequent sequences, and these are then counted
+in all groups.  So the text doesn't depend on how the pages were dealt out.
+
 Repetition alone can't decide: a host may have one page only, and articles quote
 and repeat each other.  So the text inside an article element always stays.
 """
@@ -16,14 +21,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
-from tidemark.llm.text import words_of
+from tidemark.llm.tables import discard, stored
+from tidemark.llm.text import Words, words_of
 from tidemark.session import table
 
 GROUP_BYTES = 8 << 20
@@ -149,8 +155,12 @@ def shared_tokens(tokens: np.ndarray, page: np.ndarray, content: np.ndarray, lea
     order = np.lexsort((content, rank))  # the suffix array, as far as RUN tokens tell suffixes apart
     ranks, contents = rank[order], content[order]
     first = np.append(True, (ranks[1:] != ranks[:-1]) | (contents[1:] != contents[:-1]))
-    starts = np.flatnonzero(np.bincount(ranks[first])[rank] >= least)
-    change = np.zeros(len(tokens) + 1, np.int64)
+    return _covered(np.flatnonzero(np.bincount(ranks[first])[rank] >= least), len(tokens))
+
+
+def _covered(starts: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` tokens lie in the shared sequences that begin at ``starts``, less copied articles."""
+    change = np.zeros(n + 1, np.int64)
     change[starts] += 1
     change[starts + RUN] -= 1
     inside = np.cumsum(change[:-1]) > 0
@@ -161,13 +171,42 @@ def shared_tokens(tokens: np.ndarray, page: np.ndarray, content: np.ndarray, lea
     return inside
 
 
-def _without_frame(blocks: list[list[str]], inside: list[list[bool]], share: float, least: int) -> list[str]:
-    """The main text of every page of one host."""
+def _streams(blocks: list[list[str]]) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of all pages, the page of each word, and for each page a number that equal pages have in common."""
     words = words_of(pa.array([text for page in blocks for text in page], pa.large_string()))
     page = np.repeat(np.repeat(np.arange(len(blocks)), [len(b) for b in blocks]), np.diff(words.first))
     numbers: dict[tuple[str, ...], int] = {}
-    content = np.array([numbers.setdefault(tuple(b), len(numbers)) for b in blocks])
-    shared = shared_tokens(words.hashes, page, content[page], max(least, int(np.ceil(share * len(numbers)))))
+    return words, page, np.array([numbers.setdefault(tuple(b), len(numbers)) for b in blocks], np.int64)
+
+
+def _sequences(words: Words, page: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sequences of RUN words inside one page begin, and their hashes."""
+    starts = np.flatnonzero(page[RUN - 1:] == page[:len(page) - RUN + 1]) if len(page) >= RUN else np.zeros(0, np.int64)
+    return starts, words.sequences(RUN)[starts].view(np.int64)
+
+
+def _page_counts(blocks: list[list[str]]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each sequence, on how many different pages it occurs, and how many different pages there are."""
+    words, page, content = _streams(blocks)
+    starts, hashes = _sequences(words, page)
+    owner = content[page[starts]]
+    order = np.lexsort((owner, hashes))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return *np.unique(hashes[new], return_counts=True), len(np.unique(content))
+
+
+def _without_frame(blocks: list[list[str]], inside: list[list[bool]], share: float, least: int,
+                   frame: np.ndarray | None = None) -> list[str]:
+    """The main text of every page of one host, or of some of its pages if the host's ``frame`` is known."""
+    words, page, content = _streams(blocks)
+    if frame is None:
+        pages = len(np.unique(content))
+        shared = shared_tokens(words.hashes, page, content[page], max(least, int(np.ceil(share * pages))))
+    else:
+        starts, hashes = _sequences(words, page)
+        shared = _covered(starts[np.isin(hashes, frame)], len(page))
     before = np.concatenate(([0], np.cumsum(shared)))[words.first]
     framing = np.diff(before) == np.diff(words.first)
     texts, at = [], 0
@@ -178,14 +217,67 @@ def _without_frame(blocks: list[list[str]], inside: list[list[bool]], share: flo
     return texts
 
 
+def _frames(pages: DataFrame, parts: DataFrame, share: float, least: int) -> DataFrame:
+    """The sequences (host, sequence) that enough of a large host's different pages have in common.
+
+    ``pages`` has the columns host and html, ``parts`` the number of groups for each large host.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()  # copies of a page count once, so most of them needn't move
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                rows = []
+                for row in batch.slice(start, 256).to_pylist():
+                    blocks = text_blocks(row["html"] or "")[0]
+                    key = row["host"], hash(tuple(blocks))
+                    if key not in seen:
+                        seen.add(key)
+                        part = crc32("\n".join(blocks).encode()) % row["parts"]  # equal pages meet in one group
+                        rows.append({"host": row["host"], "part": part, "blocks": blocks})
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(
+                    {"host": pa.string(), "part": pa.int64(), "blocks": pa.list_(pa.string())}))
+
+    def propose(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        sequences, n, different = _page_counts(group["blocks"].to_pylist())
+        sequences = sequences[n + 1e-6 >= share * different]
+        return pa.table({"host": pa.array([key[0].as_py()] * len(sequences), pa.string()), "sequence": sequences})
+
+    def count(key: tuple[pa.Scalar, ...], group: pa.Table, proposed: pa.Table) -> pa.Table:
+        sequences, n, different = _page_counts(group["blocks"].to_pylist())
+        chosen = np.isin(sequences, proposed["sequence"].to_numpy())
+        return pa.table({"host": pa.array([key[0].as_py()] * (1 + chosen.sum()), pa.string()),
+                         "sequence": pa.array([None, *sequences[chosen].tolist()], pa.int64()),
+                         "n": np.append(different, n[chosen])})
+
+    parsed = stored(pages.join(parts, "host").select("host", "html", "parts")
+                    .mapInArrow(parse, "host string, part long, blocks array<string>"), "different-pages")
+    blocks = parsed.groupBy("host", "part")
+    proposed = stored(blocks.applyInArrow(propose, "host string, sequence long").distinct(), "frequent-sequences")
+    counts = stored(blocks.cogroup(_for_each_part(proposed, parts))
+                    .applyInArrow(count, "host string, sequence long, n long")
+                    .groupBy("host", "sequence").agg(F.sum("n").alias("n")), "sequence-counts")
+    discard(parsed)
+    least_shared = F.greatest(F.lit(least), F.ceil(F.lit(share) * F.col("n")))
+    needed = counts.where("sequence IS NULL").select("host", least_shared.alias("needed"))
+    return counts.where("sequence IS NOT NULL").join(needed, "host").where("n >= needed").select("host", "sequence")
+
+
+def _for_each_part(sequences: DataFrame, parts: DataFrame) -> GroupedData:
+    """The sequences of each host, for every group of its pages."""
+    return sequences.join(parts, "host") \
+        .select("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "sequence").groupBy("host", "part")
+
+
 def main_text(pages: DataFrame, share: float = 0.1, least: int = 3) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages`` (page_id, url, html).
 
     White space inside a block becomes one space; blocks are joined by line breaks.
     Blocks outside an article are dropped where they consist of sequences that at
     least ``share`` of the host's different pages, and ``least`` of them, have in
-    common.  A large host is compared in groups of about GROUP_BYTES.  Null or empty
-    pages have an empty text; repeated rows stay; other columns are left out.
+    common.  The pages of a large host are dealt out in groups of about GROUP_BYTES,
+    which doesn't affect the result.  Null or empty pages have an empty text; repeated
+    rows stay; other columns are left out.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,11 +287,13 @@ def main_text(pages: DataFrame, share: float = 0.1, least: int = 3) -> DataFrame
                 found = [text_blocks(html or "") for html in part["html"].to_pylist()]
                 yield pa.RecordBatch.from_pydict({
                     "page_id": part["page_id"], "url": part["url"], "host": part["host"], "part": part["part"],
+                    "large": part["large"],
                     "blocks": pa.array([f[0] for f in found], pa.list_(pa.string())),
                     "inside": pa.array([f[1] for f in found], pa.list_(pa.bool_()))})
 
-    def decide(group: pa.Table) -> pa.Table:
-        texts = _without_frame(group["blocks"].to_pylist(), group["inside"].to_pylist(), share, least)
+    def decide(group: pa.Table, frame: pa.Table) -> pa.Table:
+        known = frame["sequence"].to_numpy() if len(group) and group["large"][0].as_py() else None
+        texts = _without_frame(group["blocks"].to_pylist(), group["inside"].to_pylist(), share, least, known)
         return pa.table({"page_id": group["page_id"], "url": group["url"], "text": pa.array(texts, pa.string())})
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -207,10 +301,14 @@ def main_text(pages: DataFrame, share: float = 0.1, least: int = 3) -> DataFrame
                          host.alias("host"))
     sizes = pages.groupBy("host").agg(F.sum(F.length("html")).alias("size")).where(F.col("size") > GROUP_BYTES)
     parts = stored(sizes.select("host", F.ceil(F.col("size") / GROUP_BYTES).alias("parts")), "large-hosts")
+    frames = stored(_frames(pages, parts, share, least), "frames")
     part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
-    blocks = pages.join(parts, "host", "left").select("page_id", "url", "html", "host", part.alias("part")) \
-        .mapInArrow(parse, "page_id long, url string, host string, part long, blocks array<string>, inside array<boolean>")
-    return blocks.groupBy("host", "part").applyInArrow(decide, "page_id long, url string, text string") \
+    blocks = pages.join(parts, "host", "left") \
+        .select("page_id", "url", "html", "host", part.alias("part"), F.col("parts").isNotNull().alias("large")) \
+        .mapInArrow(parse, "page_id long, url string, host string, part long, large boolean, blocks array<string>, "
+                           "inside array<boolean>")
+    return blocks.groupBy("host", "part").cogroup(_for_each_part(frames, parts)) \
+        .applyInArrow(decide, "page_id long, url string, text string") \
         .withColumn("n_chars", F.length("text").cast("long"))
 
 
