@@ -75,3 +75,19 @@ def test_a_crash_at_any_write_adds_no_event_twice(spark, monkeypatch, write):
     assert sorted(r.message for r in accesslogs.published_events(spark, topic).collect()) == want
     assert sorted(r.message for r in accesslogs.landed_access_events(spark, table).collect()) == want
     assert spark.read.parquet(rejects).count() == 1
+
+
+def test_landing_deals_out_the_lines_of_a_large_file(spark, data_root):
+    # Made-up access-log lines of one hour, all in one partition.
+    line = F.format_string('10.0.0.1 - - [01/Jan/2024:00:00:01 +0000] "GET /%d HTTP/1.1" 200 5 "-" "agent"', "id")
+    raw = spark.range(0, 4000, 1, 1).select(line.alias("message"), F.lit("/a.log").alias("path"), F.lit("web").alias("host"))
+    geo = accesslogs.ranges(spark, f"{data_root}/sf0.001")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "8k")
+    try:
+        landed = accesslogs.land_access_events(raw, geo, scratch_path(spark, "dealt-out"))
+    finally:
+        spark.conf.set(size, before)
+    assert landed.count() == landed.select("message").distinct().count() == 4000
+    assert len(landed.inputFiles()) > 1
