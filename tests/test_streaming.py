@@ -209,6 +209,12 @@ def test_log_ingest_stream_reads_each_file_once(spark):
     assert all(e.geoip.country_code2 == "AA" for e in events)
     assert [r.message for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["junk"]
 
+    for i in range(9):  # many small files arrive together
+        write("web3", f"access_log_{i}.log", [line.format(4, i)])
+    run_to_end(log_ingest_stream(spark, root, ranges, out, cp))
+    assert published_events(spark, f"{out}/topic").count() == 12
+    assert len(os.listdir(f"{out}/topic".removeprefix("file:"))) == 3  # one micro-batch for each arrival
+
 
 def test_feed_and_usage_streams_equal_batch(spark):
     from tidemark.plans.feed import record_digest_of, value_relay_of
