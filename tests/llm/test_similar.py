@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from tidemark.llm import similar
 from tidemark.llm.similar import similar_groups
 
@@ -72,3 +74,19 @@ def test_only_pairs_that_may_link_are_compared_in_full(spark, monkeypatch):
     got = {r.doc_id: r.component_id for r in similar_groups(docs, percent=80, size=5).collect()}
     assert [got[i] for i in range(len(texts))] == expected_groups(texts, 80, 5)
     assert sum(compared) < 20
+
+
+def test_long_documents_that_share_some_passages_are_no_candidates():
+    rng = random.Random(10)
+    # Made-up passages, each of which two documents have in common.
+    passages = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(100)) for _ in range(600)] * 2
+    rng.shuffle(passages)
+    texts = [" ".join(passages[i:i + 30]) for i in range(0, len(passages), 30)]
+    texts.append(" ".join(texts[7].split()[:-300]))  # a near copy, with a shorter sketch than longer texts have
+    texts.append(" ".join(passages[:55]))
+    grams, first = similar._sets(pa.array(texts), 5)
+    own = list(range(len(texts)))
+    rows = pa.table({"gram": [1] * len(own), "node": own, "n": first[1:] - first[:-1], "shared": [4] * len(own),
+                     "component": own, "sketch": [bytes(s) for s in similar._sketches(grams, first)]})
+    found = similar._group_pairs(rows, 80)
+    assert list(zip(found["a"].to_pylist(), found["b"].to_pylist())) == [(7, 40)]

@@ -12,8 +12,10 @@ different components are compared with each other inside the task that holds the
 
 No step lists all pairs of a group.  Each set has a sketch of a few bits, and two sketches
 differ in no more bits than their sets do in elements.  So pairs that differ in too many bits
-are dropped where they are found, and no link is lost.  The remaining ones are compared
-in full, in several turns if there are many, so that disk use follows the input's size.
+are dropped where they are found, and no link is lost.  Larger sets have longer sketches: with
+too few bits for its elements, a sketch would differ from no other in enough of them.  The
+remaining pairs are compared in full, in several turns if there are many, so that disk use
+follows the input's size.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ FREQUENT = 100_000  # n-grams whose frequency the order knows; it affects cost,
 LEAST_SHARED = 4
 DENSE = 2048  # nodes with a prefix element in common, from which on they are compared once for all such elements
 BLOCK = 4096  # about so many nodes are then compared with as many others in one task
-SKETCH_WORDS = 8  # of 64 bits
+SKETCH_BYTES = 64  # of sets of up to SKETCHED elements; the length doubles whenever the size does
+SKETCHED = 1024
 _HELD = 500_000  # n-grams counted in memory before the repeated ones are passed on
 
 
@@ -60,12 +63,14 @@ def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
 
 
-def _sketches(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set, the parity of its elements that fall on each of the 64 * SKETCH_WORDS bits."""
-    bits = 64 * SKETCH_WORDS
-    at = np.repeat(np.arange(len(first) - 1), np.diff(first)) * bits
-    counts = np.bincount(at + (mix(grams) % np.uint64(bits)).astype(np.int64), minlength=(len(first) - 1) * bits)
-    return np.packbits((counts & 1).astype(np.uint8)).reshape(-1, 8 * SKETCH_WORDS)
+def _sketches(grams: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """For each set, the parity of its elements that fall on each bit of its sketch."""
+    n = np.diff(first)
+    bits = 8 * SKETCH_BYTES << np.ceil(np.log2(np.maximum(n / SKETCHED, 1))).astype(np.int64)
+    begin = np.concatenate(([0], np.cumsum(bits)))
+    at = np.repeat(begin[:-1], n) + (mix(grams) & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64)
+    data = np.packbits((np.bincount(at, minlength=begin[-1]) & 1).astype(np.uint8)).tobytes()
+    return [data[i:j] for i, j in zip(begin // 8, begin[1:] // 8)]
 
 
 def _summaries(docs: DataFrame, size: int) -> DataFrame:
@@ -80,7 +85,7 @@ def _summaries(docs: DataFrame, size: int) -> DataFrame:
                 digests.append(pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n": pa.array(np.diff(first), pa.int64()),
                                               "digest_1": digests[0], "digest_2": digests[1],
-                                              "sketch": pa.array(map(bytes, _sketches(grams, first)), pa.binary())})
+                                              "sketch": pa.array(_sketches(grams, first), pa.binary())})
 
     return docs.mapInArrow(summarize, "doc_id long, n long, digest_1 long, digest_2 long, sketch binary")
 
@@ -147,15 +152,37 @@ def _prefixes(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarr
     return docs.mapInArrow(select, "gram long, node long, n long, shared long, rare long")
 
 
-def _words(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
-
-
-def _may_link(n_a: np.ndarray, n_b: np.ndarray, sketch_a: np.ndarray, sketch_b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets can be similar by their sizes and sketches; always true for similar ones."""
-    fit = (n_a * 100 >= n_b * percent) & (n_b * 100 >= n_a * percent)
-    most = n_a + n_b - 2 * -(-(n_a + n_b) * percent // (100 + percent))  # elements that only one of the two has
-    return fit & (np.bitwise_count(sketch_a ^ sketch_b).sum(axis=-1, dtype=np.int64) <= most)
+class _Sets:
+    """Sizes and sketches of some sets.  The longer of two sketches is folded to the length of the other."""
+
+    def __init__(self, n: np.ndarray, sketches: list[bytes]):
+        self._n = n
+        self._length = np.array([len(s) for s in sketches], np.int64)
+        self._folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # by length: each set's row, and the rows
+        rows, table = np.zeros(0, np.int64), np.zeros((0, 0), np.uint64)
+        length = int(self._length.max(initial=0))
+        while length >= SKETCH_BYTES:
+            own = np.flatnonzero(self._length == length)
+            new = np.frombuffer(b"".join([sketches[i] for i in own]), np.uint64).reshape(-1, length // 8)
+            rows, table = np.append(rows, own), np.concatenate((table, new)) if len(rows) else new
+            row_of = np.zeros(len(n), np.int64)
+            row_of[rows] = np.arange(len(rows))
+            self._folded[length] = row_of, table
+            length //= 2
+            table = table[:, :length // 8] ^ table[:, length // 8:]
+
+    def may_link(self, x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+        """Whether each set ``x`` can be similar to the set ``y``; always true for similar ones."""
+        n_x, n_y = self._n[x], self._n[y]
+        may = (n_x * 100 >= n_y * percent) & (n_y * 100 >= n_x * percent)
+        most = n_x + n_y - 2 * -(-(n_x + n_y) * percent // (100 + percent))  # elements that only one of the two has
+        common = np.minimum(self._length[x], self._length[y])
+        for length in np.unique(common[may]).tolist():
+            at = np.flatnonzero(may & (common == length))
+            row_of, table = self._folded[length]
+            differing = np.bitwise_count(table[row_of[x[at]]] ^ table[row_of[y[at]]]).sum(axis=1, dtype=np.int64)
+            may[at] = differing <= most[at]
+        return may
 
 
 def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int, sketches: DataFrame) -> DataFrame:
@@ -166,9 +193,10 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int, sketches:
 
     def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = _may_link(batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), _words(batch["sketch_a"]),
-                             _words(batch["sketch_b"]), percent)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            sets = _Sets(np.concatenate([batch[c].to_numpy() for c in ("n_a", "n_b")]),
+                         batch["sketch_a"].to_pylist() + batch["sketch_b"].to_pylist())
+            left = np.arange(len(batch))
+            yield batch.select(["a", "b"]).filter(pa.array(sets.may_link(left, left + len(batch), percent)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,14 +237,14 @@ def _needed(n_a: np.ndarray, n_b: np.ndarray, shared_a: np.ndarray, shared_b: np
 def _group_pairs(rows: pa.Table, percent: int) -> pa.Table:
     """The pairs that may link within each group of rows with the same gram; ``rows`` are in order of ``gram``."""
     gram, node, n, shared, component = (rows[c].to_numpy() for c in ("gram", "node", "n", "shared", "component"))
-    sketch = _words(rows["sketch"])
+    sets = _Sets(n, rows["sketch"].to_pylist())
     end = np.searchsorted(gram, gram, side="right")
     found = [np.zeros((2, 0), np.int64)]
     i, step = np.arange(len(gram)), 1
     while len(i := i[i + step < end[i]]):  # each row with the one that follows it by ``step``
         x = i[component[i] != component[i + step]]
         y = x + step
-        keep = _may_link(n[x], n[y], sketch[x], sketch[y], percent)
+        keep = sets.may_link(x, y, percent)
         found.append(np.stack([x[keep], y[keep]]))
         step += 1
     x, y = np.concatenate(found, axis=1)
@@ -227,13 +255,13 @@ def _group_pairs(rows: pa.Table, percent: int) -> pa.Table:
 
 def _block_pairs(block: pa.Table, percent: int) -> pa.Table:
     """The pairs a < b that may link between the parts ``left`` and ``right`` of a cluster."""
-    node, n, component, own = (block[c].to_numpy() for c in ("node", "n", "component", "own"))
-    sketch = _words(block["sketch"])
+    node, component, own = (block[c].to_numpy() for c in ("node", "component", "own"))
+    sets = _Sets(block["n"].to_numpy(), block["sketch"].to_pylist())
     left, right = (np.flatnonzero(own == block[c][0].as_py()) for c in ("left", "right"))
     found = [np.zeros((2, 0), np.int64)]
     for x in left:
         y = right[component[right] != component[x]]
-        y = y[_may_link(n[x], n[y], sketch[x], sketch[y], percent)]
+        y = y[sets.may_link(np.full(len(y), x), y, percent)]
         found.append(np.stack([np.full(len(y), node[x]), node[y]]))
     a, b = np.concatenate(found, axis=1)
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
@@ -276,8 +304,9 @@ def _open_pairs(rest: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
             yield batch.select(["a", "b"]).filter(pa.array(batch["both"].to_numpy() >= _needed(*sides, percent)))
 
     small = rest.join(dense, "gram", "left_anti")
-    row_bytes = 8 * (SKETCH_WORDS + 6)
-    turns = 1 + row_bytes * small.count() // (8 * (sketches.agg(F.sum("n")).first()[0] or 1))
+    row_bytes = F.greatest(F.lit(SKETCH_BYTES), F.col("n") * (2 * SKETCH_BYTES) / SKETCHED) + 8 * 6
+    moved = int(small.agg(F.sum(row_bytes)).first()[0] or 0)
+    turns = 1 + moved // (8 * (sketches.agg(F.sum("n")).first()[0] or 1))
     sizes = ["n_a", "n_b", "shared_a", "shared_b"]
     counts = []
     for turn in range(turns):
