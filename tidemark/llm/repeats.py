@@ -35,7 +35,7 @@ from tidemark.llm.text import Words, mix, slices, words_of
 from tidemark.session import table
 
 PHRASE = 6
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20  # a task holds the automaton of one shard, many times larger than its texts
 PARTS = 3  # single windows are compared in turns, which need less disk than all at once
 _KEYS = ["id", "version"]
 _PASSAGES = "id long, version long, start int, phrase long, passage long, windows array<long>"
@@ -104,6 +104,7 @@ def _locate(docs: pa.Table, places: pa.Table, window: int) -> Iterator[dict]:
         automaton.add_word(phrase, len(phrase))
     automaton.make_automaton()
     found = np.fromiter((end + 1 - length for end, length in automaton.iter(body)), np.int64)
+    del automaton
     located = np.zeros(len(begins), bool)
     located[np.searchsorted(begins, found)] = True
 
