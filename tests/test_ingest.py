@@ -91,3 +91,19 @@ def test_landing_deals_out_the_lines_of_a_large_file(spark, data_root):
         spark.conf.set(size, before)
     assert landed.count() == landed.select("message").distinct().count() == 4000
     assert len(landed.inputFiles()) > 1
+
+
+def test_landing_deals_out_lines_that_compress_well(spark, data_root):
+    # One made-up access-log line, many times: a few kilobytes in a shuffle, but a task sorts whole events.
+    line = '10.0.0.1 - - [01/Jan/2024:00:00:01 +0000] "GET / HTTP/1.1" 200 5 "-" "agent"'
+    raw = spark.range(0, 8000, 1, 1).select(F.lit(line).alias("message"), F.lit("/a.log").alias("path"), F.lit("web").alias("host"))
+    geo = accesslogs.ranges(spark, f"{data_root}/sf0.001")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        landed = accesslogs.land_access_events(raw, geo, scratch_path(spark, "dealt-out"))
+    finally:
+        spark.conf.set(size, before)
+    assert landed.count() == 8000
+    assert len(landed.inputFiles()) >= 6

@@ -16,7 +16,7 @@ from tidemark.operators.geo import geo_enrich as attach_geo
 from tidemark.operators.metrics import metric_rows, running_total, starts_with, status_counts
 from tidemark.operators.topk import top_k_per_group
 from tidemark.plans.common import load, quarantine
-from tidemark.session import materialize, scratch_path
+from tidemark.session import advised_partition_bytes, materialize, scratch_path
 from tidemark.sinks.runs import FileRuns
 from tidemark.sinks.topic import topic_json_sink as publish_json
 from tidemark.sources.topics import read_topic
@@ -542,11 +542,15 @@ def land_access_events(raw_lines: DataFrame, geo_ranges: DataFrame, table_path:
     in a hidden folder of the table; one that broke off is done again and replaces
     what it had written, so no event is stored twice.
 
-    Each task sorts its events by hour, and these take many times the space of the
-    compressed lines.  So the lines are first dealt out in portions of bounded size.
+    Each task sorts its events by hour.  So the lines are first dealt out in portions that
+    hold as many bytes of text as Spark advises for a partition.  They are dealt by number,
+    since dealing them in turn would sort all lines of an input split by their content.
     """
-    for run, todo in _landing_runs(table_path).pending(raw_lines):
-        events = access_events(todo.hint("rebalance"), geo_ranges).withColumn("event_hour", F.date_trunc("hour", F.col("event_ts")))
+    numbered = raw_lines.withColumn("_line", F.monotonically_increasing_id())
+    for run, todo in _landing_runs(table_path).pending(numbered):
+        text_bytes = todo.agg(F.sum(F.octet_length("message"))).first()[0] or 0
+        portions = todo.repartition(1 + text_bytes // advised_partition_bytes(todo.sparkSession), "_line")
+        events = access_events(portions, geo_ranges).withColumn("event_hour", F.date_trunc("hour", F.col("event_ts")))
         (events.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_hour", "run").parquet(table_path))
     return landed_access_events(raw_lines.sparkSession, table_path)
