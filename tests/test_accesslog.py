@@ -32,3 +32,19 @@ def test_golden_lines(spark):
     rejected = [r.message for r in access_log_rejects(df).collect()]
     assert sorted(rejected) == ["", "not a log line"]
     assert len(rows) + len(rejected) == len(LINES)
+
+
+def test_long_quoted_texts_are_split(spark):
+    # Made-up lines with a very long agent, plain and full of escaped quotes.
+    line = '8.2.0.9 - - [01/Jan/2024:00:00:11 +0000] "GET /x HTTP/1.1" 200 5 "-" "{}"'
+    agents = ["x" * 100_000, '\\"' * 50_000]
+    df = spark.createDataFrame([(line.format(a),) for a in agents], "message string")
+    assert sorted(r.agent for r in parse_access_logs(df).collect()) == sorted(f'"{a}"' for a in agents)
+    assert access_log_rejects(df).isEmpty()
+
+
+def test_the_pattern_runs_once_per_line(spark):
+    df = spark.createDataFrame([(m,) for m in LINES], "message string")
+    plan = parse_access_logs(df)._jdf.queryExecution().optimizedPlan().toString()
+    matched_again = [step for step in plan.splitlines() if "RLIKE" in step]
+    assert all("CASE WHEN StartsWith" in step for step in matched_again)  # only lines that begin with the separator

@@ -17,10 +17,10 @@ def _matches(message: str = "message"):
     return F.coalesce(F.col(message).rlike(ACCESS_LOG_PATTERN), F.lit(False))
 
 
-# Joins the eleven groups in one regexp_replace pass.  A field that itself
-# contains the separator is detected by the part count and re-extracted.
+# Joins the eleven groups in one regexp_replace pass, each after a separator.  A field that
+# itself contains the separator is detected by the part count and re-extracted.
 _SEP = "\u0001"
-_JOINED = _SEP.join(f"${i + 1}" for i in range(len(ACCESS_LOG_FIELDS)))
+_JOINED = "".join(f"{_SEP}${i + 1}" for i in range(len(ACCESS_LOG_FIELDS)))
 
 
 def parse_access_logs(lines: DataFrame, message: str = "message") -> DataFrame:
@@ -30,19 +30,20 @@ def parse_access_logs(lines: DataFrame, message: str = "message") -> DataFrame:
     request of '-' or junk gives null verb, request and httpversion.  Referrer
     and agent keep their quotes and escapes.  Input columns are kept.
 
-    The pattern runs twice per line (match, then one replacement that joins
-    all groups) instead of once per field.
+    The pattern runs once per line: one replacement joins all groups and leaves
+    lines that don't match as they are.
     """
     msg = F.col(message)
-    parts = F.split(F.regexp_replace(msg, ACCESS_LOG_PATTERN + "(?s:.*)", _JOINED), _SEP, -1)
-    whole = F.size(F.col("_parts")) == len(ACCESS_LOG_FIELDS)
+    joined = with_columns_once(lines, {"_joined": F.regexp_replace(msg, ACCESS_LOG_PATTERN + "(?s:.*)", _JOINED)})
+    matched = joined.filter(F.when(msg.startswith(_SEP), _matches(message)).otherwise(F.col("_joined").startswith(_SEP)))
+    whole = F.size(F.col("_parts")) == len(ACCESS_LOG_FIELDS) + 1
     fields = {
         name: F.nullif(F.when(whole, F.col("_parts")[i])
-                       .otherwise(F.regexp_extract(msg, ACCESS_LOG_PATTERN, i + 1)), F.lit(""))
-        for i, name in enumerate(ACCESS_LOG_FIELDS)
+                       .otherwise(F.regexp_extract(msg, ACCESS_LOG_PATTERN, i)), F.lit(""))
+        for i, name in enumerate(ACCESS_LOG_FIELDS, start=1)
     }
-    matched = with_columns_once(lines.filter(_matches(message)), {"_parts": parts})
-    return with_columns_once(matched, fields).drop("_parts")
+    split = with_columns_once(matched, {"_parts": F.split("_joined", _SEP, -1)})
+    return with_columns_once(split, fields).drop("_parts", "_joined")
 
 
 def access_log_rejects(lines: DataFrame, message: str = "message") -> DataFrame:

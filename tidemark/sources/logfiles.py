@@ -9,8 +9,13 @@ DEFAULT_LOG_GLOB = "access_log_*.log"
 
 
 def _local_path(uri):
-    """The plain path of a file URI; ``+`` stands for itself there, unlike in a query string."""
-    return F.url_decode(F.replace(F.regexp_replace(uri, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
+    """The plain path of a file URI; ``+`` stands for itself there, unlike in a query string.
+
+    This is worked out for every line, so only names with escapes are decoded.
+    """
+    path = F.when(uri.startswith("file://"), F.substring(uri, 8, 1 << 30)) \
+        .when(uri.startswith("file:"), F.substring(uri, 6, 1 << 30)).otherwise(uri)
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def log_file_scan(spark: SparkSession, root: str, pattern: str = DEFAULT_LOG_GLOB) -> DataFrame:

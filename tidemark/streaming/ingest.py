@@ -12,10 +12,6 @@ from tidemark.sources.logfiles import log_file_stream
 from tidemark.streaming.common import start, write_batch
 
 
-# The web host is the name of the folder a log file sits in.
-HOST_FROM_PATH = r"([^/]+)/[^/]*$"
-
-
 def log_ingest_stream(spark: SparkSession, root: str, geo_ranges: DataFrame, out_dir: str, checkpoint_dir: str,
                       max_files_per_trigger: int | None = 1000, available_now: bool = True,
                       relative_paths: bool = True):
@@ -34,7 +30,8 @@ def log_ingest_stream(spark: SparkSession, root: str, geo_ranges: DataFrame, out
         lines = lines.withColumn("path", F.when(F.col("path").startswith(prefix),
                                                 F.substring(F.col("path"), len(prefix) + 1, 1 << 30))
                                  .otherwise(F.col("path")))
-    lines = lines.withColumn("host", F.regexp_extract(F.col("path"), HOST_FROM_PATH, 1))
+    # The web host is the name of the folder a log file sits in.
+    lines = lines.withColumn("host", F.substring_index(F.substring_index("path", "/", -2), "/", 1))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(accesslog.access_log_rejects(batch), f"{out_dir}/quarantine", batch_id)
