@@ -90,3 +90,16 @@ def test_long_documents_that_share_some_passages_are_no_candidates():
                      "component": own, "sketch": [bytes(s) for s in similar._sketches(grams, first)]})
     found = similar._group_pairs(rows, 80)
     assert list(zip(found["a"].to_pylist(), found["b"].to_pylist())) == [(7, 40)]
+
+
+def test_unrelated_documents_of_common_length_are_no_candidates():
+    rng = random.Random(11)
+    # Made-up texts that have no word sequence in common, and one near copy.
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(1000)) for _ in range(400)]
+    texts.append(" ".join(texts[7].split()[:-50]))
+    grams, first = similar._sets(pa.array(texts), 5)
+    own = list(range(len(texts)))
+    rows = pa.table({"gram": [1] * len(own), "node": own, "n": first[1:] - first[:-1], "shared": [4] * len(own),
+                     "component": own, "sketch": [bytes(s) for s in similar._sketches(grams, first)]})
+    found = similar._group_pairs(rows, 80)
+    assert list(zip(found["a"].to_pylist(), found["b"].to_pylist())) == [(7, 400)]

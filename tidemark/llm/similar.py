@@ -38,7 +38,7 @@ LEAST_SHARED = 4
 DENSE = 2048  # nodes with a prefix element in common, from which on they are compared once for all such elements
 BLOCK = 4096  # about so many nodes are then compared with as many others in one task
 SKETCH_BYTES = 64  # of sets of up to SKETCHED elements; the length doubles whenever the size does
-SKETCHED = 1024
+SKETCHED = 256
 _HELD = 500_000  # n-grams counted in memory before the repeated ones are passed on
 
 
