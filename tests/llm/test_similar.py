@@ -76,6 +76,34 @@ def test_only_pairs_that_may_link_are_compared_in_full(spark, monkeypatch):
     assert sum(compared) < 20
 
 
+def test_documents_that_share_a_passage_are_grouped_once(spark, monkeypatch):
+    rng = random.Random(12)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    # Made-up texts: each two or three have most words in common, but too few to link; the last text links with the first.
+    texts = []
+    for i in range(20):
+        passage = words(350)
+        texts += [" ".join(passage + words(50)) for _ in range(2 + i % 2)]
+    texts.append(" ".join(texts[0].split()[:-20]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {}
+    stored = similar.stored
+
+    def counted(df, label):
+        table = stored(df, label)
+        rows[label] = table.count()
+        return table
+
+    monkeypatch.setattr(similar, "stored", counted)
+    got = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == expected_groups(texts, 85, 4)
+    assert got[len(texts) - 1] == 0
+    assert len(texts) <= rows["open-groups"] + 1 < 6 * len(texts)
+
+
 def test_long_documents_that_share_some_passages_are_no_candidates():
     rng = random.Random(10)
     # Made-up passages, each of which two documents have in common.

@@ -9,6 +9,8 @@ grows where a prefix holds frequent n-grams, which would make many candidates.
 Equal sets are one node.  Links are only needed to connect documents, so the
 members of a prefix element's group are first compared with one hub.  Those still in
 different components are compared with each other inside the task that holds their group.
+Documents that share a passage share all its n-grams, which would make as many equal groups.
+Each of these groups is kept once, with the number of n-grams it stands for.
 
 No step lists all pairs of a group.  Each set has a sketch of a few bits, and two sketches
 differ in no more bits than their sets do in elements.  So pairs that differ in too many bits
@@ -185,6 +187,30 @@ class _Sets:
         return may
 
 
+def _shared_groups(prefixes: DataFrame) -> DataFrame:
+    """The groups of documents that share prefix elements, each group once.
+
+    Elements that the same documents have in common make one group: ``gram`` is the least
+    of them, and ``grams`` tells how many there are.  ``hub`` is the group's member with
+    the fewest rare elements.
+    """
+    group = Window.partitionBy("gram")
+    own = F.xxhash64("node", "n", "shared")
+    # The sums tell the members apart, also repeated ones; halves of a hash can be added up without overflow.
+    members = stored(prefixes.repartition("gram")  # so that only the columns themselves are shuffled
+                     .select("*", F.min(F.struct("rare", "node")).over(group)["node"].alias("hub"),
+                             F.min("node").over(group).alias("first"), F.max("node").over(group).alias("last"),
+                             F.sum(F.shiftright(own, 32)).over(group).alias("high"),
+                             F.sum(own.bitwiseAND(F.lit(0xFFFFFFFF))).over(group).alias("low"))
+                     .where("first <> last")
+                     .select("gram", "node", "n", "shared", "hub",
+                             F.xxhash64("first", "last", "high", "low").alias("members")), "prefix-groups")
+    groups = stored(members.groupBy("members", "hub", "node", "n", "shared")
+                    .agg(F.min("gram").alias("gram"), F.count(F.lit(1)).alias("grams")).drop("members"), "shared-groups")
+    discard(members)
+    return groups
+
+
 def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose sets are similar.
 
@@ -235,8 +261,12 @@ def _needed(n_a: np.ndarray, n_b: np.ndarray, shared_a: np.ndarray, shared_b: np
 
 
 def _group_pairs(rows: pa.Table, percent: int) -> pa.Table:
-    """The pairs that may link within each group of rows with the same gram; ``rows`` are in order of ``gram``."""
+    """The pairs that may link within each group of rows with the same gram; ``rows`` are in order of ``gram``.
+
+    A column ``grams`` tells how many elements a group stands for; without it, each stands for one.
+    """
     gram, node, n, shared, component = (rows[c].to_numpy() for c in ("gram", "node", "n", "shared", "component"))
+    grams = rows["grams"].to_numpy() if "grams" in rows.column_names else np.ones(len(gram), np.int64)
     sets = _Sets(n, rows["sketch"].to_pylist())
     end = np.searchsorted(gram, gram, side="right")
     found = [np.zeros((2, 0), np.int64)]
@@ -250,7 +280,7 @@ def _group_pairs(rows: pa.Table, percent: int) -> pa.Table:
     x, y = np.concatenate(found, axis=1)
     a, b = np.where(node[x] < node[y], (x, y), (y, x))
     return pa.table({"a": node[a], "b": node[b], "n_a": n[a], "n_b": n[b],
-                     "shared_a": shared[a], "shared_b": shared[b]})
+                     "shared_a": shared[a], "shared_b": shared[b], "grams": grams[a]})
 
 
 def _block_pairs(block: pa.Table, percent: int) -> pa.Table:
@@ -304,17 +334,17 @@ def _open_pairs(rest: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
             yield batch.select(["a", "b"]).filter(pa.array(batch["both"].to_numpy() >= _needed(*sides, percent)))
 
     small = rest.join(dense, "gram", "left_anti")
-    row_bytes = F.greatest(F.lit(SKETCH_BYTES), F.col("n") * (2 * SKETCH_BYTES) / SKETCHED) + 8 * 6
+    row_bytes = F.greatest(F.lit(SKETCH_BYTES), F.col("n") * (2 * SKETCH_BYTES) / SKETCHED) + 8 * 7
     moved = int(small.agg(F.sum(row_bytes)).first()[0] or 0)
     turns = 1 + moved // (8 * (sketches.agg(F.sum("n")).first()[0] or 1))
     sizes = ["n_a", "n_b", "shared_a", "shared_b"]
     counts = []
     for turn in range(turns):
         rows = small.where(F.pmod(F.xxhash64("gram"), F.lit(turns)) == turn).join(sketches, ["node", "n"]) \
-            .select("gram", "node", "n", "shared", "component", "sketch") \
+            .select("gram", "grams", "node", "n", "shared", "component", "sketch") \
             .repartition("gram").sortWithinPartitions("gram")
-        near = rows.mapInArrow(compare, "a long, b long, n_a long, n_b long, shared_a long, shared_b long")
-        counts.append(stored(near.groupBy("a", "b", *sizes).agg(F.count(F.lit(1)).alias("both")), "group-pairs"))
+        near = rows.mapInArrow(compare, "a long, b long, n_a long, n_b long, shared_a long, shared_b long, grams long")
+        counts.append(stored(near.groupBy("a", "b", *sizes).agg(F.sum("grams").alias("both")), "group-pairs"))
     in_groups = reduce(DataFrame.unionByName, counts).groupBy("a", "b", *sizes).agg(F.sum("both").alias("both")) \
         .mapInArrow(enough, "a long, b long")
     return in_clusters.unionByName(in_groups).distinct()
@@ -342,15 +372,11 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
     sketches = stored(summaries.join(nodes.select("node").distinct(), F.col("doc_id") == F.col("node"))
                       .where("n > 0").select("node", "n", "sketch").distinct(), "sketches")
 
-    group = Window.partitionBy("gram")
-    members = stored(_prefixes(different, size, percent, _frequent(docs, size))
-                     .select("*", F.min(F.struct("rare", "node")).over(group)["node"].alias("hub"),
-                             F.min("node").over(group).alias("first"), F.max("node").over(group).alias("last"))
-                     .where("first <> last").drop("rare", "first", "last"), "prefix-groups")
+    members = _shared_groups(_prefixes(different, size, percent, _frequent(docs, size)))
 
     # Most near copies share their rarest n-grams with the same hub.
     to_hubs = members.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("both"), F.min("shared").alias("needed")).where("both >= needed")
+        .agg(F.sum("grams").alias("both"), F.min("shared").alias("needed")).where("both >= needed")
     equal = nodes.where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     links = _links(to_hubs, different, size, percent, sketches).unionByName(equal)
     found = stored(components(links), "components")
@@ -359,7 +385,8 @@ def similar_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFra
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_groups = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x <> y").select("gram")
-    rest = stored(placed.join(open_groups, "gram").select("gram", "node", "n", "shared", "component"), "open-groups")
+    rest = stored(placed.join(open_groups, "gram").select("gram", "grams", "node", "n", "shared", "component"),
+                  "open-groups")
     discard(members)
     pairs = _open_pairs(rest, sketches, percent)
     more = _links(pairs, different, size, percent, sketches)
