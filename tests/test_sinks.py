@@ -41,6 +41,13 @@ def test_bulk_files_hold_at_most_max_actions(spark):
     assert max(r.n for r in files) <= 2 * 5 + 1
 
 
+def test_reading_splits_each_bulk_file_once(spark):
+    store = BulkFolderStore(scratch_path(spark, "t-index"))
+    store.write(docs(spark, 3), 0)
+    plan = store.actions(spark)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1
+
+
 def test_rejected_action_fails(spark):
     bad = docs(spark, 3).withColumn("source", F.lit("not json"))
     with pytest.raises(Exception):
