log_analytics: store the small results of a micro-batch instead of caching them

Symptom: Each micro-batch of the metrics in log_analytics read its events three times and ran hundreds of tiny tasks.
Evidence: The marks and the lateness labels each scanned the events for the largest times. Counts and metric rows were cached, and a cached result is read in as many tasks as a shuffle has partitions, however few rows it has.
Fix: The largest time of each range of positions is worked out once and serves both. This small table, the counts and the metric rows are written for the batch and read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 811 -> 553 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.90 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 3082 -> 1797 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 18.99 -> 18.09 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 235 -> 202 MB; with hot keys, at 1 GB of input CPU 790 -> 545 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.90 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -20,6 +20,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def stored_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """:func:`write_batch`, and the rows as read back: for small results with several readers.
+
+    Unlike a cached result, it isn't read in as many tasks as a shuffle has partitions.
+    """
+    write_batch(df, root, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(batch_path(root, batch_id))
+
+
 def start(df: DataFrame, checkpoint: str, mode: str, handler: Callable[[DataFrame, int], None],
           available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Start a ``foreachBatch`` query; ``available_now`` processes what is there, then stops."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import events as ev
-from tidemark.operators.lateness import ON_TIME, labels_after, marks_after
+from tidemark.operators.lateness import ON_TIME, labels_after, marks_after, range_peaks
 from tidemark.operators.metrics import metric_rows, status_counts, total_from_sums
 from tidemark.plans.weblogs import (
     ALERT_FIELDS, METRIC_NAMES, METRIC_WINDOW, METRIC_WINDOW_US, alert_documents, bad_clients_of, document_sets,
@@ -26,7 +26,7 @@ from tidemark.plans.weblogs import (
 )
 from tidemark.sinks.index import BulkFolderStore
 from tidemark.streaming.common import (
-    add_to_parts, batches, latest_per_key, previous_state, read_parts, start, whole_units, write_batch,
+    add_to_parts, batches, latest_per_key, previous_state, read_parts, start, stored_batch, whole_units, write_batch,
 )
 
 DAY_US = 24 * 3600 * 1_000_000
@@ -72,21 +72,22 @@ def revise_metrics(events: DataFrame, out_dir: str, batch_id: int) -> None:
     spark = events.sparkSession
     timed = events.filter(F.col("event_ts").isNotNull()).select("partition", "offset", "response", "event_ts")
     marks = previous_state(spark, f"{out_dir}/marks", batch_id, MARKS)
-    kept = labels_after(timed, marks, ts="event_ts", size_us=METRIC_WINDOW_US).filter(F.col("label") == ON_TIME)
-    added = (status_counts(kept, "event_ts", METRIC_WINDOW)
-             .withColumn("day", whole_units("window_start", DAY_US)).persist())
-    write_batch(marks_after(timed, marks, ts="event_ts").coalesce(1), f"{out_dir}/marks", batch_id)
+    # A few rows, which spare the labels and the marks a scan of the events.
+    peaks = stored_batch(range_peaks(timed, "partition", "offset", "event_ts"), f"{out_dir}/peaks", batch_id)
+    kept = labels_after(timed, marks, ts="event_ts", size_us=METRIC_WINDOW_US, peaks=peaks) \
+        .filter(F.col("label") == ON_TIME)
+    added = stored_batch(status_counts(kept, "event_ts", METRIC_WINDOW)
+                         .withColumn("day", whole_units("window_start", DAY_US)), f"{out_dir}/added", batch_id)
+    write_batch(marks_after(peaks, marks, ts="event_ts").coalesce(1), f"{out_dir}/marks", batch_id)
     add_to_parts(added, f"{out_dir}/counts", "day", batch_id)
     days = (previous_state(spark, f"{out_dir}/days", batch_id, DAYS).unionByName(added.select("day", "requests"))
             .groupBy("day").agg(F.sum("requests").alias("requests")))
     write_batch(days.coalesce(1), f"{out_dir}/days", batch_id)
     first = added.agg(F.min(F.unix_micros("window_start"))).first()[0]
     rows = (spark.createDataFrame([], METRIC_ROWS) if first is None
-            else _changed_rows(spark, out_dir, batch_id, first)).persist()
-    write_batch(rows, f"{out_dir}/metrics", batch_id)
+            else _changed_rows(spark, out_dir, batch_id, first))
+    rows = stored_batch(rows, f"{out_dir}/metrics", batch_id)
     BulkFolderStore(f"{out_dir}/index").write(metric_documents(rows), batch_id)
-    rows.unpersist()
-    added.unpersist()
 
 
 def _changed_rows(spark: SparkSession, out_dir: str, batch_id: int, first: int) -> DataFrame:
